@@ -139,12 +139,12 @@ def previous_value(
     prev = F.lag(F.struct(F.col(value).alias("v"))).over(in_block)
     return (
         blocked.join(carry, [*keys, BLOCK])
-        .withColumn("_prev", prev)
+        .withColumn("_lag_in_block", prev)
         .withColumn(
             out_col,
-            F.when(F.col("_prev").isNotNull(), F.col("_prev.v")).otherwise(F.col("_carry.v")),
+            F.when(F.col("_lag_in_block").isNotNull(), F.col("_lag_in_block.v")).otherwise(F.col("_carry.v")),
         )
-        .drop(BLOCK, "_prev", "_carry")
+        .drop(BLOCK, "_lag_in_block", "_carry")
     )
 
 
@@ -186,33 +186,45 @@ def forward_fill(
     return out.drop(BLOCK, *[f"_carry_{v}" for v in values])
 
 
-def trailing_range(
+def range_frame(
     df: DataFrame,
     keys: Sequence[str],
     order_value: str,
-    width: int,
+    lower: int,
+    upper: int,
     block_width: int,
     aggregates: dict[str, Column],
 ) -> DataFrame:
-    """Aggregates over rows of the same key with ``order_value`` in ``[v - width, v]``.
-
-    ``order_value`` is a numeric column (epoch seconds, say).  Rows are blocked
-    by ``floor(v / block_width)``; a row within ``width`` of the next block's
-    start is also copied into that block, so each row's frame lies wholly in
-    its own block.  ``block_width`` must be at least ``width``.
+    """Aggregates over rows of the same key with ``order_value`` in ``[v + lower, v + upper]``.
+
+    ``order_value`` is numeric (epoch seconds, or a dense position, in which
+    case the frame is a row frame).  Rows are blocked by
+    ``floor(v / block_width)``.  A row is also copied into every other block
+    whose rows' frames reach it, so each frame lies wholly within its own
+    block; copies are dropped after the window.  The number of copies per row
+    is about ``(upper - lower) / block_width + 1``.
     """
-    if block_width < width:
-        raise ValueError("block_width must be at least the frame width")
+    if lower > upper or block_width <= 0:
+        raise ValueError("need lower <= upper and a positive block width")
     v = F.col(order_value)
-    home = F.floor(v / F.lit(block_width)).cast("long")
-    next_start = (home + 1) * F.lit(block_width)
-    copies = F.when(v >= next_start - F.lit(width), F.array(F.lit(False), F.lit(True))).otherwise(
-        F.array(F.lit(False))
-    )
-    spread = df.withColumn("_is_copy", F.explode(copies)).withColumn(
-        BLOCK, home + F.col("_is_copy").cast("long")
-    )
-    frame = Window.partitionBy(*keys, BLOCK).orderBy(v).rangeBetween(-width, 0)
+    width = F.lit(block_width)
+    home = F.floor(v / width).cast("long")
+    first = F.floor((v - F.lit(upper)) / width).cast("long")
+    last = F.floor((v - F.lit(lower)) / width).cast("long")
+    spread = df.withColumn(BLOCK, F.explode(F.sequence(first, last))).withColumn("_is_copy", F.col(BLOCK) != home)
+    frame = Window.partitionBy(*keys, BLOCK).orderBy(v).rangeBetween(lower, upper)
     for name, agg in aggregates.items():
         spread = spread.withColumn(name, agg.over(frame))
     return spread.filter(~F.col("_is_copy")).drop("_is_copy", BLOCK)
+
+
+def trailing_range(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_value: str,
+    width: int,
+    block_width: int,
+    aggregates: dict[str, Column],
+) -> DataFrame:
+    """Aggregates over rows of the same key with ``order_value`` in ``[v - width, v]``."""
+    return range_frame(df, keys, order_value, -width, 0, block_width, aggregates)
