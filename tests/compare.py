@@ -75,7 +75,7 @@ def spark_rows(df) -> list[tuple]:
 
 
 def duck_rows(con, sql: str, columns: list[str]) -> list[tuple]:
-    res = con.execute(f"SELECT {', '.join(columns)} FROM ({sql})")
+    res = con.execute(f"SELECT {', '.join(chr(34) + c + chr(34) for c in columns)} FROM ({sql})")
     return [tuple(_norm(x) for x in r) for r in res.fetchall()]
 
 

@@ -211,7 +211,8 @@ def range_frame(
     home = F.floor(v / width).cast("long")
     first = F.floor((v - F.lit(upper)) / width).cast("long")
     last = F.floor((v - F.lit(lower)) / width).cast("long")
-    spread = df.withColumn(BLOCK, F.explode(F.sequence(first, last))).withColumn("_is_copy", F.col(BLOCK) != home)
+    blocks = F.sequence(F.least(first, home), F.greatest(last, home))
+    spread = df.withColumn(BLOCK, F.explode(blocks)).withColumn("_is_copy", F.col(BLOCK) != home)
     frame = Window.partitionBy(*keys, BLOCK).orderBy(v).rangeBetween(lower, upper)
     for name, agg in aggregates.items():
         spread = spread.withColumn(name, agg.over(frame))

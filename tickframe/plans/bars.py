@@ -312,3 +312,16 @@ def format_price_times(spark: SparkSession, data_dir: str) -> DataFrame:
 FORMAT_TIMES_SQL = """
 SELECT load_id, strftime(date, '%Y-%m-%d') AS date, asset_id, mid, nav FROM price_loads
 """
+
+BACKFILL_BROKER_BARS_SQL = BROKER_BARS_SQL
+
+UNION_BAR_SOURCES_SQL = f"""
+SELECT 'broker' AS source, NULL::BIGINT AS req_id, NULL::VARCHAR AS what_to_show, date_time, open, high, low, close,
+       volume, bar_count, average, ticker, date FROM ({BROKER_BARS_SQL})
+UNION ALL
+SELECT 'candles', NULL, NULL, date_time, open, high, low, close, volume, bar_count, average, ticker, date
+FROM ({BACKFILL_CANDLES_SQL})
+UNION ALL
+SELECT 'realtime', req_id, what_to_show, date_time, open, high, low, close, volume, bar_count, average, ticker, date
+FROM ({NORMALIZE_REALTIME_BARS_SQL})
+"""
