@@ -145,29 +145,42 @@ def order_segments(events: DataFrame) -> DataFrame:
     return running_count(events, [], ["seq"], seq_block(), F.col("kind") == "refresh", "segment")
 
 
-def fold_order_state(events: DataFrame) -> DataFrame:
-    """Current state per ``(segment, perm_id)`` from segmented order callbacks.
+def order_partials(events: DataFrame) -> DataFrame:
+    """Per ``(segment, perm_id)``: the last open event ``o`` and the last status
+    event ``s`` (each a struct with its ``seq``), from segmented callbacks.
 
-    The segment's last open event replaces the order's record; status events
-    after it overlay the fill fields.  Statuses of an order never opened in
-    the segment are kept and flagged ``orphan``.  Id 0 is not an order.
+    Partials of disjoint slices of the log merge with ``merge_order_partials``,
+    which is what keeps a streamed order table current.  Id 0 is not an order.
     """
     valid = events.filter(
         F.col("kind").isin("open", "status") & F.col("perm_id").isNotNull() & (F.col("perm_id") != 0)
     )
     open_rec = F.struct(F.col("seq").alias("seq"), *[F.col(c) for c in [*OPEN_FIELDS, "status", "client_id", "order_id"]])
     status_rec = F.struct(F.col("seq").alias("seq"), *[F.col(c) for c in STATUS_FIELDS])
-    agg = valid.groupBy("segment", "perm_id").agg(
-        F.max_by(F.when(F.col("kind") == "open", open_rec), F.when(F.col("kind") == "open", F.col("seq"))).alias("o"),
-        F.max_by(F.when(F.col("kind") == "status", status_rec), F.when(F.col("kind") == "status", F.col("seq"))).alias(
-            "s"
-        ),
+    is_open = F.col("kind") == "open"
+    is_status = F.col("kind") == "status"
+    return valid.groupBy("segment", "perm_id").agg(
+        F.max_by(F.when(is_open, open_rec), F.when(is_open, F.col("seq"))).alias("o"),
+        F.max_by(F.when(is_status, status_rec), F.when(is_status, F.col("seq"))).alias("s"),
     )
+
+
+def merge_order_partials(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Combine two partial order tables: per key, the later open and the later status."""
+    both = a.select("segment", "perm_id", "o", "s").unionByName(b.select("segment", "perm_id", "o", "s"))
+    return both.groupBy("segment", "perm_id").agg(
+        F.max_by("o", F.col("o.seq")).alias("o"), F.max_by("s", F.col("s.seq")).alias("s")
+    )
+
+
+def finish_order_partials(partials: DataFrame) -> DataFrame:
+    """Order state from partials: the open event's record overlaid with the
+    statuses that came after it; statuses without an open are ``orphan``."""
     has_s = F.col("s").isNotNull() & (F.col("o").isNull() | (F.col("s.seq") > F.col("o.seq")))
     from_status = {f: F.when(has_s, F.col(f"s.{f}")) for f in STATUS_FIELDS}
     for f in ("status", "client_id", "order_id"):
         from_status[f] = F.when(has_s, F.col(f"s.{f}")).otherwise(F.col(f"o.{f}"))
-    return agg.select(
+    return partials.select(
         "segment",
         "perm_id",
         from_status["client_id"].alias("client_id"),
@@ -179,6 +192,15 @@ def fold_order_state(events: DataFrame) -> DataFrame:
     )
 
 
+def fold_order_state(events: DataFrame) -> DataFrame:
+    """Current state per ``(segment, perm_id)`` from segmented order callbacks.
+
+    The segment's last open event replaces the order's record; status events
+    after it overlay the fill fields.
+    """
+    return finish_order_partials(order_partials(events))
+
+
 def order_state(order_events: DataFrame) -> DataFrame:
     """Current state of every order by permanent id, per refresh segment."""
     return fold_order_state(order_segments(order_events))

@@ -79,14 +79,19 @@ def resample_midpoints(mids: DataFrame, seconds: int = 3) -> DataFrame:
 
 
 def daily_pairs(mids: DataFrame) -> DataFrame:
-    """Per UTC day, the two requests with the most midpoint ticks (ties: lower id).
-
-    Leg ``a`` has more ticks.  Days with fewer than two requests give no pair.
-    The ranking runs on the per-day count table, one row per request and day.
-    """
+    """Per UTC day, the two requests with the most midpoint ticks (ties: lower id)."""
     counts = mids.groupBy(F.to_date(F.timestamp_seconds("in_time")).alias("day"), "req_id").agg(
         F.count(F.lit(1)).alias("n")
     )
+    return pairs_from_counts(counts)
+
+
+def pairs_from_counts(counts: DataFrame) -> DataFrame:
+    """The day's pair from per-day tick counts ``(day, req_id, n)``.
+
+    Leg ``a`` has more ticks.  Days with fewer than two requests give no pair.
+    The ranking runs on the count table, one row per request and day.
+    """
     ranked = counts.withColumn(
         "rk", F.row_number().over(Window.partitionBy("day").orderBy(F.desc("n"), F.asc("req_id")))
     ).filter(F.col("rk") <= 2)

@@ -20,6 +20,7 @@ from ..operators import panel as P
 from ..schemas import BAR_COLUMNS, BARS
 from ..session import fresh_path, use_utc
 from ..sources import bars as src
+from ..sources.messages import decode_bar_messages as decode
 from ..sources.tables import read_table
 
 
@@ -325,3 +326,28 @@ UNION ALL
 SELECT 'realtime', req_id, what_to_show, date_time, open, high, low, close, volume, bar_count, average, ticker, date
 FROM ({NORMALIZE_REALTIME_BARS_SQL})
 """
+
+
+def decode_bar_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bar messages decoded into typed bars; malformed or incomplete ones quarantined.
+
+    Redelivered messages (same id) count once.
+    """
+    use_utc(spark)
+    messages = read_table(spark, data_dir, "bar_messages").dropDuplicates(["message_id"])
+    rows, bad = decode(messages)
+    src.write_quarantine(bad, "bar_messages")
+    return rows.select(
+        "message_id", "publish_time", "date_time", "ticker", "open", "high", "low", "close", "volume",
+        "bar_count", "average",
+    )
+
+
+def bar_message_windows(spark: SparkSession, data_dir: str, window: str = "10 seconds") -> DataFrame:
+    """Batch form of the streamed message OHLC: decoded bar messages (each id
+    once), closes aggregated into 10-second windows per ticker on payload time."""
+    rows = decode_bar_messages(spark, data_dir).withColumn(
+        "_id", F.col("message_id").try_cast("decimal(38,0)")
+    )
+    out = B.ohlc_bars(rows, ["ticker"], "date_time", "close", "_id", window)
+    return out
