@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import cyclical_time_features as time_features
+from ..operators import forecast as FC
 from ..operators import panel as P
 from ..operators import sequences as Q
 from ..operators.ordering import with_position
+from ..session import fresh_path
 from .bars import BROKER_BARS_SQL, normalized_broker_bars
 
 INPUT_WIDTH = 1500
@@ -249,7 +251,7 @@ def dataset(spark: SparkSession, data_dir: str, **window) -> tuple[DataFrame, Da
 
 def build_dataset(spark: SparkSession, data_dir: str, **window) -> DataFrame:
     """Training dataset: splits, training standardization, windows inside each split."""
-    ds, _, _ = dataset(spark, data_dir, **window)
+    ds, _, _ = kept_dataset(spark, data_dir, **window)
     return ds.select("split", "window_id", "input_times", "inputs", "labels")
 
 
@@ -296,3 +298,145 @@ def metrics(predictions: DataFrame, model: str) -> DataFrame:
 def forecast_metrics(spark: SparkSession, data_dir: str, **window) -> DataFrame:
     """Mean squared and mean absolute error of the persistence model per split."""
     return metrics(prediction_table(spark, data_dir, **window), "persistence")
+
+
+def keep(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the shared folder and read it back, so fitting and
+    scoring reuse it and its lineage is cut (it survives lost executors)."""
+    path = fresh_path(df.sparkSession, f"datasets/{name}")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def kept_dataset(spark: SparkSession, data_dir: str, **window) -> tuple[DataFrame, DataFrame, Panel]:
+    ds, scaler, panel = dataset(spark, data_dir, **window)
+    return keep(ds, "windows"), keep(scaler, "scaler"), panel
+
+
+FIT_COLUMNS = "split string, n_windows bigint, mse double, baseline_mse double"
+
+
+def fit_forecaster(spark: SparkSession, data_dir: str, reg: float = 0.1, **window) -> DataFrame:
+    """Fit flattened training windows to their labels and score every split
+    beside the persistence baseline.  The models are saved for scoring.
+
+    A training split without windows fits nothing and gives no rows.
+    """
+    ds, _, panel = kept_dataset(spark, data_dir, **window)
+    iw = window.get("input_width", INPUT_WIDTH)
+    n_out = window.get("label_width", LABEL_WIDTH)
+    train = ds.filter(F.col("split") == "train")
+    if train.limit(1).count() == 0:
+        return spark.createDataFrame([], FIT_COLUMNS)
+    models = FC.fit_window_models(train, n_out, reg)
+    root = fresh_path(spark, "models/forecaster")
+    for k, m in enumerate(models):
+        m.write().save(f"{root}/output={k}")
+    scored = FC.persistence_values(FC.predict_windows(models, ds), panel.tickers.index(panel.anchor), iw, n_out)
+    return scored.groupBy("split").agg(
+        F.count(F.lit(1)).alias("n_windows"),
+        F.avg(FC.squared_errors(scored, "predictions")).alias("mse"),
+        F.avg(FC.squared_errors(scored, "baseline")).alias("baseline_mse"),
+    )
+
+
+def fit_history(
+    spark: SparkSession, data_dir: str, recent_steps: int = 32, max_iter: int = 20, patience: int = 2, **window
+) -> DataFrame:
+    """Training and validation loss per boosting iteration, with early stopping.
+
+    The model reads the most recent ``recent_steps`` input steps of each
+    window.  Validation loss is monitored when the validation split has
+    windows, training loss otherwise; the run stops after ``patience``
+    iterations without improvement.
+    """
+    ds, _, _ = kept_dataset(spark, data_dir, **window)
+    iw = window.get("input_width", INPUT_WIDTH)
+    recent = ds.withColumn("inputs", F.slice("inputs", max(1, iw - recent_steps + 1), min(recent_steps, iw)))
+    flat = FC.flatten_windows(recent).withColumn("_y", F.col("targets")[0])
+    train = flat.filter(F.col("split") == "train")
+    val = flat.filter(F.col("split") == "val")
+    schema = "iteration int, train_loss double, val_loss double, monitored string, best_iteration int"
+    if train.limit(1).count() == 0:
+        return spark.createDataFrame([], schema)
+    has_val = val.limit(1).count() > 0
+    _, history, best = FC.fit_with_history(train, val if has_val else None, max_iter, patience)
+    monitored = "val_loss" if has_val else "train_loss"
+    return spark.createDataFrame([(i, t, v, monitored, best) for i, t, v in history], schema)
+
+
+RUN_INPUT_WIDTH = 60
+
+
+def research_forecast_run(
+    spark: SparkSession, data_dir: str, horizon: int = 12, input_width: int = RUN_INPUT_WIDTH, reg: float = 0.1
+) -> DataFrame:
+    """End-to-end research run, written for review.
+
+    Features are every ticker's return plus time-of-day and time-of-year
+    terms; the label is the anchor's sum of the next ``horizon`` returns.
+    Rows without a label are dropped, the rest split 60/20/20 in time order,
+    standardized with training statistics, cut into windows inside each
+    split, fitted with a least-squares model and scored beside persistence.
+    Predictions and metrics are written under the shared folder; the metrics
+    are returned.
+    """
+    panel = research_panel(spark, data_dir)
+    day = F.to_date("date_time")
+    positioned = with_position(panel.long, ["ticker"], ["date_time"], day, "_pos")
+    labelled = P.forward_sums(positioned, ["ticker"], "_pos", "ret", [horizon])
+    rows = Q.panel_rows(labelled, "ret", panel.anchor).drop("label", "pos", "n")
+    labels = labelled.filter(F.col("ticker") == panel.anchor).select("date_time", F.col(f"fwd_{horizon}").alias("label"))
+    feats = rows.join(labels, "date_time").filter(F.col("label").isNotNull()).select(
+        "date_time",
+        F.concat("features", F.array(*time_features("date_time"))).alias("features"),
+        "label",
+    )
+    pos = with_position(feats, [], ["date_time"], F.to_date("date_time"), "pos", "n")
+    split = Q.chronological_split(pos)
+    n_feat = len(panel.tickers) + 4
+    train = split.filter(F.col("split") == "train")
+    stats = train.select(F.posexplode("features").alias("i", "v")).groupBy("i").agg(
+        F.avg("v").alias("m"), F.stddev_samp("v").alias("s")
+    )
+    lab = train.agg(F.avg("label").alias("m"), F.stddev_samp("label").alias("s")).first()
+    st = {r["i"]: (r["m"], r["s"]) for r in stats.collect()}
+    if len(st) < n_feat or lab["s"] is None:
+        return spark.createDataFrame([], "model string, split string, n bigint, mse double, mae double")
+    means = F.array(*[F.lit(st[i][0]) for i in range(n_feat)])
+    stds = F.array(*[F.lit(st[i][1]) for i in range(n_feat)])
+    z = split.withColumn(
+        "features",
+        F.transform("features", lambda v, i: F.try_divide(v - means[i], stds[i])),
+    ).withColumn("label", F.try_divide(F.col("label") - F.lit(lab["m"]), F.lit(lab["s"])))
+    z = z.withColumn("features", F.transform("features", lambda v: F.coalesce(v, F.lit(0.0))))
+    windows = Q.sliding_windows(z, input_width, 1, 1, 1, within="split")
+    cut = Q.split_inputs_labels(windows, input_width, 1, 1)
+    ds = keep(cut.select("split", "window_id", "inputs", "labels", "label_times"), "research_windows")
+    train_w = ds.filter(F.col("split") == "train")
+    if train_w.limit(1).count() == 0:
+        return spark.createDataFrame([], "model string, split string, n bigint, mse double, mae double")
+    models = FC.fit_window_models(train_w, 1, reg)
+    root = fresh_path(spark, "research_run")
+    models[0].write().save(f"{root}/model")
+    scored = FC.predict_windows(models, ds).select(
+        "split", "window_id", F.col("label_times")[0].alias("date_time"),
+        F.col("predictions")[0].alias("linear"), F.col("labels")[0][0].alias("actual"),
+        F.col("inputs")[input_width - 1][panel.tickers.index(panel.anchor)].alias("persistence_input"),
+    )
+    preds = scored.select(
+        "split", "window_id", "date_time", "actual",
+        F.col("linear").alias("prediction"), F.lit("linear").alias("model"),
+    ).unionByName(
+        scored.select(
+            "split", "window_id", "date_time", "actual",
+            F.col("persistence_input").alias("prediction"), F.lit("persistence").alias("model"),
+        )
+    )
+    preds.write.parquet(f"{root}/predictions")
+    err = F.col("prediction") - F.col("actual")
+    out = spark.read.parquet(f"{root}/predictions").groupBy("model", "split").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(err * err).alias("mse"), F.avg(F.abs(err)).alias("mae")
+    )
+    out.write.parquet(f"{root}/metrics")
+    return spark.read.parquet(f"{root}/metrics")
