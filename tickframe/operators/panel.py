@@ -105,3 +105,64 @@ def forward_sums(
             f"_sum_{k}", f"_cnt_{k}"
         )
     return out
+
+
+def wide_return_panel(bars: DataFrame, tickers: Sequence[str], anchor: str) -> DataFrame:
+    """The research panel in wide form: one row per complete anchor time with
+    ``closes`` and ``rets`` arrays in ``tickers`` order.
+
+    Bars are gathered per time (one shuffle), times without an anchor bar are
+    dropped, and the fill and the previous close run as window functions over
+    day partitions, one column per ticker, with each day's starting values
+    carried from a per-day summary.  A day of bars bounds every window
+    partition, and completeness is a check within the row.
+    """
+    per_time = bars.groupBy("date_time").agg(
+        F.map_from_entries(F.collect_list(F.struct("ticker", "close"))).alias("_m")
+    )
+    idx = list(range(len(tickers)))
+    rows = per_time.filter(F.map_contains_key("_m", anchor)).select(
+        "date_time",
+        F.to_date("date_time").alias("_day"),
+        *[F.col("_m")[t].alias(f"_c{i}") for i, t in zip(idx, tickers)],
+    )
+    summary = rows.groupBy("_day").agg(
+        *[F.max_by(f"_c{i}", F.when(F.col(f"_c{i}").isNotNull(), F.col("date_time"))).alias(f"_l{i}") for i in idx]
+    )
+    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select("_day", *[F.last(f"_l{i}", ignorenulls=True).over(earlier).alias(f"_k{i}") for i in idx])
+    in_day = Window.partitionBy("_day").orderBy("date_time")
+    upto = in_day.rowsBetween(Window.unboundedPreceding, 0)
+    filled = rows.join(carry, "_day").select(
+        "_day",
+        "date_time",
+        *[F.coalesce(F.last(f"_c{i}", ignorenulls=True).over(upto), F.col(f"_k{i}")).alias(f"_f{i}") for i in idx],
+        *[F.col(f"_k{i}") for i in idx],
+    )
+    rets = filled.select(
+        "date_time",
+        *[F.col(f"_f{i}") for i in idx],
+        *[
+            (F.try_divide(F.col(f"_f{i}"), F.coalesce(F.lag(f"_f{i}").over(in_day), F.col(f"_k{i}"))) - F.lit(1.0)).alias(
+                f"_r{i}"
+            )
+            for i in idx
+        ],
+    )
+    complete = F.lit(True)
+    for i in idx:
+        complete = complete & F.col(f"_f{i}").isNotNull() & F.col(f"_r{i}").isNotNull()
+    return rets.filter(complete).select(
+        "date_time",
+        F.array(*[F.col(f"_f{i}") for i in idx]).alias("closes"),
+        F.array(*[F.col(f"_r{i}") for i in idx]).alias("rets"),
+    )
+
+
+def wide_to_long(wide: DataFrame, tickers: Sequence[str], arrays: Sequence[str]) -> DataFrame:
+    """One row per time and ticker from per-time arrays in ``tickers`` order."""
+    names = F.array(*[F.lit(t) for t in tickers])
+    zipped = F.arrays_zip(names.alias("ticker"), *[F.col(a).alias(a) for a in arrays])
+    return wide.select("date_time", F.explode(zipped).alias("_x")).select(
+        "date_time", F.col("_x.ticker").alias("ticker"), *[F.col(f"_x.{a}").alias(a) for a in arrays]
+    )

@@ -18,7 +18,7 @@ from ..functions.time import cyclical_time_features as time_features
 from ..operators import forecast as FC
 from ..operators import panel as P
 from ..operators import sequences as Q
-from ..operators.ordering import with_position
+from ..operators.ordering import range_frame, with_position
 from ..session import fresh_path
 from .bars import BROKER_BARS_SQL, normalized_broker_bars
 
@@ -30,19 +30,40 @@ STRIDE = 1
 
 @dataclass
 class Panel:
-    long: DataFrame  # date_time, ticker, close, ret
+    wide: DataFrame  # date_time, closes, rets (arrays in ticker order)
     tickers: list[str]  # ascending names
     anchor: str
 
+    @property
+    def anchor_index(self) -> int:
+        return self.tickers.index(self.anchor)
+
+    @property
+    def long(self) -> DataFrame:
+        """``date_time, ticker, close, ret``."""
+        out = P.wide_to_long(self.wide, self.tickers, ["closes", "rets"])
+        return out.withColumnsRenamed({"closes": "close", "rets": "ret"})
+
+    def rows(self, splits=None) -> DataFrame:
+        """One row per time: ``features`` (returns), ``label`` (the anchor's
+        return), ``pos`` and ``n``, and ``split`` when ``splits`` is given."""
+        rows = self.wide.select(
+            "date_time", F.col("rets").alias("features"), F.col("rets")[self.anchor_index].alias("label")
+        )
+        rows = with_position(rows, [], ["date_time"], F.to_date("date_time"), "pos", "n")
+        return Q.chronological_split(rows, splits) if splits else rows
+
 
 def research_panel(spark: SparkSession, data_dir: str) -> Panel:
+    """The panel of the normalized broker bars, anchored on the ticker with the
+    most bars (ties: smallest name); tickers in ascending name order."""
     bars = normalized_broker_bars(spark, data_dir)
     counts = P.ticker_bar_counts(bars)
     if not counts:
         raise ValueError("no bars")
     tickers = sorted(t for t, _ in counts)
     anchor = counts[0][0]
-    return Panel(P.price_return_panel(bars, tickers, anchor), tickers, anchor)
+    return Panel(P.wide_return_panel(bars, tickers, anchor), tickers, anchor)
 
 
 def price_return_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,12 +141,28 @@ FROM t
 
 
 def forward_return_labels(spark: SparkSession, data_dir: str, horizons: tuple[int, ...] = (12, 60)) -> DataFrame:
-    """Sum of each ticker's next 12 and next 60 panel returns (null unless all exist)."""
-    panel = research_panel(spark, data_dir).long
-    day = F.to_date("date_time")
-    positioned = with_position(panel, ["ticker"], ["date_time"], day, "_pos")
-    out = P.forward_sums(positioned, ["ticker"], "_pos", "ret", horizons)
-    return out.select("date_time", "ticker", "ret", *[f"fwd_{k}" for k in horizons])
+    """Sum of each ticker's next 12 and next 60 panel returns (null unless all exist).
+
+    Complete times share one position sequence for every ticker, so the
+    forward frames run once per time over per-ticker columns, in position
+    blocks.
+    """
+    panel = research_panel(spark, data_dir)
+    idx = range(len(panel.tickers))
+    rows = panel.rows().select("date_time", "pos", *[F.col("features")[i].alias(f"_r{i}") for i in idx])
+    for k in horizons:
+        aggs = {f"_s{k}_{i}": F.sum(f"_r{i}") for i in idx}
+        aggs[f"_n{k}"] = F.count(F.lit(1))
+        rows = range_frame(rows, [], "pos", 1, k, max(4096, k), aggs)
+    wide = rows.select(
+        "date_time",
+        F.array(*[F.col(f"_r{i}") for i in idx]).alias("ret"),
+        *[
+            F.array(*[F.when(F.col(f"_n{k}") == k, F.col(f"_s{k}_{i}")) for i in idx]).alias(f"fwd_{k}")
+            for k in horizons
+        ],
+    )
+    return P.wide_to_long(wide, panel.tickers, ["ret", *[f"fwd_{k}" for k in horizons]])
 
 
 FORWARD_RETURN_LABELS_SQL = f"""
@@ -142,8 +179,7 @@ WINDOW w12 AS (PARTITION BY ticker ORDER BY date_time ROWS BETWEEN 1 FOLLOWING A
 def split_rows(spark: SparkSession, data_dir: str, splits=Q.DEFAULT_SPLITS) -> tuple[DataFrame, Panel]:
     """Panel rows (one per time, features and label) with pos, n and split."""
     panel = research_panel(spark, data_dir)
-    rows = Q.chronological_split(Q.panel_rows(panel.long, "ret", panel.anchor), splits)
-    return rows, panel
+    return panel.rows(splits), panel
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,10 +199,16 @@ FROM p
 
 
 def _split_long(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Panel]:
-    panel = research_panel(spark, data_dir)
-    rows = Q.chronological_split(Q.panel_rows(panel.long, "ret", panel.anchor))
-    long = panel.long.join(rows.select("date_time", "split"), "date_time")
-    return long, panel
+    rows, panel = split_rows(spark, data_dir)
+    return _long_with_split(rows, panel), panel
+
+
+def _long_with_split(rows: DataFrame, panel: Panel) -> DataFrame:
+    names = F.array(*[F.lit(t) for t in panel.tickers])
+    zipped = F.arrays_zip(names.alias("ticker"), F.col("features").alias("ret"))
+    return rows.select("date_time", "split", F.explode(zipped).alias("_x")).select(
+        "date_time", F.col("_x.ticker").alias("ticker"), F.col("_x.ret").alias("ret"), "split"
+    )
 
 
 def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,13 +278,25 @@ def unnest_windows(spark: SparkSession, data_dir: str, max_n_items: int | None =
     return Q.unnest_windows(split_inputs_labels(spark, data_dir, **window), max_n_items)
 
 
+def standardized_rows(rows: DataFrame, panel: Panel) -> tuple[DataFrame, DataFrame]:
+    """Rows with every feature (and the label) standardized by the training
+    mean and sample std of its ticker, and the scaler ``ticker, mean, std``.
+
+    The statistics are one small aggregation; they are applied in place with
+    array expressions, so the rows are not shuffled again.
+    """
+    scaler = Q.fit_scaler(_long_with_split(rows, panel), "ret")
+    stats = {r["ticker"]: (r["mean"], r["std"]) for r in scaler.collect()}
+    means = F.array(*[F.lit(stats.get(t, (None, None))[0]).cast("double") for t in panel.tickers])
+    stds = F.array(*[F.lit(stats.get(t, (None, None))[1]).cast("double") for t in panel.tickers])
+    z = rows.withColumn("features", F.transform("features", lambda v, i: F.try_divide(v - means[i], stds[i])))
+    return z.withColumn("label", F.col("features")[panel.anchor_index]), scaler
+
+
 def dataset(spark: SparkSession, data_dir: str, **window) -> tuple[DataFrame, DataFrame, Panel]:
     """Standardized windows cut inside each split, and the training scaler."""
     rows, panel = split_rows(spark, data_dir)
-    long = panel.long.join(rows.select("date_time", "split"), "date_time")
-    scaler = Q.fit_scaler(long, "ret")
-    z = Q.standardize(long, scaler, "ret")
-    zrows = Q.panel_rows(z, "z", panel.anchor).join(rows.select("date_time", "split"), "date_time")
+    zrows, scaler = standardized_rows(rows, panel)
     w = _windows(zrows, within="split", **window)
     iw = window.get("input_width", INPUT_WIDTH)
     cut = Q.split_inputs_labels(w, iw, window.get("label_width", LABEL_WIDTH), window.get("shift", SHIFT))
@@ -382,15 +436,15 @@ def research_forecast_run(
     are returned.
     """
     panel = research_panel(spark, data_dir)
-    day = F.to_date("date_time")
-    positioned = with_position(panel.long, ["ticker"], ["date_time"], day, "_pos")
-    labelled = P.forward_sums(positioned, ["ticker"], "_pos", "ret", [horizon])
-    rows = Q.panel_rows(labelled, "ret", panel.anchor).drop("label", "pos", "n")
-    labels = labelled.filter(F.col("ticker") == panel.anchor).select("date_time", F.col(f"fwd_{horizon}").alias("label"))
-    feats = rows.join(labels, "date_time").filter(F.col("label").isNotNull()).select(
+    rows = panel.rows()
+    labelled = range_frame(
+        rows, [], "pos", 1, horizon, max(4096, horizon),
+        {"_fwd": F.sum(F.col("features")[panel.anchor_index]), "_cnt": F.count(F.lit(1))},
+    )
+    feats = labelled.filter(F.col("_cnt") == horizon).select(
         "date_time",
         F.concat("features", F.array(*time_features("date_time"))).alias("features"),
-        "label",
+        F.col("_fwd").alias("label"),
     )
     pos = with_position(feats, [], ["date_time"], F.to_date("date_time"), "pos", "n")
     split = Q.chronological_split(pos)
