@@ -128,16 +128,25 @@ def bucket_means(
 
 
 def fill_bucket_grid(
-    means: DataFrame, keys: Sequence[str], seconds: int, out_col: str = "mid"
+    means: DataFrame, keys: Sequence[str], seconds: int, out_col: str = "mid", chunk_seconds: int = 86_400
 ) -> DataFrame:
     """Add the empty buckets between each key's first and last bucket, with null means.
 
-    The grid is generated per key from its own first and last bucket, so its
-    size is the key's span divided by the bucket width, never a cross product.
+    The grid is generated per key from its own first and last bucket, never
+    as a cross product.  A long span is first cut into ``chunk_seconds``
+    pieces that are spread over tasks, so one long-lived key does not make a
+    single task generate its whole grid.
     """
     spans = means.groupBy(*keys).agg(F.min("_bucket_s").alias("_lo"), F.max("_bucket_s").alias("_hi"))
-    grid = spans.select(
-        *keys, F.explode(F.sequence("_lo", "_hi", F.lit(seconds).cast("long"))).alias("_bucket_s")
+    step = (chunk_seconds // seconds) * seconds
+    pieces = spans.select(
+        *keys, "_hi", F.explode(F.sequence("_lo", "_hi", F.lit(step).cast("long"))).alias("_from")
+    ).repartition(*keys, "_from")
+    grid = pieces.select(
+        *keys,
+        F.explode(
+            F.sequence("_from", F.least(F.col("_from") + F.lit(step - seconds), F.col("_hi")), F.lit(seconds).cast("long"))
+        ).alias("_bucket_s"),
     )
     return grid.join(means, [*keys, "_bucket_s"], "left").select(
         *keys, F.timestamp_seconds("_bucket_s").alias("bucket_start"), out_col

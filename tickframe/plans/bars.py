@@ -139,7 +139,7 @@ def batch_returns_matrix(spark: SparkSession, data_dir: str, out_path: str | Non
     rets = B.period_returns(bars.select("ticker", "date_time", "close"), ["ticker"], "date_time", "close")
     long = P.complete_returns(rets, len(tickers)).select("date_time", "ticker", "ret")
     path = out_path or fresh_path(spark, "returns_matrix")
-    P.pivot_wide(long, "date_time", "ticker", "ret", tickers).write.mode("overwrite").parquet(path)
+    P.pivot_wide(long, "date_time", "ticker", "ret", tickers).write.mode("errorifexists").parquet(path)
     return long
 
 
