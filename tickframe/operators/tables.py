@@ -284,3 +284,29 @@ def spark_type_for(sql_type: str) -> str:
     if t.startswith("VARCHAR"):
         return t
     return {"TEXT": "STRING", "BIGINT(20)": "BIGINT", "DATETIME": "TIMESTAMP", "TINYINT(4)": "BOOLEAN"}.get(t, t)
+
+
+def cascade_delete(child: DataFrame, deleted: DataFrame, fk: str, parent_key: str) -> DataFrame:
+    """Child rows left after deleting the parents in ``deleted``: rows whose
+    foreign key names a deleted parent go; null keys and other keys stay."""
+    gone = deleted.select(F.col(parent_key).alias(fk)).filter(F.col(fk).isNotNull()).distinct()
+    return child.join(gone, fk, "left_anti")
+
+
+def cascade_update(child: DataFrame, key_map: DataFrame, fk: str, old_key: str, new_key: str) -> DataFrame:
+    """Child rows with foreign keys renamed by ``key_map`` (old to new key);
+    keys absent from the map keep their value.  The map has one row per old
+    key, so the join never multiplies child rows."""
+    m = key_map.select(F.col(old_key).alias(fk), F.col(new_key).alias("_new_key")).dropDuplicates([fk])
+    cols = [F.coalesce("_new_key", F.col(fk)).alias(fk) if c == fk else F.col(c) for c in child.columns]
+    return child.join(m, fk, "left").select(*cols)
+
+
+def append_checked(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether ``batch`` may be appended: its keys are unique within it and
+    none is already in ``table``.  Two small guard jobs, each stopping at the
+    first offending key."""
+    repeated = batch.groupBy(*keys).count().filter(F.col("count") > 1).limit(1).count() > 0
+    if repeated:
+        return False
+    return batch.select(*keys).join(table.select(*keys), list(keys), "left_semi").limit(1).count() == 0

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.identifiers import compact_ticker, snake_case_columns
+from ..functions.nested import flatten_paths
 from ..operators import tables as TB
 from ..session import use_utc
 from ..sources.tables import read_table
@@ -161,7 +162,7 @@ def cascade_keys(spark: SparkSession, data_dir: str, as_of: str = "20300107") ->
         (F.col("contract.secType") == "FUT") & (F.col("realExpirationDate") < F.lit(as_of))
     ).select("con_id").distinct()
     events = read_table(spark, data_dir, "order_events", ["seq", "kind", "con_id"])
-    return events.join(deleted, "con_id", "left_anti").select("seq", "kind", "con_id")
+    return TB.cascade_delete(events, deleted, "con_id", "con_id").select("seq", "kind", "con_id")
 
 
 CASCADE_KEYS_SQL = """
@@ -223,3 +224,39 @@ FILTER_BY_CRITERIA_SQL = """
 SELECT con_id, contract.symbol AS symbol, contract.localSymbol AS local_symbol, contract.exchange AS exchange
 FROM instruments WHERE contract.secType = 'FUT' AND contract.exchange IN ('CFE', 'CME')
 """
+
+
+# Contract attributes reported by the futures summary, as dotted paths.
+SUMMARY_PATHS = [
+    "con_id", "contract.symbol", "contract.secType", "contract.lastTradeDateOrContractMonth",
+    "contract.multiplier", "contract.exchange", "contract.currency", "contract.localSymbol",
+    "marketName", "contractMonth", "minTick", "priceMagnifier", "underConId", "longName",
+    "category", "underSymbol", "underSecType", "realExpirationDate",
+]
+
+
+def futures_summary_of(
+    instruments: DataFrame, symbol: str | None = None, exchange: str | None = None, sec_type: str = "both"
+) -> DataFrame:
+    """Futures contracts (``FUT``, ``CONTFUT`` or both) matching a symbol and an
+    exchange, each distinct contract once, with its attributes flattened."""
+    types = {"FUT": ["FUT"], "CONTFUT": ["CONTFUT"], "both": ["FUT", "CONTFUT"]}[sec_type]
+    crit = {"contract.secType": types, "contract.symbol": symbol, "contract.exchange": exchange}
+    picked = instruments.dropDuplicates().filter(TB.criteria_predicate(crit))
+    return flatten_paths(picked, SUMMARY_PATHS)
+
+
+def futures_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flattened summary of every futures and continuous-futures contract."""
+    return futures_summary_of(_instruments(spark, data_dir))
+
+
+FUTURES_SUMMARY_SQL = """
+SELECT DISTINCT con_id, contract.symbol AS "contract.symbol", contract.secType AS "contract.secType",
+       contract.lastTradeDateOrContractMonth AS "contract.lastTradeDateOrContractMonth",
+       contract.multiplier AS "contract.multiplier", contract.exchange AS "contract.exchange",
+       contract.currency AS "contract.currency", contract.localSymbol AS "contract.localSymbol",
+       marketName, contractMonth, minTick, priceMagnifier, underConId, longName, category, underSymbol,
+       underSecType, realExpirationDate
+FROM (SELECT DISTINCT * FROM instruments) WHERE contract.secType IN ('FUT', 'CONTFUT')
+"""

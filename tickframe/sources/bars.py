@@ -183,3 +183,26 @@ def write_quarantine(rows: DataFrame, name: str) -> str:
     path = fresh_path(rows.sparkSession, f"quarantine/{name}")
     rows.write.mode("append").parquet(path)
     return path
+
+
+def fetch_chunks(plan: DataFrame, fetch, schema: str, n_tasks: int | None = None) -> DataFrame:
+    """Run ``fetch`` for every planned request on the executors.
+
+    ``fetch(row: dict) -> pandas.DataFrame`` returns the rows of one request
+    (for candles: ``page_id, product, granularity, start_s, end_s,
+    fetched_at, candles``), matching ``schema``.  The plan is spread over
+    ``n_tasks`` tasks, which caps how many requests run at once against the
+    remote service; the rows then go through the same normalizer as stored
+    pages, so a repeated backfill of the same chunks gives the same bars.
+    """
+    import pandas as pd
+
+    def run(batches):
+        for pdf in batches:
+            parts = [fetch(r) for r in pdf.to_dict("records")]
+            parts = [p for p in parts if p is not None and len(p)]
+            if parts:
+                yield pd.concat(parts, ignore_index=True)
+
+    spread = plan.repartition(n_tasks) if n_tasks else plan
+    return spread.mapInPandas(run, schema)

@@ -23,3 +23,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
         reader = reader.schema(TABLES[name])
     df = reader.parquet(table_path(data_dir, name))
     return df.select(*columns) if columns else df
+
+
+def read_sql(spark: SparkSession, query: str, args: dict | None = None) -> DataFrame:
+    """The result of a parameterized SQL query over the session's tables."""
+    return spark.sql(query, args or {})
+
+
+def read_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    partition_column: str,
+    lower: int,
+    upper: int,
+    num_partitions: int,
+    properties: dict | None = None,
+) -> DataFrame:
+    """A database table read in ``num_partitions`` parallel range slices of a
+    numeric column, so no single connection pulls the whole table."""
+    return spark.read.jdbc(
+        url,
+        table,
+        column=partition_column,
+        lowerBound=lower,
+        upperBound=upper,
+        numPartitions=num_partitions,
+        properties=properties or {},
+    )

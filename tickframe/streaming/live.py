@@ -32,7 +32,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ..operators import bars as B
 from ..operators import broker as BK
 from ..operators import signals as S
-from ..schemas import TABLES
+from ..schemas import BARS, TABLES
 from ..sources.messages import decode_bar_messages
 
 
@@ -358,3 +358,27 @@ def start_pair_spread(
     ticks = read_stream(spark, "ticks", ticks_path)
     w = ticks.writeStream.foreachBatch(pair_spread_batch_writer(table_root, every))
     return _start(w, checkpoint, available_now)
+
+
+def start_publish_bars(
+    spark: SparkSession, bar_table: str, sink: str, checkpoint: str, files_per_batch: int = 1, available_now: bool = True
+) -> StreamingQuery:
+    """Send stored bars as one JSON message per bar to a message sink.
+
+    The bar table (partitioned by date and ticker) is read as a stream, so
+    files are published in arrival order and the checkpoint records which
+    ones were sent: a restart resumes without resending or skipping bars.
+    """
+    bars = (
+        spark.readStream.schema(BARS)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("basePath", bar_table)
+        .parquet(bar_table)
+    )
+    body = F.struct(
+        F.date_format("date_time", "yyyy-MM-dd HH:mm:ss").alias("date_time"),
+        "open", "high", "low", "close", "volume", "bar_count", "average", "ticker",
+    )
+    out = bars.select("ticker", "date_time", F.to_json(body, {"ignoreNullFields": "false"}).alias("message"))
+    w = out.writeStream.outputMode("append").format("parquet").option("path", sink)
+    return _start(w, checkpoint, available_now)
