@@ -11,7 +11,8 @@ repeats input.
   OHLC windows on payload time, one JSON line per closed window.
 * ``last_prices``: stateless filter and stream-static join, JSON messages out.
 * ``order_state``: per micro-batch partial folds merged into the order table
-  (``foreachBatch``), which is rewritten to a fresh location each batch.
+  (``foreachBatch``); only the refresh segments a batch touches get a new
+  version, closed segments are never rewritten.
 * ``breakouts``: per-request state in ``applyInPandasWithState`` holding the
   trailing five minutes of finalized seconds.
 * ``pair_spread``: a bucket table maintained per micro-batch, with the pair
@@ -150,32 +151,33 @@ def order_state_batch_writer(table_root: str) -> Callable[[DataFrame, int], None
     """A ``foreachBatch`` function that keeps the order table current.
 
     Each micro-batch (callbacks in ``seq`` order, after all earlier batches)
-    is segmented by refreshes, continuing the count from the table, folded
-    into partial states per ``(segment, perm_id)`` and merged with the stored
-    partials by ``seq``.  Changed orders replace their rows; the new table
-    version goes to ``<table_root>/v=<batch id>``, so a replayed batch id
-    rewrites the same version and the stored table is never read and
-    overwritten at once.
+    is segmented by refreshes, continuing the refresh count kept in
+    ``<table_root>/meta``, and folded into partial states per
+    ``(segment, perm_id)``.  A refresh closes a segment for good, so only the
+    segments a batch touches (normally just the current one) are merged with
+    their stored partials and written as a new version,
+    ``<table_root>/seg=<k>/v=<batch id>-<unique>``.  Closed segments are
+    never rewritten, a stored version is never overwritten, and a replayed
+    batch id reads the versions of earlier batches only, so it recomputes the
+    same result.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = _latest_version(spark, table_root, batch_id)
-        if prev is None:
-            refreshes_before = 0
-            partials = None
-        else:
-            stored = spark.read.parquet(prev)
-            refreshes_before = stored.filter(F.col("perm_id").isNull()).agg(F.max("segment")).first()[0] or 0
-            partials = stored
+        meta = _latest_version(spark, f"{table_root}/meta", batch_id)
+        refreshes_before = spark.read.parquet(meta).first()["refreshes"] if meta else 0
         seg = BK.order_segments(batch).withColumn("segment", F.col("segment") + F.lit(refreshes_before))
         n_refresh = batch.filter(F.col("kind") == "refresh").count()
         new = BK.order_partials(seg)
-        merged = new if partials is None else BK.merge_order_partials(partials.filter(F.col("perm_id").isNotNull()), new)
-        marker = spark.createDataFrame(
-            [(refreshes_before + n_refresh,)], "segment long"
-        ).select("segment", *[F.lit(None).cast(f.dataType).alias(f.name) for f in merged.schema.fields if f.name != "segment"])
-        merged.unionByName(marker).write.mode("errorifexists").parquet(_version_path(table_root, batch_id))
+        touched = [r["segment"] for r in new.select("segment").distinct().collect()]
+        for k in touched:
+            part = new.filter(F.col("segment") == k)
+            prev = _latest_version(spark, f"{table_root}/seg={k}", batch_id)
+            merged = part if prev is None else BK.merge_order_partials(spark.read.parquet(prev), part)
+            merged.write.mode("errorifexists").parquet(_version_path(f"{table_root}/seg={k}", batch_id))
+        spark.createDataFrame([(refreshes_before + n_refresh,)], "refreshes long").write.mode("errorifexists").parquet(
+            _version_path(f"{table_root}/meta", batch_id)
+        )
 
     return write
 
@@ -201,13 +203,23 @@ def _latest_version(spark: SparkSession, root: str, before: int) -> str | None:
     return f"{root}/{names[-1]}" if names else None
 
 
+def _children(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().startswith(prefix))
+
+
 def read_order_table(spark: SparkSession, table_root: str) -> DataFrame:
-    """The current order table kept by ``start_order_state``."""
-    latest = _latest_version(spark, table_root, 1 << 62)
-    if latest is None:
+    """The current order table kept by ``start_order_state``: the latest
+    version of every segment."""
+    paths = [_latest_version(spark, f"{table_root}/{d}", 1 << 62) for d in _children(spark, table_root, "seg=")]
+    paths = [p for p in paths if p]
+    if not paths:
         raise FileNotFoundError(table_root)
-    stored = spark.read.parquet(latest).filter(F.col("perm_id").isNotNull())
-    return BK.finish_order_partials(stored).select(*BK.ORDER_STATE_COLUMNS)
+    return BK.finish_order_partials(spark.read.parquet(*paths)).select(*BK.ORDER_STATE_COLUMNS)
 
 
 def start_order_state(
