@@ -36,9 +36,14 @@ MODES = ("ignore", "replace", "partial", "full")
 
 
 def repeated_keys(df: DataFrame, batch: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Rows tagged ``_repeated``: their key occurs more than once in their batch."""
-    n = F.count(F.lit(1)).over(Window.partitionBy(*batch, *keys))
-    return df.withColumn("_repeated", n > 1)
+    """Rows tagged ``_repeated``: their key occurs more than once in their batch.
+
+    Counts are reduced map-side and joined back, so a key repeated on a large
+    share of the rows never gathers in one window partition.
+    """
+    cols = [*batch, *keys]
+    counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    return df.join(counts, cols).withColumn("_repeated", F.col("_n") > 1).drop("_n")
 
 
 def split_repeated(df: DataFrame, batch: Sequence[str], keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -145,10 +150,9 @@ def classify_partial(
     """Dry run of a partial upsert: one row per distinct source key with
     ``action`` (``rejected``, ``insert``, ``update``, ``unchanged``) and the
     old and new values.  Nothing is written."""
-    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    src = source.select(*keys, *values).withColumn("_n", n)
-    rejected = src.filter(F.col("_n") > 1).select(*keys).distinct().withColumn("action", F.lit("rejected"))
-    good = src.filter(F.col("_n") == 1).drop("_n")
+    tagged = repeated_keys(source.select(*keys, *values), [], keys)
+    rejected = tagged.filter("_repeated").select(*keys).distinct().withColumn("action", F.lit("rejected"))
+    good = tagged.filter(~F.col("_repeated")).drop("_repeated")
     old = target.select(*keys, *[F.col(v).alias(f"old_{v}") for v in values]).withColumn("_found", F.lit(True))
     j = good.join(old, list(keys), "left")
     new_cols = {f"new_{v}": F.when(F.col("_found"), F.coalesce(F.col(v), F.col(f"old_{v}"))).otherwise(F.col(v)) for v in values}
