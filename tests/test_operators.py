@@ -249,3 +249,32 @@ def test_account_snapshots(spark):
     r = got[0]
     assert (r.account_time, r.account, r.end_seq, r.n_values, r["values"]) == ("10:00", "A", 8, 1, {"Cash|USD": "3"})
     assert r.portfolio == []
+
+
+def test_scaler_ignores_validation_and_test_rows(spark):
+    rows = [(f"t{i}", "a", float(i), "train" if i < 6 else ("val" if i < 8 else "test")) for i in range(10)]
+    df = spark.createDataFrame(rows, "date_time string, ticker string, ret double, split string")
+    changed = df.withColumn("ret", F.when(F.col("split") == "train", F.col("ret")).otherwise(F.lit(1e9)))
+    a = Q.fit_scaler(df, "ret").collect()
+    b = Q.fit_scaler(changed, "ret").collect()
+    assert a == b
+
+
+def test_splits_are_disjoint_and_complete(spark):
+    df = spark.range(97).select(F.col("id").alias("pos"), F.lit(97).alias("n"))
+    got = Q.chronological_split(df).collect()
+    assert len(got) == 97 and {r.split for r in got} == {"train", "val", "test"}
+    order = [r.split for r in sorted(got, key=lambda r: r.pos)]
+    assert order == sorted(order, key=["train", "val", "test"].index)
+
+
+@pytest.mark.parametrize("parts", [1, 7])
+def test_bars_and_positions_ignore_partitioning(spark, parts):
+    rnd = random.Random(11)
+    rows = [(rnd.randint(0, 2), rnd.randint(0, 600), i, float(rnd.randint(1, 50))) for i in range(500)]
+    df = spark.createDataFrame(rows, "k int, s long, seq long, p double").withColumn("t", F.timestamp_seconds("s"))
+    base = sorted(B.ohlc_bars(df.coalesce(1), ["k"], "t", "p", "seq").collect())
+    assert sorted(B.ohlc_bars(df.repartition(parts), ["k"], "t", "p", "seq").collect()) == base
+    pos = O.with_position(df.repartition(parts), ["k"], ["s", "seq"], F.floor(F.col("s") / 60), "pos")
+    again = O.with_position(df.coalesce(1), ["k"], ["s", "seq"], F.floor(F.col("s") / 60), "pos")
+    assert sorted((r.seq, r.pos) for r in pos.collect()) == sorted((r.seq, r.pos) for r in again.collect())
