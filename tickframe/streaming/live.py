@@ -231,38 +231,41 @@ def start_order_state(
 
 
 BREAKOUT_OUT = "req_id long, second timestamp, price double, trail_max double, trail_min double, signal string"
-BREAKOUT_STATE = "first_s long, pending string, done string"
+BREAKOUT_STATE = (
+    "first_s long, pending_s array<long>, pending_seq array<long>, pending_p array<double>, "
+    "done_s array<long>, done_p array<double>"
+)
 
 
 def _breakout_fn(lookback: int, drop: float, rise: float):
-    """State per request: the first finalized second, pending per-second last
-    trades (not yet below the watermark) and the finalized seconds of the
-    last ``lookback`` seconds.  Pending maps are kept as JSON text."""
-    import json
+    """State per request: the first finalized second, the per-second last
+    trades not yet below the watermark (second, seq, price), and the
+    finalized seconds of the last ``lookback`` seconds (second, price)."""
 
     def fn(key, batches, state: GroupState):
         req_id = int(key[0])
+        pending: dict[int, tuple[int, float | None]] = {}
+        done: list[tuple[int, float]] = []
+        first_s = None
         if state.exists:
-            first_s, pending_s, done_s = state.get
-            pending = {int(k): v for k, v in json.loads(pending_s).items()}
-            done = [tuple(x) for x in json.loads(done_s)]
-        else:
-            first_s, pending, done = None, {}, []
+            first_s, ps, pq, pp, ds, dp = state.get
+            pending = {int(a): (int(b), None if c is None else float(c)) for a, b, c in zip(ps, pq, pp)}
+            done = [(int(a), float(b)) for a, b in zip(ds, dp)]
         for pdf in batches:
             for s, seq, price in zip(pdf["_s"], pdf["seq"], pdf["price"]):
                 s, seq = int(s), int(seq)
                 p = None if price is None or pd.isna(price) else float(price)
                 cur = pending.get(s)
                 if cur is None or seq > cur[0]:
-                    pending[s] = [seq, p]
-        wm = state.getCurrentWatermarkMs() // 1000 if not state.hasTimedOut else None
+                    pending[s] = (seq, p)
         if state.hasTimedOut:
             wm = max(pending) + 1 if pending else None
+        else:
+            wm = state.getCurrentWatermarkMs() // 1000
         out = []
         if wm is not None:
-            ready = sorted(s for s in pending if s < wm)
-            for s in ready:
-                seq, p = pending.pop(s)
+            for s in sorted(x for x in pending if x < wm):
+                _, p = pending.pop(s)
                 if p is None:
                     continue
                 if first_s is None:
@@ -278,7 +281,17 @@ def _breakout_fn(lookback: int, drop: float, rise: float):
         if state.hasTimedOut and not pending:
             state.remove()
         else:
-            state.update((first_s, json.dumps({str(k): v for k, v in pending.items()}), json.dumps(done)))
+            keys = sorted(pending)
+            state.update(
+                (
+                    first_s,
+                    keys,
+                    [pending[k][0] for k in keys],
+                    [pending[k][1] for k in keys],
+                    [t for t, _ in done],
+                    [q for _, q in done],
+                )
+            )
             if pending:
                 state.setTimeoutTimestamp((max(pending) + 1) * 1000 + 1)
         yield pd.DataFrame(out, columns=["req_id", "second", "price", "trail_max", "trail_min", "signal"])
