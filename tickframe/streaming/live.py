@@ -154,12 +154,12 @@ def order_state_batch_writer(table_root: str) -> Callable[[DataFrame, int], None
     is segmented by refreshes, continuing the refresh count kept in
     ``<table_root>/meta``, and folded into partial states per
     ``(segment, perm_id)``.  A refresh closes a segment for good, so only the
-    segments a batch touches (normally just the current one) are merged with
-    their stored partials and written as a new version,
-    ``<table_root>/seg=<k>/v=<batch id>-<unique>``.  Closed segments are
-    never rewritten, a stored version is never overwritten, and a replayed
-    batch id reads the versions of earlier batches only, so it recomputes the
-    same result.
+    segments a batch touches are merged with their stored partials; they are
+    written in one job as a new version ``<table_root>/parts/v=<batch>-<unique>``
+    partitioned by segment.  A segment's current state is its newest version.
+    Closed segments are never rewritten, a stored version is never
+    overwritten, and a replayed batch id reads the versions of earlier
+    batches only, so it recomputes the same result.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -169,12 +169,17 @@ def order_state_batch_writer(table_root: str) -> Callable[[DataFrame, int], None
         seg = BK.order_segments(batch).withColumn("segment", F.col("segment") + F.lit(refreshes_before))
         n_refresh = batch.filter(F.col("kind") == "refresh").count()
         new = BK.order_partials(seg)
-        touched = [r["segment"] for r in new.select("segment").distinct().collect()]
-        for k in touched:
-            part = new.filter(F.col("segment") == k)
-            prev = _latest_version(spark, f"{table_root}/seg={k}", batch_id)
-            merged = part if prev is None else BK.merge_order_partials(spark.read.parquet(prev), part)
-            merged.write.mode("errorifexists").parquet(_version_path(f"{table_root}/seg={k}", batch_id))
+        touched = {r["segment"] for r in new.select("segment").distinct().collect()}
+        current = {k: v for k, v in _segment_versions(spark, table_root, batch_id).items() if k in touched}
+        merged = new
+        if current:
+            stored = spark.read.option("basePath", f"{table_root}/parts").parquet(
+                *[f"{table_root}/parts/{v}/segment={k}" for k, v in current.items()]
+            ).drop("v").withColumn("segment", F.col("segment").cast("long"))
+            merged = BK.merge_order_partials(stored, new)
+        merged.write.mode("errorifexists").partitionBy("segment").parquet(
+            _version_path(f"{table_root}/parts", batch_id)
+        )
         spark.createDataFrame([(refreshes_before + n_refresh,)], "refreshes long").write.mode("errorifexists").parquet(
             _version_path(f"{table_root}/meta", batch_id)
         )
@@ -182,6 +187,24 @@ def order_state_batch_writer(table_root: str) -> Callable[[DataFrame, int], None
     return write
 
 
+def _segment_versions(spark: SparkSession, table_root: str, before: int) -> dict[int, str]:
+    """Per segment, the newest complete version folder (of batches before ``before``) holding it."""
+    root = f"{table_root}/parts"
+    latest: dict[int, str] = {}
+    for v in _children(spark, root, "v="):
+        if int(v[2:14]) >= before or not _exists(spark, f"{root}/{v}/_SUCCESS"):
+            continue
+        for d in _children(spark, f"{root}/{v}", "segment="):
+            latest[int(d.split("=", 1)[1])] = v
+    return latest
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def _version_path(root: str, batch_id: int) -> str:
     """A new version folder for a batch; a replayed batch gets another folder."""
     return f"{root}/v={batch_id:012d}-{uuid.uuid4().hex}"
@@ -213,13 +236,15 @@ def _children(spark: SparkSession, root: str, prefix: str) -> list[str]:
 
 
 def read_order_table(spark: SparkSession, table_root: str) -> DataFrame:
-    """The current order table kept by ``start_order_state``: the latest
-    version of every segment."""
-    paths = [_latest_version(spark, f"{table_root}/{d}", 1 << 62) for d in _children(spark, table_root, "seg=")]
-    paths = [p for p in paths if p]
-    if not paths:
+    """The current order table kept by ``start_order_state``: the newest
+    version of every segment, read in one scan."""
+    current = _segment_versions(spark, table_root, 1 << 62)
+    if not current:
         raise FileNotFoundError(table_root)
-    return BK.finish_order_partials(spark.read.parquet(*paths)).select(*BK.ORDER_STATE_COLUMNS)
+    paths = [f"{table_root}/parts/{v}/segment={k}" for k, v in sorted(current.items())]
+    stored = spark.read.option("basePath", f"{table_root}/parts").parquet(*paths).drop("v")
+    stored = stored.withColumn("segment", F.col("segment").cast("long"))
+    return BK.finish_order_partials(stored).select(*BK.ORDER_STATE_COLUMNS)
 
 
 def start_order_state(
