@@ -278,3 +278,21 @@ def test_bars_and_positions_ignore_partitioning(spark, parts):
     pos = O.with_position(df.repartition(parts), ["k"], ["s", "seq"], F.floor(F.col("s") / 60), "pos")
     again = O.with_position(df.coalesce(1), ["k"], ["s", "seq"], F.floor(F.col("s") / 60), "pos")
     assert sorted((r.seq, r.pos) for r in pos.collect()) == sorted((r.seq, r.pos) for r in again.collect())
+
+
+def test_exact_quantiles_match_numpy_with_heavy_repeats(spark):
+    import numpy as np
+
+    from tickframe.operators.stats import exact_quantiles
+
+    rnd = random.Random(2)
+    # One value repeated on a third of the rows, the rest spread out.
+    vals = [5.0] * 300 + [rnd.uniform(-100, 100) for _ in range(600)]
+    other = [float(i) for i in range(7)]
+    rows = [("a", v) for v in vals] + [("b", v) for v in other] + [("c", None)]
+    df = spark.createDataFrame(rows, "column_name string, v double")
+    got = {r.column_name: r.q for r in exact_quantiles(df, [0.25, 0.5, 0.75]).collect()}
+    assert set(got) == {"a", "b"}
+    for k, xs in (("a", vals), ("b", other)):
+        want = np.quantile(np.array(xs), [0.25, 0.5, 0.75])
+        assert got[k] == pytest.approx(list(want), rel=1e-12, abs=1e-12)
