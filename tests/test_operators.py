@@ -296,3 +296,29 @@ def test_exact_quantiles_match_numpy_with_heavy_repeats(spark):
     for k, xs in (("a", vals), ("b", other)):
         want = np.quantile(np.array(xs), [0.25, 0.5, 0.75])
         assert got[k] == pytest.approx(list(want), rel=1e-12, abs=1e-12)
+
+
+def test_describe_matches_numpy_with_empty_and_repeated_columns(spark):
+    import numpy as np
+
+    from tickframe.plans.tabular import describe
+
+    rnd = random.Random(3)
+    n = 500
+    # Column x repeats one value on a third of the rows; y is all null; z has one value.
+    xs = [2.5 if i % 3 == 0 else rnd.uniform(-10, 10) for i in range(n)]
+    zs = [7.0 if i == 0 else None for i in range(n)]
+    rows = [(xs[i], None, zs[i]) for i in range(n)]
+    df = spark.createDataFrame(rows, "x double, y double, z double")
+    got = {r.column_name: r for r in describe(df, ["x", "y", "z"], blocks=8).collect()}
+    assert set(got) == {"x", "y", "z"}
+    x = np.array(xs)
+    r = got["x"]
+    assert r["count"] == n
+    assert r["mean"] == pytest.approx(x.mean(), rel=1e-12)
+    assert r["std"] == pytest.approx(x.std(ddof=1), rel=1e-12)
+    assert (r["min"], r["max"]) == (x.min(), x.max())
+    assert [r["q25"], r["q50"], r["q75"]] == pytest.approx(list(np.quantile(x, [0.25, 0.5, 0.75])), rel=1e-12)
+    assert got["y"]["count"] == 0 and got["y"]["mean"] is None and got["y"]["q50"] is None
+    z = got["z"]
+    assert (z["count"], z["mean"], z["std"], z["min"], z["q25"], z["q75"], z["max"]) == (1, 7.0, None, 7.0, 7.0, 7.0, 7.0)
