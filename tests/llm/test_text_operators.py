@@ -87,7 +87,7 @@ def test_near_texts_connect_chains_and_split_cells(spark, monkeypatch):
 
 def test_count_tree_finds_every_large_overlap():
     rng = np.random.default_rng(3)
-    counts = rng.poisson(1.5, (400, near_texts.GROUPS)).astype(np.uint32)
+    counts = rng.poisson(1.5, (400, near_texts.GROUPS))
     counts[200:] = counts[:200]
     counts[200:, :5] += 1
     sizes = counts.sum(axis=1)

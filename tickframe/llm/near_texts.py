@@ -15,8 +15,8 @@ texts is lost:
   bound reaches the overlap that the threshold needs.
 * The surviving pairs are verified on the shingles themselves.
 
-The groups only need connections, not every pair.  Each cell's first set is
-compared with the others first; afterwards only sets that are still in
+The groups only need connections, not every pair.  One set of each cell, its
+pivot, is compared with the others first; afterwards only sets that are still in
 different groups are searched.  A group of thousands of near copies therefore
 takes work in proportion to its size.
 """
@@ -32,14 +32,18 @@ from pyspark.sql import functions as F
 
 from .links import components, split_cells
 from .storage import stored
-from .text import SPACES, find_words, mix, sorted_groups, text_slices, window_keys
+from .text import SPACES, find_words, mix, text_slices, whole_groups, window_keys
 
 #: Groups that shingles are hashed into: the dimensions of the R-tree.
 GROUPS = 128
+#: A group count as stored that stands for this many or more.
+MANY = 255
 #: Bins of the hashed shingle counts that order shingles by rarity.
 BINS = 1 << 20
 #: Most sets that one search task holds of a cell; larger cells are split.
 CELL_ROWS = 4096
+#: Different pivots that the cells of a group of similar sets have, about.
+PIVOTS = 4
 #: Points in a leaf of the R-tree.
 LEAF = 32
 SET_KEY = ["n", "set_a", "set_b"]
@@ -88,7 +92,7 @@ def _profile(words: int, percent: int, ranks: np.ndarray) -> Callable:
                 for name, value in zip(SET_KEY, _set_key(s)):
                     out[name].append(value)
                 group = (s >> np.uint64(8)) % np.uint64(GROUPS)
-                out["counts"].append(np.bincount(group.astype(np.int64), minlength=GROUPS).astype(np.uint32).tobytes())
+                out["counts"].append(np.bincount(group.astype(np.int64), minlength=GROUPS).clip(max=MANY).astype(np.uint8).tobytes())
                 # A linked set shares at least ceil(n * percent / 100) of the n shingles.
                 routes = n - -(-n * percent // 100) + 1 if n else 0
                 rank = ranks[_bins(s)]
@@ -116,16 +120,20 @@ def _sets(words: int) -> Callable:
     return run
 
 
+def _points(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """Group counts as stored, one row for each set; ``MANY`` sets no bound."""
+    points = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, GROUPS).astype(np.int64)
+    points[points == MANY] = 1 << 40
+    return points
+
+
 def _bound(percent: int) -> Callable:
     """Keep the pairs whose summed smaller counts allow enough overlap."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, GROUPS)
-                for c in ("counts_a", "counts_b")
-            )
-            overlap, sizes = np.minimum(x, y).sum(axis=1), x.sum(axis=1) + y.sum(axis=1)
+            overlap = np.minimum(*(_points(batch.column(c)) for c in ("counts_a", "counts_b"))).sum(axis=1)
+            sizes = batch.column("n_both").to_numpy()
             yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * overlap >= percent * sizes))
 
     return run
@@ -176,29 +184,42 @@ def _search(percent: int) -> Callable:
     """Pairs to verify within the parts of each cell.
 
     A row belongs to block ``own`` of its cell; the part (``i``, ``j``) has
-    the rows of both blocks.  Rows of one group are never paired.
+    the rows of both blocks.  Rows of one group are never paired.  A part that
+    fills one leaf at most needs no tree; such parts are compared together.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in sorted_groups(batches, ["cell", "i", "j"]):
-            ids, sizes, groups, own = (
-                table.column(c).to_numpy() for c in ("id", "n", "component", "own")
-            )
-            counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint32).reshape(-1, GROUPS)
-            i, j = table.column("i")[0].as_py(), table.column("j")[0].as_py()
-            base = np.flatnonzero(own == i)
-            if not len(base):
-                continue
-            tree = CountTree(counts[base], sizes[base], percent)
+        for table, edges in whole_groups(batches, ["cell", "i", "j"]):
+            ids, sizes, groups, own, i, j = (table.column(c).to_numpy() for c in ("id", "n", "component", "own", "i", "j"))
+            counts = _points(table.column("counts"))
             a, b = [], []
-            for row in np.flatnonzero(own == j):
-                near = base[tree.search(counts[row], sizes[row])]
-                near = near[groups[near] != groups[row]]
-                if i == j:
-                    near = near[ids[near] < ids[row]]
-                a.append(np.minimum(ids[near], ids[row]))
-                b.append(np.maximum(ids[near], ids[row]))
-            if a and sum(map(len, a)):
+
+            def paired(x: np.ndarray, y: np.ndarray) -> None:
+                far = (groups[x] != groups[y]) & ((i[x] == j[x]) | (own[x] != own[y]))
+                a.append(np.minimum(ids[x], ids[y])[far])
+                b.append(np.maximum(ids[x], ids[y])[far])
+
+            rows = np.diff(edges)
+            end = np.repeat(np.where(rows <= LEAF, edges[1:], 0), rows)
+            for step in range(1, LEAF):
+                x = np.flatnonzero(np.arange(len(ids)) + step < end)
+                if not len(x):
+                    break
+                small, large = np.minimum(sizes[x], sizes[x + step]), np.maximum(sizes[x], sizes[x + step])
+                x = x[(groups[x] != groups[x + step]) & (100 * small >= percent * large)]
+                overlap = np.minimum(counts[x], counts[x + step]).sum(axis=1)
+                x = x[(100 + percent) * overlap >= percent * (sizes[x] + sizes[x + step])]
+                paired(x, x + step)
+            for low, high in zip(edges[:-1][rows > LEAF], edges[1:][rows > LEAF]):
+                base = low + np.flatnonzero(own[low:high] == i[low])
+                if not len(base):
+                    continue
+                tree = CountTree(counts[base], sizes[base], percent)
+                for row in low + np.flatnonzero(own[low:high] == j[low]):
+                    near = base[tree.search(counts[row], sizes[row])]
+                    near = near[(near < row) | (i[low] != j[low])]
+                    paired(near, np.full(len(near), row))
+            if a:
                 yield pa.RecordBatch.from_pydict({"a": np.concatenate(a), "b": np.concatenate(b)})
 
     return run
@@ -241,80 +262,69 @@ def near_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
         ),
         "text-profiles",
     )
-    some = profile.where("n > 0")
-    classes = stored(some.groupBy(*SET_KEY).agg(F.min("id").alias("rep")), "text-classes")
-    # One row for each distinct set; an id with several texts may stand for several sets.
-    reps = (
-        some.join(classes, SET_KEY)
-        .where("id = rep")
-        .groupBy(*SET_KEY)
-        .agg(F.first("id").alias("id"), F.first("counts").alias("counts"), F.first("cells").alias("cells"))
-        .withColumn("set", F.xxhash64(*SET_KEY))
-    )
-    cells = reps.select("set", F.explode("cells").alias("cell"))
-    shared = cells.groupBy("cell").agg(F.min("set").alias("pivot"), F.count("*").alias("rows")).where("rows > 1")
-    cells = stored(cells.join(shared, "cell"), "text-cells")
-    points = stored(
-        reps.join(cells.select("set").distinct(), "set", "left_semi").select("set", "id", "n", "set_a", "set_b", "counts"),
-        "text-points",
-    )
-    sets = stored(
-        texts.join(points.select("id").distinct(), "id", "left_semi")
-        .select("text")
-        .mapInArrow(_sets(words), "n long, set_a long, set_b long, shingles binary")
-        .withColumn("set", F.xxhash64(*SET_KEY))
-        .dropDuplicates(["set"])
-        .select("set", "shingles"),
-        "text-sets",
+    some = profile.where("n > 0").withColumn("set", F.xxhash64(*SET_KEY))
+    points = some.select("set", "n", "counts")
+    cells = some.select("set", "n", F.explode("cells").alias("cell"))
+    shared = (
+        cells.withColumn("turn", F.xxhash64("set", F.pmod("cell", F.lit(PIVOTS))))
+        .groupBy("cell")
+        .agg(F.min(F.struct("turn", "set", "n")).alias("pivot"), F.min("set").alias("low"), F.max("set").alias("high"))
+        .where("low < high")
+        .select("cell", "pivot")
     )
+    cells = stored(cells.join(shared, "cell").distinct(), "text-cells")
 
     def verified(pairs: DataFrame) -> DataFrame:
+        """The pairs whose shingles are similar enough; only their texts are read again."""
+        needed = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+        ids = some.join(needed, "set", "left_semi").groupBy("set").agg(F.min("id").alias("id"))
+        sets = stored(
+            texts.join(ids.select("id").distinct(), "id", "left_semi")
+            .select("text")
+            .mapInArrow(_sets(words), "n long, set_a long, set_b long, shingles binary")
+            .select(F.xxhash64(*SET_KEY).alias("set"), "shingles")
+            .dropDuplicates(["set"]),
+            "text-sets",
+        )
         x = sets.select(F.col("set").alias("a"), F.col("shingles").alias("set_x"))
         y = sets.select(F.col("set").alias("b"), F.col("shingles").alias("set_y"))
         return stored(pairs.join(x, "a").join(y, "b").mapInArrow(_verify(percent), "a long, b long"), "text-links")
 
-    size = points.select("set", "n", "counts")
-    stars = stored(
-        cells.where("set != pivot")
-        .select(F.col("pivot").alias("a"), F.col("set").alias("b"))
+    stars = (
+        cells.where(f"set != pivot.set and 100 * least(n, pivot.n) >= {percent} * greatest(n, pivot.n)")
+        .select(F.least("pivot.set", "set").alias("a"), F.greatest("pivot.set", "set").alias("b"), (F.col("pivot.n") + F.col("n")).alias("n_both"))
         .distinct()
-        .join(size.select(F.col("set").alias("a"), F.col("n").alias("n_a"), F.col("counts").alias("counts_a")), "a")
-        .join(size.select(F.col("set").alias("b"), F.col("n").alias("n_b"), F.col("counts").alias("counts_b")), "b")
-        .where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
+    )
+    point = points.groupBy("set").agg(F.first("counts").alias("counts"))
+    stars = stored(
+        stars.join(point.select(F.col("set").alias("a"), F.col("counts").alias("counts_a")), "a")
+        .join(point.select(F.col("set").alias("b"), F.col("counts").alias("counts_b")), "b")
         .mapInArrow(_bound(percent), "a long, b long"),
         "text-pairs",
     )
     links = verified(stars)
     groups = components(links).withColumnsRenamed({"node": "set"})
-    grouped = cells.join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
+    grouped = cells.select("cell", "set", "n").join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
     open_cells = (
         grouped.groupBy("cell")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("rows"))
         .where("low < high")
-        .select("cell")
+        .select("cell", "rows")
     )
     parts = split_cells(
-        grouped.join(open_cells, "cell", "left_semi")
-        .select("cell", "rows", "set", "component")
-        .join(size, "set")
-        .withColumnRenamed("set", "id"),
-        "cell",
-        "id",
-        "rows",
-        CELL_ROWS,
+        grouped.join(open_cells, "cell").join(point, "set").withColumnRenamed("set", "id"), "cell", "id", "rows", CELL_ROWS
+    )
+    rest = stored(
+        parts.mapInArrow(_search(percent), "a long, b long").distinct().join(stars, ["a", "b"], "left_anti"), "text-pairs"
     )
-    rest = parts.mapInArrow(_search(percent), "a long, b long").distinct().join(stars, ["a", "b"], "left_anti")
     links = links.union(verified(rest))
     groups = components(links)
-    # From groups of sets to the smallest document id in each.
     members = (
-        profile.join(classes, SET_KEY, "left")
-        .withColumn("set", F.when(F.col("n") > 0, F.xxhash64(*SET_KEY)))
+        profile.withColumn("set", F.when(F.col("n") > 0, F.xxhash64(*SET_KEY)))
         .join(groups.withColumnRenamed("node", "set"), "set", "left")
-        .withColumn("component", F.coalesce("component", "set"))
-        .select("id", F.col("n").alias("n_shingles"), "rep", "component")
+        .select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "set").alias("component"))
     )
-    lowest = members.where("component is not null").groupBy("component").agg(F.min("rep").alias("component_id"))
+    lowest = members.where("component is not null").groupBy("component").agg(F.min("id").alias("component_id"))
     return members.join(lowest, "component", "left").select(
         F.col("id").alias(id_column), "n_shingles", F.coalesce("component_id", "id").alias("component_id")
     )

@@ -115,24 +115,40 @@ def text_slices(
             at = to
 
 
-def sorted_groups(
-    batches: Iterator[pa.RecordBatch], keys: list[str]
-) -> Iterator[pa.Table]:
-    """The runs of rows with equal keys, from batches that are sorted by them."""
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows of sorted batches, cut between groups of equal keys only, with the edges of these groups."""
     held: list[pa.RecordBatch] = []
     last = None
+
+    def cut() -> tuple[pa.Table, np.ndarray]:
+        table = pa.Table.from_batches(held).combine_chunks()
+        columns = [table.column(k).to_numpy() for k in keys]
+        inner = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
+        return table, np.concatenate([[0], inner, [len(table)]])
+
     for batch in batches:
         if not batch.num_rows:
             continue
         columns = [batch.column(k).to_numpy(zero_copy_only=False) for k in keys]
-        cuts = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
-        edges = [0, *cuts.tolist(), batch.num_rows]
-        for low, high in zip(edges, edges[1:]):
-            key = tuple(c[low] for c in columns)
-            if held and key != last:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(low, high - low))
-            last = key
+        new = np.flatnonzero(np.any([c != c[-1] for c in columns], axis=0))
+        begin = int(new[-1]) + 1 if len(new) else 0  # where the batch's last group begins
+        if held and (begin or tuple(c[0] for c in columns) != last):
+            if begin:
+                held.append(batch.slice(0, begin))
+            yield cut()
+            held = []
+        elif begin:
+            held = [batch.slice(0, begin)]
+            yield cut()
+            held = []
+        held.append(batch.slice(begin))
+        last = tuple(c[-1] for c in columns)
     if held:
-        yield pa.Table.from_batches(held)
+        yield cut()
+
+
+def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """The runs of rows with equal keys, from batches that are sorted by them."""
+    for table, edges in whole_groups(batches, keys):
+        for low, high in zip(edges[:-1], edges[1:]):
+            yield table.slice(low, high - low)
