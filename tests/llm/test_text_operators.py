@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tickframe.llm import licenses, mixing, near_texts, packing, passages, privacy, toxicity
+from tickframe.llm import licenses, mixing, near_texts, packing, passages, privacy, sketch, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -122,7 +122,7 @@ def test_passages_are_removed_but_for_their_first_place(request):
 def test_sketched_cells_survive_packing():
     for cells in ([], [0], [0, 255, 256, 1000], sorted(np.random.default_rng(1).integers(0, 10**6, 5000).tolist())):
         cells = np.unique(np.array(cells, np.int64))
-        assert passages.unpack_cells(passages.pack_cells(cells)).tolist() == cells.tolist()
+        assert sketch.unpack_cells(sketch.pack_cells(cells)).tolist() == cells.tolist()
 
 
 LICENSE_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")

@@ -13,6 +13,6 @@ Each module holds one operation as functions from DataFrame to DataFrame:
 * ``near_vectors``    - groups of vectors that point almost the same way
 * ``mixing``          - source mixtures cut to exact word budgets
 
-``text``, ``storage`` and ``links`` are the helpers that they share, and
+``text``, ``sketch``, ``storage`` and ``links`` are the helpers that they share, and
 ``queries`` applies each operation to the tables of a data folder.
 """

@@ -15,22 +15,14 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .storage import stored
+from .sketch import marked, repeated
 from .text import Words, find_words, mix, text_slices, window_keys
 
-#: Rows of the sketch, and the most cells a row may have (as a power of two).
-#: The bitmap that all tasks get takes ROWS * 2**MOST_BITS / 8 bytes, 64 MB.
-#: For collections of billions of words the cells fill up; more windows then
-#: reach the exact grouping, which stays complete.
-ROWS = 2
-MOST_BITS = 28
-#: Cells of a row that are merged together (as a power of two).
-PART_BITS = 22
-#: Windows that a task sketches before it hands the sketch on.
-SKETCHED = 1 << 21
+#: Windows that a task compares before it hands on the first of each.
+COMPARED = 1 << 20
 
 
 def _windows(found: Words, words: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -41,110 +33,61 @@ def _windows(found: Words, words: int, seed: int) -> tuple[np.ndarray, np.ndarra
     return start, window_keys(keys, start, start + words, seed)
 
 
-def _cells(windows: np.ndarray, row: int, bits: int) -> np.ndarray:
-    return (mix(windows + np.uint64(row)) >> np.uint64(64 - bits)).astype(np.int64)
-
-
-def pack_cells(cells: np.ndarray) -> bytes:
-    """Ascending numbers as steps of one byte each; a step of 255 goes on in the next byte."""
-    carry, rest = np.divmod(np.diff(cells, prepend=0), 255)
-    out = np.full(len(cells) + int(carry.sum()), 255, np.uint8)
-    out[np.cumsum(carry + 1) - 1] = rest
-    return out.tobytes()
-
-
-def unpack_cells(packed: bytes) -> np.ndarray:
-    steps = np.frombuffer(packed, np.uint8)
-    return np.cumsum(steps, dtype=np.int64)[steps != 255]
-
-
-def _sketch(words: int, bits: int) -> Callable:
-    part_bits = min(bits, PART_BITS)
-
-    def packed(windows: np.ndarray) -> Iterator[pa.RecordBatch]:
-        out: dict[str, list] = {"row": [], "part": [], "once": [], "again": []}
-        for row in range(ROWS):
-            cells = np.sort(_cells(windows, row, bits))
-            new = np.append(True, cells[1:] != cells[:-1])
-            once, again = cells[new], np.unique(cells[~new])
-            for part in range(1 << (bits - part_bits)):
-                low, high = part << part_bits, (part + 1) << part_bits
-                out["row"].append(row)
-                out["part"].append(part)
-                for name, c in (("once", once), ("again", again)):
-                    a, b = np.searchsorted(c, (low, high))
-                    out[name].append(pack_cells(c[a:b] - low))
-        yield pa.RecordBatch.from_pydict(out, pa.schema(
-            [("row", pa.int32()), ("part", pa.int32()), ("once", pa.binary()), ("again", pa.binary())]
-        ))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n = [], 0
+def _window_hashes(words: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for _, texts in text_slices(batches):
-            held.append(_windows(find_words(texts), words, 0)[1])
-            n += len(held[-1])
-            if n >= SKETCHED:
-                yield from packed(np.concatenate(held))
-                held, n = [], 0
-        if n:
-            yield from packed(np.concatenate(held))
+            yield _windows(find_words(texts), words, 0)[1]
 
     return run
 
 
-def _merge(part_bits: int) -> Callable:
-    """Bitmaps of the cells that the sketches, sorted by part, count twice or more."""
-
-    def bitmap(key: tuple, again: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist(
-            [{"row": key[0], "part": key[1], "bitmap": np.packbits(again, bitorder="little").tobytes()}],
-            pa.schema([("row", pa.int32()), ("part", pa.int32()), ("bitmap", pa.binary())]),
-        )
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for batch in batches:
-            for x in batch.to_pylist():
-                key = x["row"], x["part"]
-                if key != last:
-                    if last:
-                        yield bitmap(last, again)
-                    seen, again = np.zeros(1 << part_bits, bool), np.zeros(1 << part_bits, bool)
-                    last = key
-                once = unpack_cells(x["once"])
-                again[once[seen[once]]] = True
-                again[unpack_cells(x["again"])] = True
-                seen[once] = True
-        if last:
-            yield bitmap(last, again)
-
-    return run
+def _repeated_windows(words: int, marks) -> Callable:
+    """The windows that may be repeated: both hashes, id and place.
 
+    Of equal windows that a task meets together only the first goes on.  For the
+    others the answer is known; runs of them are one row, with their number
+    as ``gone``.
+    """
 
-def _repeated(words: int, bits: int, bitmap) -> Callable:
-    """The windows whose cells are all counted twice or more, with their places."""
+    def reduced(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
+        a, b, ids, places = (np.concatenate(x) for x in zip(*parts))
+        order = np.lexsort((places, ids, b, a))
+        same = np.append(False, (a[order][1:] == a[order][:-1]) & (b[order][1:] == b[order][:-1]))
+        # The same place may come twice, from repeated rows; it isn't earlier than itself.
+        first = order[np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))]
+        later = order[(ids[first] != ids[order]) | (places[first] != places[order])]
+        gone = np.zeros(len(a), bool)
+        gone[later] = True
+        runs = np.flatnonzero(gone)
+        runs = runs[np.lexsort((places[runs], ids[runs]))]
+        begin = np.flatnonzero(np.append(True, (np.diff(places[runs]) != 1) | (np.diff(ids[runs]) != 0))[: len(runs)])
+        length = np.diff(np.append(begin, len(runs)))
+        rows = np.concatenate([np.flatnonzero(~gone), runs[begin]])
+        number = np.concatenate([np.zeros(len(rows) - len(begin), np.int64), length])
+        # Rows that are settled need not meet others of their window, so they get a key of their own.
+        key = np.where(number > 0, mix((ids[rows] ^ places[rows]).view(np.uint64)).view(np.int64), a[rows])
+        return pa.RecordBatch.from_pydict(
+            {"key_a": key, "key_b": b[rows], "id": ids[rows], "place": places[rows], "gone": number.astype(np.int32)}
+        )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = bitmap.value
+        held, n = [], 0
         for rows, texts in text_slices(batches):
             found = find_words(texts)
             start, keys = _windows(found, words, 0)
-            keep = np.arange(len(keys))
-            for row in range(ROWS):
-                cells = _cells(keys[keep], row, bits)
-                keep = keep[(marks[row][cells >> 3] >> (cells & 7).astype(np.uint8)) & 1 == 1]
-            if not len(keep):
-                continue
+            keep = marked(marks.value, keys)
             start, keys = start[keep], keys[keep]
             of = np.searchsorted(found.first, start, "right") - 1
             second = window_keys(found.keys(1), start, start + words, 1)
             version = rows.column("version").to_numpy().astype(np.int64)[of]
-            yield pa.RecordBatch.from_pydict({
-                "key_a": keys.view(np.int64),
-                "key_b": second.view(np.int64),
-                "id": rows.column("id").to_numpy(zero_copy_only=False)[of],
-                "place": (version << 32) + (start - found.first[of]),
-            })
+            ids = rows.column("id").to_numpy(zero_copy_only=False)[of]
+            held.append([keys.view(np.int64), second.view(np.int64), ids, (version << 32) + (start - found.first[of])])
+            n += len(start)
+            if n >= COMPARED:
+                yield reduced(held)
+                held, n = [], 0
+        if n:
+            yield reduced(held)
 
     return run
 
@@ -157,8 +100,9 @@ def _cut(words: int) -> Callable:
                 kept = (text.as_py() or "").encode().split()
                 n = len(kept)
                 if places.is_valid:
-                    start = places.values.to_numpy() & 0xFFFFFFFF
-                    steps = np.bincount(start, minlength=n + 1) - np.bincount(start + words, minlength=n + 1)
+                    start = places.values.field("place").to_numpy() & 0xFFFFFFFF
+                    end = start + places.values.field("windows").to_numpy() - 1 + words
+                    steps = np.bincount(start, minlength=n + 1) - np.bincount(end, minlength=n + 1)
                     kept = list(compress(kept, (np.cumsum(steps)[:n] == 0).tolist()))
                 out["n_words"].append(n)
                 out["n_removed"].append(n - len(kept))
@@ -189,37 +133,18 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
         F.bitwise_not(F.hash(text_column)).bitwiseAND(F.lit(2**31 - 1)).alias("version"),
     )
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(MOST_BITS, max(16, (size // 3).bit_length()))
-    part_bits = min(bits, PART_BITS)
-    merged = (
-        texts.select("text")
-        .mapInArrow(_sketch(words, bits), "row int, part int, once binary, again binary")
-        .repartition("row", "part")
-        .sortWithinPartitions("row", "part")
-        .mapInArrow(_merge(part_bits), "row int, part int, bitmap binary")
-    )
-    marks = np.zeros((ROWS, (1 << bits) // 8), np.uint8)
-    width = (1 << part_bits) // 8
-    for batch in merged.toArrow().to_batches():  # at most ROWS * 2**MOST_BITS bits
-        for row, part, bitmap in zip(*(batch.column(i) for i in range(3))):
-            at = part.as_py() * width
-            marks[row.as_py(), at : at + width] = np.frombuffer(bitmap.as_buffer(), np.uint8)
-    places = stored(
-        texts.mapInArrow(
-            _repeated(words, bits, spark.sparkContext.broadcast(marks)), "key_a long, key_b long, id long, place long"
-        ),
-        "repeated-windows",
-    )
-    first = (
-        places.groupBy("key_a", "key_b")
-        .agg(F.min(F.struct("id", "place")).alias("first"), F.max(F.struct("id", "place")).alias("last"))
-        .where("first != last")
+    marks = repeated(texts.select("text"), _window_hashes(words), size // 6)
+    places = texts.mapInArrow(
+        _repeated_windows(words, spark.sparkContext.broadcast(marks)),
+        "key_a long, key_b long, id long, place long, gone int",
     )
+    # A task hands on one row of each window at most, so no window has many.
+    order = Window.partitionBy("key_a", "key_b").orderBy("id", "place")
     later = (
-        places.join(first, ["key_a", "key_b"])
-        .where("id != first.id or place != first.place")
+        places.withColumn("rank", F.rank().over(order))
+        .where("gone > 0 or rank > 1")
         .groupBy("id", F.shiftright("place", 32).cast("int").alias("version"))
-        .agg(F.collect_set("place").alias("places"))
+        .agg(F.collect_set(F.struct("place", F.greatest("gone", F.lit(1)).alias("windows"))).alias("places"))
     )
     return (
         texts.join(later, ["id", "version"], "left")
