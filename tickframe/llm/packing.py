@@ -10,6 +10,7 @@ looks at lengths, not at pieces.
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -25,7 +26,7 @@ from .text import sorted_groups, text_slices
 #: sequence at most.
 PACKED_TOGETHER = 32768
 #: Words whose ids a worker remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_500_000
 
 
 class WordEncoder(dict):
@@ -44,7 +45,7 @@ class WordEncoder(dict):
         self.plain = self.by_word and lower
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return struct.pack(f"<{len(ids := self.tokenizer.encode(text, add_special_tokens=False).ids)}I", *ids)
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= KNOWN_WORDS:
