@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .links import components, split_cells
+from .sketch import marked, repeated
 from .storage import stored
 from .text import SPACES, find_words, mix, text_slices, whole_groups, window_keys
 
@@ -43,7 +44,7 @@ BINS = 1 << 20
 #: Most sets that one search task holds of a cell; larger cells are split.
 CELL_ROWS = 4096
 #: Different pivots that the cells of a group of similar sets have, about.
-PIVOTS = 4
+PIVOTS = 8
 #: Points in a leaf of the R-tree.
 LEAF = 32
 SET_KEY = ["n", "set_a", "set_b"]
@@ -108,6 +109,26 @@ def _profile(words: int, percent: int, ranks: np.ndarray) -> Callable:
 _PROFILE = {"n": pa.int64(), "set_a": pa.int64(), "set_b": pa.int64(), "counts": pa.binary(), "cells": pa.list_(pa.int64())}
 
 
+def _cell_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        yield batch.column("cells").flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+
+
+def _repeated_cells(marks) -> Callable:
+    """One row for each cell of a set that other sets may have too."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = batch.column("cells")
+            of = np.repeat(np.arange(len(cells)), np.diff(cells.offsets.to_numpy()))
+            cells = cells.flatten().to_numpy(zero_copy_only=False)
+            keep = marked(marks.value, cells.view(np.uint64))
+            rows = batch.select(["set", "n"]).take(pa.array(of[keep]))
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(cells[keep])], ["set", "n", "cell"])
+
+    return run
+
+
 def _sets(words: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_slices(batches):
@@ -220,7 +241,8 @@ def _search(percent: int) -> Callable:
                     near = near[(near < row) | (i[low] != j[low])]
                     paired(near, np.full(len(near), row))
             if a:
-                yield pa.RecordBatch.from_pydict({"a": np.concatenate(a), "b": np.concatenate(b)})
+                pairs = np.unique(np.column_stack([np.concatenate(a), np.concatenate(b)]), axis=0)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     return run
 
@@ -264,11 +286,17 @@ def near_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     )
     some = profile.where("n > 0").withColumn("set", F.xxhash64(*SET_KEY))
     points = some.select("set", "n", "counts")
-    cells = some.select("set", "n", F.explode("cells").alias("cell"))
+    # Most cells have a single set; the sketch takes them out before anything is moved.
+    routes = some.agg(F.sum(F.size("cells"))).first()[0] or 0
+    marks = texts.sparkSession.sparkContext.broadcast(repeated(some.select("cells"), _cell_hashes, routes))
+    cells = some.select("set", "n", "cells").mapInArrow(_repeated_cells(marks), "set long, n long, cell long")
     shared = (
-        cells.withColumn("turn", F.xxhash64("set", F.pmod("cell", F.lit(PIVOTS))))
-        .groupBy("cell")
-        .agg(F.min(F.struct("turn", "set", "n")).alias("pivot"), F.min("set").alias("low"), F.max("set").alias("high"))
+        cells.groupBy("cell")
+        .agg(
+            F.min(F.struct(F.xxhash64("set", F.pmod("cell", F.lit(PIVOTS))), "set", "n")).alias("pivot"),
+            F.min("set").alias("low"),
+            F.max("set").alias("high"),
+        )
         .where("low < high")
         .select("cell", "pivot")
     )
