@@ -303,6 +303,15 @@ def test_toxicity_separates_held_out_texts(spark, docs, sf001):
     assert min(got[1], got[2], got[3]) > 0.5 > max(got[4], got[5], got[6])
 
 
+def test_score_curve_holds_on_texts_that_separate():
+    rng = np.random.default_rng(2)
+    toxic = rng.random(4000) < 0.1
+    weight = np.where(toxic, rng.uniform(20, 900, 4000), rng.uniform(0, 6, 4000))
+    slope, offset = toxicity._fit_curve(weight, toxic)
+    scores = 1 / (1 + np.exp(-np.clip(slope * weight + offset, -50, 50)))
+    assert ((scores >= 0.5) == toxic).all() and slope > 0
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], DOCUMENTS)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

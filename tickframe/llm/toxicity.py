@@ -28,6 +28,9 @@ LEARNED_TEXTS = 20_000
 SIGNS = 5_000
 #: Least log-likelihood ratio of a sign; chance reaches it about once in ten million words.
 EVIDENCE = 28
+#: Least weight of a sign: toxic texts use it some 20 times as often as others.
+#: Weaker ones add up in long texts, whatever these say.
+LEAST_WEIGHT = 3
 #: Bytes of the beginnings of words that are signs.
 BEGINNINGS = (4, 5, 6)
 #: Longest disguised word, in characters.
@@ -189,6 +192,7 @@ def _sign_counts(letters) -> Callable:
 
 
 def _weigh(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
+    """Weight of the distinct signs in each text, on a logarithmic scale."""
     total = np.zeros(len(texts))
     if not len(model.signs):
         return total
@@ -197,7 +201,7 @@ def _weigh(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     hit = model.signs[at] == keys
     pairs = np.unique(of[hit] * len(model.signs) + at[hit])
     np.add.at(total, pairs // len(model.signs), model.weights[pairs % len(model.signs)])
-    return total
+    return np.log1p(total)
 
 
 def _score(model, column: str, name: str) -> Callable:
@@ -210,13 +214,27 @@ def _score(model, column: str, name: str) -> Callable:
 
 
 def _fit_curve(weight: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve, by Newton's method with a weak prior."""
+    """Slope and offset of a logistic curve, by Newton's method with a weak prior.
+
+    Steps that would make the fit worse are halved, as texts that separate
+    cleanly would otherwise throw the method off.
+    """
     x = np.column_stack([weight, np.ones(len(weight))])
-    w = np.array([0.5, -3.0])
-    for _ in range(30):
+    prior = w = np.array([0.5, -3.0])
+
+    def loss(w: np.ndarray) -> float:
+        z = x @ w
+        return float((np.logaddexp(0, z) - toxic * z).sum() + 0.05 * ((w - prior) ** 2).sum())
+
+    for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -50, 50)))
-        slope = x.T @ (toxic - p) - 0.1 * (w - [0.5, -3.0])
-        w = w + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2), slope)
+        slope = x.T @ (toxic - p) - 0.1 * (w - prior)
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2), slope)
+        while loss(w + step) > loss(w) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        w = w + step
+        if np.abs(step).max() <= 1e-9:
+            break
     return float(max(w[0], 0.0)), float(w[1])
 
 
@@ -265,7 +283,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     best = (
         signs.withColumn("weight", F.log(share[0] / share[1]))
         .withColumn("evidence", 2 * evidence)
-        .where((F.col("weight") > 1) & (F.col("evidence") > EVIDENCE))
+        .where((F.col("weight") > LEAST_WEIGHT) & (F.col("evidence") > EVIDENCE))
         .orderBy(F.desc("evidence"), "sign")
         .limit(SIGNS)
         .select("sign", "weight")
