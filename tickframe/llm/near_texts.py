@@ -31,12 +31,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .links import components, split_cells
-from .sketch import marked, repeated
+from .sketch import id_filter, marked, maybe_in, repeated
 from .storage import stored
 from .text import SPACES, find_words, mix, text_slices, whole_groups, window_keys
 
 #: Groups that shingles are hashed into: the dimensions of the R-tree.
-GROUPS = 128
+GROUPS = 64
 #: A group count as stored that stands for this many or more.
 MANY = 255
 #: Bins of the hashed shingle counts that order shingles by rarity.
@@ -129,9 +129,12 @@ def _repeated_cells(marks) -> Callable:
     return run
 
 
-def _sets(words: int) -> Callable:
+def _sets(words: int, flags) -> Callable:
+    """The shingle sets of the texts whose id passes the filter."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_slices(batches):
+        wanted = (batch.filter(pa.array(maybe_in(flags.value, batch))) for batch in batches)
+        for _, texts in text_slices(wanted):
             sets = [s for s in shingle_sets(texts, words) if len(s)]
             keys = np.array([_set_key(s) for s in sets], np.int64).reshape(-1, 3)
             yield pa.RecordBatch.from_arrays(
@@ -306,11 +309,11 @@ def near_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
         """The pairs whose shingles are similar enough; only their texts are read again."""
         needed = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
         ids = some.join(needed, "set", "left_semi").groupBy("set").agg(F.min("id").alias("id"))
+        flags = texts.sparkSession.sparkContext.broadcast(id_filter(ids))
         sets = stored(
-            texts.join(ids.select("id").distinct(), "id", "left_semi")
-            .select("text")
-            .mapInArrow(_sets(words), "n long, set_a long, set_b long, shingles binary")
+            texts.mapInArrow(_sets(words, flags), "n long, set_a long, set_b long, shingles binary")
             .select(F.xxhash64(*SET_KEY).alias("set"), "shingles")
+            .join(needed, "set", "left_semi")
             .dropDuplicates(["set"]),
             "text-sets",
         )

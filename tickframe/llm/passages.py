@@ -11,14 +11,14 @@ These are grouped exactly, by 128 bits of hash, to find each one's first place.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .sketch import marked, repeated
+from .sketch import id_filter, marked, maybe_in, repeated
+from .storage import stored
 from .text import Words, find_words, mix, text_slices, window_keys
 
 #: Windows that a task compares before it hands on the first of each.
@@ -92,26 +92,53 @@ def _repeated_windows(words: int, marks) -> Callable:
     return run
 
 
-def _cut(words: int) -> Callable:
+def _ranges(words: int) -> Callable:
+    """Removed windows of each text as the first and next-after-last words of what goes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            begins, ends = [], []
+            for places in batch.column("places"):
+                start = places.values.field("place").to_numpy() & 0xFFFFFFFF
+                end = start + places.values.field("windows").to_numpy() - 1 + words
+                order = np.argsort(start)
+                start, end = start[order], np.maximum.accumulate(end[order])
+                new = np.append(True, start[1:] > end[:-1])
+                begins.append(start[new])
+                ends.append(end[np.append(new[1:], True)])
+            kind = pa.list_(pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("version"), pa.array(begins, kind), pa.array(ends, kind)],
+                ["id", "version", "begins", "ends"],
+            )
+
+    return run
+
+
+def _some_texts(flags, wanted: bool) -> Callable:
+    """The texts that may have something to remove, or all others."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: dict[str, list] = {"n_words": [], "n_removed": [], "kept": []}
-            for text, places in zip(batch.column("text"), batch.column("places")):
-                kept = (text.as_py() or "").encode().split()
-                n = len(kept)
-                if places.is_valid:
-                    start = places.values.field("place").to_numpy() & 0xFFFFFFFF
-                    end = start + places.values.field("windows").to_numpy() - 1 + words
-                    steps = np.bincount(start, minlength=n + 1) - np.bincount(end, minlength=n + 1)
-                    kept = list(compress(kept, (np.cumsum(steps)[:n] == 0).tolist()))
-                out["n_words"].append(n)
-                out["n_removed"].append(n - len(kept))
-                out["kept"].append(b" ".join(kept).decode())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *map(pa.array, out.values())], ["id", *out])
+            yield batch.filter(pa.array(maybe_in(flags.value, batch) == wanted))
 
     return run
 
 
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        out: dict[str, list] = {"n_words": [], "n_removed": [], "kept": []}
+        for text, begins, ends in zip(*(batch.column(c).to_pylist() for c in ("text", "begins", "ends"))):
+            kept = (text or "").encode().split()
+            n = len(kept)
+            for begin, end in zip(reversed(begins or []), reversed(ends or [])):
+                del kept[begin:end]
+            out["n_words"].append(n)
+            out["n_removed"].append(n - len(kept))
+            out["kept"].append(b" ".join(kept).decode())
+        yield pa.RecordBatch.from_arrays([batch.column("id"), *map(pa.array, out.values())], ["id", *out])
+
+
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 20) -> DataFrame:
     """Every text without the passages that occur earlier: id, ``n_words``, ``n_removed`` and ``kept``.
 
@@ -146,9 +173,16 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
         .groupBy("id", F.shiftright("place", 32).cast("int").alias("version"))
         .agg(F.collect_set(F.struct("place", F.greatest("gone", F.lit(1)).alias("windows"))).alias("places"))
     )
+    later = stored(later.mapInArrow(_ranges(words), "id long, version int, begins array<long>, ends array<long>"), "passages")
+    # Most texts stay whole; only the others are moved to what they lose.
+    flags = spark.sparkContext.broadcast(id_filter(later))
+    fields = "id long, text string, version int"
+    touched = texts.mapInArrow(_some_texts(flags, True), fields).join(later, ["id", "version"], "left")
+    whole = texts.mapInArrow(_some_texts(flags, False), fields)
+    none = F.lit(None).cast("array<long>")
     return (
-        texts.join(later, ["id", "version"], "left")
-        .select("id", "text", "places")
-        .mapInArrow(_cut(words), "id long, n_words long, n_removed long, kept string")
+        touched.select("id", "text", "begins", "ends")
+        .union(whole.select("id", "text", none, none))
+        .mapInArrow(_cut, "id long, n_words long, n_removed long, kept string")
         .withColumnRenamed("id", id_column)
     )

@@ -137,3 +137,31 @@ def marked(marks: np.ndarray, values: np.ndarray) -> np.ndarray:
         cells = _cells(values[keep], row, bits)
         keep = keep[(marks[row][cells >> 3] >> (cells & 7).astype(np.uint8)) & 1 == 1]
     return keep
+
+
+#: Bits of a filter of ids.
+ID_BITS = 21
+
+
+def _id_cells(ids: np.ndarray) -> np.ndarray:
+    return (mix(ids.view(np.uint64)) >> np.uint64(64 - ID_BITS)).astype(np.int64)
+
+
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """Flags that are set for all ``id`` of a table, for use with ``maybe_in``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flags = np.zeros(1 << ID_BITS, bool)
+        for batch in batches:
+            flags[_id_cells(batch.column("id").to_numpy(zero_copy_only=False))] = True
+        yield pa.RecordBatch.from_pydict({"cell": np.flatnonzero(flags)})
+
+    flags = np.zeros(1 << ID_BITS, bool)
+    cells = ids.select("id").mapInArrow(run, "cell long").distinct().toArrow()  # at most 2**ID_BITS rows
+    flags[cells.column("cell").to_numpy()] = True
+    return flags
+
+
+def maybe_in(flags: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    """Whether each row's ``id`` may be in the filtered table; if not, it surely isn't."""
+    return flags[_id_cells(batch.column("id").to_numpy(zero_copy_only=False))]
