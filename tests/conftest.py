@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -14,8 +13,6 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = local_session("tickframe-tests", cores=8, shuffle_partitions=8)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tickframe-tests-"))
     yield s
     s.stop()
 

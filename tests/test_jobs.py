@@ -178,3 +178,24 @@ def test_profile_column_types(spark, sf001):
     assert prof["lmt_price"].sql_type == "DOUBLE"
     avg = ev.select(F.avg(F.coalesce(F.length("why_held"), F.lit(0)))).first()[0]
     assert prof["why_held"].avg_len == pytest.approx(avg)
+
+
+def test_truncating_load_replaces_other_days(spark, sf0001):
+    BR.backfill_broker_bars(spark, sf0001).count()
+    row = BR.load_bar_table(spark, sf0001, "truncate").first()
+    assert row.table_rows == row.rows_loaded
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
+
+
+def test_messages_in_loose_json_are_rejected(spark):
+    from tickframe.sources.messages import decode_bar_messages
+
+    # Payloads made up for the test.
+    good = (
+        '{"date_time": "2030-01-07 14:30:00", "open": 1, "high": 1, "low": 1, "close": 1, "volume": 1,'
+        ' "bar_count": 1, "average": 1, "ticker": "x"}'
+    )
+    data = [good.encode(), good.replace('"', "'").encode(), good.replace('"x"', '"\u00e9"').encode("latin-1")]
+    rows = [(str(i), None, bytearray(d)) for i, d in enumerate(data)]
+    bars, bad = decode_bar_messages(spark.createDataFrame(rows, "message_id string, publish_time timestamp, data binary"))
+    assert [r.message_id for r in bars.collect()] == ["0"] and bad.count() == 2

@@ -234,13 +234,14 @@ def account_snapshots(account_events: DataFrame) -> DataFrame:
     kind = F.col("kind")
     value_rows = (
         body.filter(kind == "value")
-        .groupBy("batch", "key", "currency")
+        .withColumn("name", F.concat(F.coalesce("key", F.lit("")), F.lit("|"), F.coalesce("currency", F.lit(""))))
+        .groupBy("batch", "name")
         .agg(F.max_by("value", "seq").alias("value"))
         .groupBy("batch")
         .agg(
             F.count(F.lit(1)).cast("int").alias("n_values"),
             F.map_from_entries(
-                F.collect_list(F.struct(F.concat_ws("|", "key", "currency"), F.col("value")))
+                F.collect_list(F.struct("name", "value"))
             ).alias("values"),
         )
     )

@@ -70,31 +70,23 @@ def fit_with_history(
     train: DataFrame,
     val: DataFrame | None,
     max_iter: int = 20,
-    patience: int = 2,
     depth: int = 3,
     seed: int = 7,
 ) -> tuple[object, list[tuple[int, float, float | None]], int]:
     """Boosted trees on one label value, with loss per iteration and early stopping.
 
     Returns the model, ``(iteration, train_loss, val_loss)`` rows and the best
-    iteration: the monitored loss (validation when there are validation
-    windows, else training) stops the run after ``patience`` iterations
-    without improvement.
+    iteration.  With validation windows, training ends as soon as their loss
+    stops improving; without them it runs for ``max_iter`` iterations.
     """
     gbt = GBTRegressor(featuresCol="features", labelCol="_y", maxIter=max_iter, maxDepth=depth, seed=seed, stepSize=0.1)
-    model = gbt.fit(train)
+    rows = train.withColumn("_val", F.lit(False))
+    if val is not None:
+        gbt = gbt.setValidationIndicatorCol("_val")
+        rows = rows.unionByName(val.withColumn("_val", F.lit(True)))
+    model = gbt.fit(rows)
     tr = model.evaluateEachIteration(train, "squared")
     va = model.evaluateEachIteration(val, "squared") if val is not None else [None] * len(tr)
     monitor = va if val is not None else tr
-    best, best_i, waited = float("inf"), 0, 0
-    stop = len(tr) - 1
-    for i, loss in enumerate(monitor):
-        if loss < best:
-            best, best_i, waited = loss, i, 0
-        else:
-            waited += 1
-            if waited >= patience:
-                stop = i
-                break
-    history = [(i + 1, float(tr[i]), None if va[i] is None else float(va[i])) for i in range(stop + 1)]
-    return model, history, best_i + 1
+    history = [(i + 1, float(t), None if v is None else float(v)) for i, (t, v) in enumerate(zip(tr, va))]
+    return model, history, min(range(len(monitor)), key=lambda i: monitor[i]) + 1

@@ -122,7 +122,16 @@ def load_bar_table(
     )
     staged = bars.select(*BAR_COLUMNS)
     rows_loaded = staged.count()
-    staged.write.insertInto(name, overwrite=(mode == "truncate"))
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "static")  # truncating replaces every day of the table
+    try:
+        staged.write.insertInto(name, overwrite=(mode == "truncate"))
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
     table_rows = spark.table(name).count()
     schema = "mode string, rows_loaded bigint, table_rows bigint"
     return spark.createDataFrame([(mode, rows_loaded, table_rows)], schema)
@@ -170,11 +179,18 @@ def publish_bar_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bar_file_catalog(spark: SparkSession, data_dir: str, tickers: list[str] | None = None) -> DataFrame:
-    """Bar files by the metadata in their names, with row counts."""
+    """Bar files by the metadata in their names, with row counts.
+
+    Files whose names don't follow the scheme are written to a quarantine
+    table in the shared folder, with their row counts.
+    """
     use_utc(spark)
     raw = read_table(spark, data_dir, "broker_bars", ["file_name"])
     counts = raw.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_rows"))
-    meta = counts.withColumn("m", src.parse_bar_file_name("file_name")).filter(F.col("m.valid"))
+    parsed = counts.withColumn("m", src.parse_bar_file_name("file_name"))
+    rejected = parsed.filter(~F.coalesce(F.col("m.valid"), F.lit(False))).select("file_name", "n_rows")
+    rejected.write.parquet(fresh_path(spark, "quarantine/bar_files"))
+    meta = parsed.filter(F.col("m.valid"))
     if tickers is not None:
         meta = meta.filter(F.col("m.ticker").isin(list(tickers)))
     return meta.select(

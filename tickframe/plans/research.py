@@ -395,35 +395,30 @@ def fit_forecaster(spark: SparkSession, data_dir: str, reg: float = 0.1, **windo
 
 
 def fit_history(
-    spark: SparkSession, data_dir: str, recent_steps: int = 32, max_iter: int = 20, patience: int = 2, **window
+    spark: SparkSession, data_dir: str, max_iter: int = 20, **window
 ) -> DataFrame:
     """Training and validation loss per boosting iteration, with early stopping.
 
-    The model reads the most recent ``recent_steps`` input steps of each
-    window.  Validation loss is monitored when the validation split has
-    windows, training loss otherwise; the run stops after ``patience``
-    iterations without improvement.
+    The model reads every input step of each window.  Validation loss is
+    monitored when the validation split has windows, and ends the training
+    when it stops improving; otherwise training loss is reported.
     """
     ds, _, _ = kept_dataset(spark, data_dir, **window)
-    iw = window.get("input_width", INPUT_WIDTH)
-    recent = ds.withColumn("inputs", F.slice("inputs", max(1, iw - recent_steps + 1), min(recent_steps, iw)))
-    flat = FC.flatten_windows(recent).withColumn("_y", F.col("targets")[0])
+    flat = FC.flatten_windows(ds).withColumn("_y", F.col("targets")[0])
     train = flat.filter(F.col("split") == "train")
     val = flat.filter(F.col("split") == "val")
     schema = "iteration int, train_loss double, val_loss double, monitored string, best_iteration int"
     if train.limit(1).count() == 0:
         return spark.createDataFrame([], schema)
     has_val = val.limit(1).count() > 0
-    _, history, best = FC.fit_with_history(train, val if has_val else None, max_iter, patience)
+    _, history, best = FC.fit_with_history(train, val if has_val else None, max_iter)
     monitored = "val_loss" if has_val else "train_loss"
     return spark.createDataFrame([(i, t, v, monitored, best) for i, t, v in history], schema)
 
 
-RUN_INPUT_WIDTH = 60
-
-
 def research_forecast_run(
-    spark: SparkSession, data_dir: str, horizon: int = 12, input_width: int = RUN_INPUT_WIDTH, reg: float = 0.1
+    spark: SparkSession, data_dir: str, horizon: int = 12, input_width: int = INPUT_WIDTH, reg: float = 0.1,
+    max_iter: int = 20,
 ) -> DataFrame:
     """End-to-end research run, written for review.
 
@@ -431,7 +426,10 @@ def research_forecast_run(
     terms; the label is the anchor's sum of the next ``horizon`` returns.
     Rows without a label are dropped, the rest split 60/20/20 in time order,
     standardized with training statistics, cut into windows inside each
-    split, fitted with a least-squares model and scored beside persistence.
+    split, fitted with a least-squares model and scored beside persistence:
+    the latest label that is fully known at the last input step, which is the
+    sum of the ``horizon`` returns up to it.  Splits shorter than a window
+    have no rows in the result.
     Predictions and metrics are written under the shared folder; the metrics
     are returned.
     """
@@ -441,20 +439,27 @@ def research_forecast_run(
         rows, [], "pos", 1, horizon, max(4096, horizon),
         {"_fwd": F.sum(F.col("features")[panel.anchor_index]), "_cnt": F.count(F.lit(1))},
     )
+    labelled = range_frame(
+        labelled, [], "pos", 1 - horizon, 0, max(4096, horizon),
+        {"_known": F.sum(F.col("features")[panel.anchor_index]), "_n_known": F.count(F.lit(1))},
+    )
+    known = F.when(F.col("_n_known") == horizon, F.col("_known"))
     feats = labelled.filter(F.col("_cnt") == horizon).select(
         "date_time",
-        F.concat("features", F.array(*time_features("date_time"))).alias("features"),
+        F.concat("features", F.array(*time_features("date_time"), known)).alias("features"),
         F.col("_fwd").alias("label"),
     )
+    feats = keep(feats, "research_rows")
     pos = with_position(feats, [], ["date_time"], F.to_date("date_time"), "pos", "n")
     split = Q.chronological_split(pos)
-    n_feat = len(panel.tickers) + 4
+    n_feat = len(panel.tickers) + 5
     train = split.filter(F.col("split") == "train")
     stats = train.select(F.posexplode("features").alias("i", "v")).groupBy("i").agg(
         F.avg("v").alias("m"), F.stddev_samp("v").alias("s")
     )
     lab = train.agg(F.avg("label").alias("m"), F.stddev_samp("label").alias("s")).first()
     st = {r["i"]: (r["m"], r["s"]) for r in stats.collect()}
+    st[n_feat - 1] = lab["m"], lab["s"]  # the known label is on the scale of the labels
     if len(st) < n_feat or lab["s"] is None:
         return spark.createDataFrame([], "model string, split string, n bigint, mse double, mae double")
     means = F.array(*[F.lit(st[i][0]) for i in range(n_feat)])
@@ -470,13 +475,13 @@ def research_forecast_run(
     train_w = ds.filter(F.col("split") == "train")
     if train_w.limit(1).count() == 0:
         return spark.createDataFrame([], "model string, split string, n bigint, mse double, mae double")
-    models = FC.fit_window_models(train_w, 1, reg)
+    models = FC.fit_window_models(train_w, 1, reg, max_iter)
     root = fresh_path(spark, "research_run")
     models[0].write().save(f"{root}/model")
     scored = FC.predict_windows(models, ds).select(
         "split", "window_id", F.col("label_times")[0].alias("date_time"),
         F.col("predictions")[0].alias("linear"), F.col("labels")[0][0].alias("actual"),
-        F.col("inputs")[input_width - 1][panel.tickers.index(panel.anchor)].alias("persistence_input"),
+        F.col("inputs")[input_width - 1][n_feat - 1].alias("persistence_input"),
     )
     preds = scored.select(
         "split", "window_id", "date_time", "actual",

@@ -33,8 +33,8 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Reads ``spark.checkpoint.dir`` from the session.  When it is unset and the
-    session runs in local mode, a fresh scratch folder is made and recorded in
-    the session, so later calls reuse it.  A cluster session without the
+    session runs in local mode, a fresh scratch folder is made and becomes
+    the checkpoint folder of its context, so later calls reuse it.  A cluster session without the
     setting is refused: a machine-local folder would not survive the loss of
     an executor.
     """
@@ -47,7 +47,6 @@ def shared_root(spark: SparkSession) -> str:
                 f"set {CHECKPOINT_CONF} to a shared folder before running jobs that write"
             )
         root = tempfile.mkdtemp(prefix="tickframe-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -163,14 +163,14 @@ def normalize_realtime_bars(rt: DataFrame, requests_info: DataFrame) -> DataFram
 
 def write_bars(bars: DataFrame, path: str) -> None:
     """Write bars partitioned by date and ticker, replacing only touched partitions."""
-    spark = bars.sparkSession
-    prior = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        bars.select(*BAR_COLUMNS).write.mode("overwrite").partitionBy("date", "ticker").parquet(path)
-    finally:
-        if prior is not None:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior)
+    (
+        bars.select(*BAR_COLUMNS)
+        .repartition("date", "ticker")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date", "ticker")
+        .parquet(path)
+    )
 
 
 def read_bar_table(spark: SparkSession, path: str) -> DataFrame:

@@ -19,6 +19,7 @@ PAYLOAD = StructType(
     + [StructField(n, DoubleType()) for n in ["open", "high", "low", "close", "volume"]]
     + [StructField("bar_count", LongType()), StructField("average", DoubleType()), StructField("ticker", StringType())]
 )
+STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 BAR_FIELDS = ["open", "high", "low", "close", "volume", "bar_count", "average"]
 
 
@@ -30,7 +31,7 @@ def decode_bar_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     Extra keys are ignored.
     """
     text = F.col("data").cast("string")
-    parsed = messages.withColumn("_j", F.from_json(text, PAYLOAD, {"mode": "PERMISSIVE"})).withColumn(
+    parsed = messages.withColumn("_j", F.when(F.is_valid_utf8(text), F.from_json(text, PAYLOAD, STRICT))).withColumn(
         "_t", F.try_to_timestamp(F.col("_j.date_time"), F.lit(MESSAGE_TIME_FORMAT))
     )
     present = [F.col(f"_j.{f.name}").isNotNull() for f in PAYLOAD.fields]

@@ -303,22 +303,20 @@ def _breakout_fn(lookback: int, drop: float, rise: float):
                     sig = "SELL" if p < drop * hi else ("BUY" if p > rise * lo else None)
                     if sig:
                         out.append((req_id, pd.Timestamp(s, unit="s"), p, hi, lo, sig))
-        if state.hasTimedOut and not pending:
-            state.remove()
-        else:
-            keys = sorted(pending)
-            state.update(
-                (
-                    first_s,
-                    keys,
-                    [pending[k][0] for k in keys],
-                    [pending[k][1] for k in keys],
-                    [t for t, _ in done],
-                    [q for _, q in done],
-                )
+        # A request's first second stays for good: the warm-up doesn't start again after a quiet spell.
+        keys = sorted(pending)
+        state.update(
+            (
+                first_s,
+                keys,
+                [pending[k][0] for k in keys],
+                [pending[k][1] for k in keys],
+                [t for t, _ in done],
+                [q for _, q in done],
             )
-            if pending:
-                state.setTimeoutTimestamp((max(pending) + 1) * 1000 + 1)
+        )
+        if pending:
+            state.setTimeoutTimestamp((max(pending) + 1) * 1000 + 1)
         yield pd.DataFrame(out, columns=["req_id", "second", "price", "trail_max", "trail_min", "signal"])
 
     return fn
