@@ -22,7 +22,7 @@ from .storage import stored
 from .text import Words, find_words, mix, text_slices, window_keys
 
 #: Windows that a task compares before it hands on the first of each.
-COMPARED = 1 << 20
+COMPARED = 1 << 18
 
 
 def _windows(found: Words, words: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
