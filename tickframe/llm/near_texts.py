@@ -36,7 +36,7 @@ from .storage import stored
 from .text import SPACES, find_words, mix, text_slices, whole_groups, window_keys
 
 #: Groups that shingles are hashed into: the dimensions of the R-tree.
-GROUPS = 64
+GROUPS = 128
 #: A group count as stored that stands for this many or more.
 MANY = 255
 #: Bins of the hashed shingle counts that order shingles by rarity.
