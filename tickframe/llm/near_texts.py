@@ -12,7 +12,9 @@ texts is lost:
 * Shingles are hashed into groups, and the counts of a set's groups make a
   point.  The sum of the smaller coordinates of two points is at least the
   overlap of their sets.  An R-tree over a cell's points finds those whose
-  bound reaches the overlap that the threshold needs.
+  bound reaches the overlap that the threshold needs.  Sets of many shingles
+  have a second point over more groups, because a few groups can't tell long
+  texts apart; it is only used for the pairs that the tree lets through.
 * The surviving pairs are verified on the shingles themselves.
 
 The groups only need connections, not every pair.  One set of each cell, its
@@ -84,16 +86,23 @@ def _count_bins(words: int) -> Callable:
     return run
 
 
+def _group_counts(shingles: np.ndarray, groups: int) -> bytes:
+    """Shingles in each group, a power of two; group g of fewer groups is the sum of those that are g modulo their number."""
+    group = (shingles >> np.uint64(8)) & np.uint64(groups - 1)
+    return np.bincount(group.astype(np.int64), minlength=groups).clip(max=MANY).astype(np.uint8).tobytes()
+
+
 def _profile(words: int, percent: int, ranks: np.ndarray) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
-            out: dict[str, list] = {"n": [], "set_a": [], "set_b": [], "counts": [], "cells": []}
+            out: dict[str, list] = {name: [] for name in _PROFILE}
             for s in shingle_sets(texts, words):
                 n = len(s)
                 for name, value in zip(SET_KEY, _set_key(s)):
                     out[name].append(value)
-                group = (s >> np.uint64(8)) % np.uint64(GROUPS)
-                out["counts"].append(np.bincount(group.astype(np.int64), minlength=GROUPS).clip(max=MANY).astype(np.uint8).tobytes())
+                out["counts"].append(_group_counts(s, GROUPS))
+                more = 1 << (n // 2).bit_length()
+                out["fine"].append(_group_counts(s, more) if more > GROUPS else None)
                 # A linked set shares at least ceil(n * percent / 100) of the n shingles.
                 routes = n - -(-n * percent // 100) + 1 if n else 0
                 rank = ranks[_bins(s)]
@@ -106,7 +115,14 @@ def _profile(words: int, percent: int, ranks: np.ndarray) -> Callable:
     return run
 
 
-_PROFILE = {"n": pa.int64(), "set_a": pa.int64(), "set_b": pa.int64(), "counts": pa.binary(), "cells": pa.list_(pa.int64())}
+_PROFILE = {
+    "n": pa.int64(),
+    "set_a": pa.int64(),
+    "set_b": pa.int64(),
+    "counts": pa.binary(),
+    "fine": pa.binary(),
+    "cells": pa.list_(pa.int64()),
+}
 
 
 def _cell_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -144,21 +160,36 @@ def _sets(words: int, flags) -> Callable:
     return run
 
 
-def _points(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+def _points(column: pa.ChunkedArray | pa.Array | list[bytes], groups: int = GROUPS) -> np.ndarray:
     """Group counts as stored, one row for each set; ``MANY`` sets no bound."""
-    points = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, GROUPS).astype(np.int64)
+    parts = column if isinstance(column, list) else column.to_pylist()
+    points = np.frombuffer(b"".join(parts), np.uint8).reshape(-1, groups).astype(np.int64)
     points[points == MANY] = 1 << 40
     return points
 
 
+def _fine_overlap(x: bytes, y: bytes) -> int:
+    """Sum of the smaller counts over as many groups as both have."""
+    groups = min(len(x), len(y))
+    return int(np.minimum(*(_points([c], groups).sum(axis=0) for c in (x, y))).sum())
+
+
 def _bound(percent: int) -> Callable:
     """Keep the pairs whose summed smaller counts allow enough overlap."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if not batch.num_rows:
+                continue
+            need = percent * (batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy())
             overlap = np.minimum(*(_points(batch.column(c)) for c in ("counts_a", "counts_b"))).sum(axis=1)
-            sizes = batch.column("n_both").to_numpy()
-            yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * overlap >= percent * sizes))
+            keep = (100 + percent) * overlap >= need
+            fine_a, fine_b = batch.column("fine_a"), batch.column("fine_b")
+            for row in np.flatnonzero(keep):
+                x, y = fine_a[row].as_py(), fine_b[row].as_py()
+                if x and y:
+                    keep[row] = (100 + percent) * _fine_overlap(x, y) >= need[row]
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     return run
 
@@ -283,12 +314,12 @@ def near_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
         ranks[row["bin"]] = row["n"].bit_length()
     profile = stored(
         texts.mapInArrow(
-            _profile(words, percent, ranks), "id long, n long, set_a long, set_b long, counts binary, cells array<long>"
+            _profile(words, percent, ranks), "id long, n long, set_a long, set_b long, counts binary, fine binary, cells array<long>"
         ),
         "text-profiles",
     )
     some = profile.where("n > 0").withColumn("set", F.xxhash64(*SET_KEY))
-    points = some.select("set", "n", "counts")
+    points = some.groupBy("set").agg(*(F.first(c).alias(c) for c in ("n", "counts", "fine")))
     # Most cells have a single set; the sketch takes them out before anything is moved.
     routes = some.agg(F.sum(F.size("cells"))).first()[0] or 0
     marks = texts.sparkSession.sparkContext.broadcast(repeated(some.select("cells"), _cell_hashes, routes))
@@ -305,6 +336,11 @@ def near_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     )
     cells = stored(cells.join(shared, "cell").distinct(), "text-cells")
 
+    def possible(pairs: DataFrame) -> DataFrame:
+        """The pairs whose group counts allow enough overlap."""
+        a, b = (points.withColumnsRenamed({"set": x} | {c: f"{c}_{x}" for c in ("n", "counts", "fine")}) for x in "ab")
+        return stored(pairs.join(a, "a").join(b, "b").mapInArrow(_bound(percent), "a long, b long"), "text-pairs")
+
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs whose shingles are similar enough; only their texts are read again."""
         needed = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
@@ -323,16 +359,10 @@ def near_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
 
     stars = (
         cells.where(f"set != pivot.set and 100 * least(n, pivot.n) >= {percent} * greatest(n, pivot.n)")
-        .select(F.least("pivot.set", "set").alias("a"), F.greatest("pivot.set", "set").alias("b"), (F.col("pivot.n") + F.col("n")).alias("n_both"))
+        .select(F.least("pivot.set", "set").alias("a"), F.greatest("pivot.set", "set").alias("b"))
         .distinct()
     )
-    point = points.groupBy("set").agg(F.first("counts").alias("counts"))
-    stars = stored(
-        stars.join(point.select(F.col("set").alias("a"), F.col("counts").alias("counts_a")), "a")
-        .join(point.select(F.col("set").alias("b"), F.col("counts").alias("counts_b")), "b")
-        .mapInArrow(_bound(percent), "a long, b long"),
-        "text-pairs",
-    )
+    stars = possible(stars)
     links = verified(stars)
     groups = components(links).withColumnsRenamed({"node": "set"})
     grouped = cells.select("cell", "set", "n").join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
@@ -343,12 +373,10 @@ def near_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
         .select("cell", "rows")
     )
     parts = split_cells(
-        grouped.join(open_cells, "cell").join(point, "set").withColumnRenamed("set", "id"), "cell", "id", "rows", CELL_ROWS
-    )
-    rest = stored(
-        parts.mapInArrow(_search(percent), "a long, b long").distinct().join(stars, ["a", "b"], "left_anti"), "text-pairs"
+        grouped.join(open_cells, "cell").join(points.select("set", "counts"), "set").withColumnRenamed("set", "id"), "cell", "id", "rows", CELL_ROWS
     )
-    links = links.union(verified(rest))
+    rest = parts.mapInArrow(_search(percent), "a long, b long").distinct().join(stars, ["a", "b"], "left_anti")
+    links = links.union(verified(possible(rest)))
     groups = components(links)
     members = (
         profile.withColumn("set", F.when(F.col("n") > 0, F.xxhash64(*SET_KEY)))
