@@ -199,3 +199,18 @@ def test_messages_in_loose_json_are_rejected(spark):
     rows = [(str(i), None, bytearray(d)) for i, d in enumerate(data)]
     bars, bad = decode_bar_messages(spark.createDataFrame(rows, "message_id string, publish_time timestamp, data binary"))
     assert [r.message_id for r in bars.collect()] == ["0"] and bad.count() == 2
+
+
+def test_bar_messages_take_whole_counts_and_refuse_trailing_text(spark):
+    from tickframe.sources.messages import decode_bar_messages
+
+    # Made-up payloads: a valid one in several spellings.
+    bar = (
+        '{"date_time": "2030-01-07 14:30:00", "open": 1, "high": 2, "low": 1, "close": 2, "volume": 3,'
+        ' "bar_count": %s, "average": 1.5, "ticker": "ES"}'
+    )
+    texts = {"plain": bar % 12, "decimal": bar % "12.0", "half": bar % 12.5, "text after": bar % 12 + " x", "two": f"{bar % 1}, {bar % 2}"}
+    rows = [(name, None, bytearray(text.encode())) for name, text in texts.items()]
+    bars, bad = decode_bar_messages(spark.createDataFrame(rows, "message_id string, publish_time timestamp, data binary"))
+    assert {r.message_id: r.bar_count for r in bars.collect()} == {"plain": 12, "decimal": 12}
+    assert {r.message_id for r in bad.collect()} == {"half", "text after", "two"}

@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 MESSAGE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 NUMBER_FIELDS = ["open", "high", "low", "close", "volume", "average"]
 PAYLOAD = StructType(
     [StructField("date_time", StringType())]
     + [StructField(n, DoubleType()) for n in ["open", "high", "low", "close", "volume"]]
-    + [StructField("bar_count", LongType()), StructField("average", DoubleType()), StructField("ticker", StringType())]
+    + [StructField("bar_count", DoubleType()), StructField("average", DoubleType()), StructField("ticker", StringType())]
 )
 STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 BAR_FIELDS = ["open", "high", "low", "close", "volume", "bar_count", "average"]
@@ -28,10 +28,15 @@ def decode_bar_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A payload is valid when it is a JSON object holding every bar field, with
     numbers where numbers belong and a ``yyyy-MM-dd HH:mm:ss`` time (UTC).
-    Extra keys are ignored.
+    ``bar_count`` must be whole, but may be written as 12.0.  Extra keys are
+    ignored; text after the object is not.
     """
     text = F.col("data").cast("string")
-    parsed = messages.withColumn("_j", F.when(F.is_valid_utf8(text), F.from_json(text, PAYLOAD, STRICT))).withColumn(
+    # As the only item of an array, an object with anything after it does not parse or is not alone.
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(PAYLOAD), STRICT)
+    parsed = messages.withColumn("_items", F.when(F.is_valid_utf8(text), items)).withColumn(
+        "_j", F.when(F.size("_items") == 1, F.col("_items")[0])
+    ).withColumn(
         "_t", F.try_to_timestamp(F.col("_j.date_time"), F.lit(MESSAGE_TIME_FORMAT))
     )
     present = [F.col(f"_j.{f.name}").isNotNull() for f in PAYLOAD.fields]
@@ -43,6 +48,7 @@ def decode_bar_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     reason = (
         F.when(F.col("_j").isNull() | ~any_present, F.lit("not a JSON object with bar fields"))
         .when(~all_present, F.lit("missing or non-numeric field"))
+        .when(F.col("_j.bar_count") % 1 != 0, F.lit("bar_count is not whole"))
         .when(F.col("_t").isNull(), F.lit("time does not parse"))
     )
     tagged = parsed.withColumn("_reason", reason)
@@ -51,7 +57,7 @@ def decode_bar_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
         "publish_time",
         F.col("_t").alias("date_time"),
         F.col("_j.ticker").alias("ticker"),
-        *[F.col(f"_j.{c}").alias(c) for c in BAR_FIELDS],
+        *[F.col(f"_j.{c}").cast("long" if c == "bar_count" else "double").alias(c) for c in BAR_FIELDS],
     )
     bad = tagged.filter(F.col("_reason").isNotNull()).select(
         "message_id", "publish_time", F.col("_reason").alias("reason")
