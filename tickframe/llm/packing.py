@@ -10,6 +10,7 @@ looks at lengths, not at pieces.
 
 from __future__ import annotations
 
+import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator
@@ -26,14 +27,29 @@ from .text import sorted_groups, text_slices
 #: sequence at most.
 PACKED_TOGETHER = 32768
 #: Words whose ids a worker remembers.
-KNOWN_WORDS = 1_500_000
+KNOWN_WORDS = 2_500_000
+#: Lower-case letters that no normalization changes, then punctuation other than an apostrophe.
+COMMON_WORD = re.compile(r"([a-zß-öø-ÿа-яё]+)([!-&(-/:-@\[-`{-~]*)")
+
+
+class Spelling(dict):
+    """How a tokenizer spells letters before it merges them, for ``str.translate``."""
+
+    def __init__(self, tokenizer) -> None:
+        self.split = tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def __missing__(self, letter: int) -> str:
+        self[letter] = spelt = "".join(part for part, _ in self.split(chr(letter)))
+        return spelt
 
 
 class WordEncoder(dict):
     """Token ids of words as little-endian 32-bit numbers, remembered once found.
 
     Tokenizers that drop white space encode a text as its words one after
-    another.  Others (tested when it is made) get whole texts.
+    another.  Others (tested when it is made) get whole texts.  If the
+    tokenizer also ignores case, a word of common letters goes straight to its
+    merges, which takes a third of the time.
     """
 
     def __init__(self, definition: str) -> None:
@@ -41,21 +57,32 @@ class WordEncoder(dict):
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.by_word = self._ids("One two.\n") == self._ids("One") + self._ids("two.")
-        lower = self._ids("Two,") == self._ids("two") + self._ids(",")
-        self.plain = self.by_word and lower
+        self.plain = False
+        if self.by_word and self.tokenizer.pre_tokenizer:
+            self.merges, self.spelling = self.tokenizer.model, Spelling(self.tokenizer)
+            self.plain = all(self._ids(x.upper() + ",") == self._merged(x) + self._ids(",") for x in ("two", "déjà", "слово"))
 
     def _ids(self, text: str) -> bytes:
         return struct.pack(f"<{len(ids := self.tokenizer.encode(text, add_special_tokens=False).ids)}I", *ids)
 
+    def _merged(self, letters: str) -> bytes:
+        spelt = letters if letters.isascii() else letters.translate(self.spelling)
+        ids = [token.id for token in self.merges.tokenize(spelt)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= KNOWN_WORDS:
             self.clear()
-        if self.plain and word[-1:] in b".," and word[:-1].isalpha():
-            ids = self[word[:-1].lower()] + self[word[-1:]] if len(word) > 1 else self._ids(word.decode())
-        elif self.plain and word.isalpha() and not word.islower():
-            ids = self[word.lower()]
+        text = word.decode()
+        found = self.plain and COMMON_WORD.fullmatch(text.lower())
+        if not found:
+            ids = self._ids(text)
+        elif found[1] == text:
+            ids = self._merged(text)
         else:
-            ids = self._ids(word.decode())
+            ids = self[found[1].encode()]
+            if found[2]:
+                ids += self[found[2].encode()]
         self[word] = ids
         return ids
 
@@ -135,27 +162,26 @@ def best_fit(
     if len(need) and need.max() > 1:
         raise ValueError("a piece exceeds the capacity of an empty sequence")
     w = np.array(weights)
+    # Longer pieces need more of everything, so those that fit are the first ones.
+    own = need**2 @ w if by == "residual" else np.zeros(len(need))
     sequence, offset = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
     number = 0
     while len(kinds):
         room, at = np.ones(3), 0
-        while True:
-            fits = int(np.searchsorted(kinds, tokens - at, "right"))
-            ok = (need[:fits] <= room + 1e-9).all(axis=1)
-            if not ok.any():
+        while len(kinds):
+            fits = min(kinds.searchsorted(tokens - at, "right"), need[:, 2].searchsorted(room[2] + 1e-9, "right"))
+            if not fits or need[0, 1] > room[1] + 1e-9:
                 break
-            if by == "dot":
-                value = (need[:fits] * room) @ w
-            else:
-                value = -((room - need[:fits]) ** 2 @ w)
-            best = int(np.where(ok, value, -np.inf).argmax())
+            # The squared norm of room - need, without the part that all pieces share.
+            value = need[:fits] @ (room * w * (2 if by == "residual" else 1)) - own[:fits]
+            best = int(value.argmax())
             left[best] -= 1
             piece = order[first[best] + left[best]]
             sequence[piece], offset[piece] = number, at
             at += int(kinds[best])
             room = room - need[best]
             if not left[best]:
-                kinds, first, left, need = (np.delete(x, best, axis=0) for x in (kinds, first, left, need))
+                kinds, first, left, need, own = (np.delete(x, best, axis=0) for x in (kinds, first, left, need, own))
         number += 1
     return sequence, offset
 
