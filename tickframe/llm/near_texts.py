@@ -365,7 +365,9 @@ def near_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     stars = possible(stars)
     links = verified(stars)
     groups = components(links).withColumnsRenamed({"node": "set"})
-    grouped = cells.select("cell", "set", "n").join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
+    # Cells with the same pivot are searched as one, or similar sets would meet in each of them.
+    merged = cells.select(F.col("pivot.set").alias("cell"), "set", "n").distinct()
+    grouped = merged.join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
     open_cells = (
         grouped.groupBy("cell")
         .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("rows"))
