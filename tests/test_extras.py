@@ -12,6 +12,7 @@ from tickframe.operators import tables as TB
 from tickframe.plans import bars as BR
 from tickframe.session import fresh_path
 from tickframe.sources import bars as SB
+from tickframe.sources.messages import bar_messages
 from tickframe.streaming import live
 
 
@@ -67,8 +68,45 @@ def test_publish_stream_resumes_without_repeats(spark, sf001):
     q = live.start_publish_bars(spark, table, f"{root}/sink", f"{root}/ckpt", files_per_batch=1)
     q.awaitTermination()
     sent = spark.read.parquet(f"{root}/sink")
-    want = BR.publish_bar_messages(spark, sf001)
+    want = bar_messages(BR.normalized_broker_bars(spark, sf001))
     assert sent.count() == want.count()
     a = {(r.ticker, r.date_time): json.loads(r.message) for r in sent.collect()}
     b = {(r.ticker, r.date_time): json.loads(r.message) for r in want.collect()}
     assert a == b
+
+
+def test_dry_run_judges_repeats_within_one_load(spark):
+    target = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "k string, v double")
+    source = spark.createDataFrame(
+        [(1, "a", 3.0), (2, "a", None), (1, "b", 2.0), (1, "c", 5.0), (2, "d", 1.0), (2, "d", 1.0)], "load long, k string, v double"
+    )
+    got = {r.k: (r.action, r.old_v, r.new_v) for r in TB.classify_partial(target, source, ["k"], ["v"], "load").collect()}
+    assert got == {
+        "a": ("update", 1.0, 3.0),
+        "b": ("unchanged", 2.0, 2.0),
+        "c": ("insert", None, 5.0),
+        "d": ("rejected", None, None),
+    }
+
+
+def test_pair_spread_after_a_final_recomputation_follows_later_batches(spark):
+    root = fresh_path(spark, "tests/pair_spread")
+    write = live.pair_spread_batch_writer(root)
+    fields = live.TABLES["ticks"]
+
+    def ticks(low, high):
+        rows = spark.range(low, high).select(
+            F.col("id").alias("seq"),
+            (F.col("id") % 2 + 1).alias("req_id"),
+            F.lit("midpoint").alias("kind"),
+            (F.col("id") * 2 + 1_700_000_000).alias("in_time"),
+            (F.col("id") % 7 + 100.0).alias("mid_point"),
+        )
+        known = set(rows.columns)
+        return rows.select(*[(F.col(f.name) if f.name in known else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields])
+
+    write(ticks(0, 20), 0)
+    live.recompute_pair_spread(spark, root)
+    before = live.read_pair_spread(spark, root).count()
+    write(ticks(20, 40), 1)
+    assert live.read_pair_spread(spark, root).count() > before > 0

@@ -162,7 +162,8 @@ def test_load_bar_table_modes(spark, sf001):
 
 
 def test_published_messages_round_trip(spark, sf001):
-    msgs = BR.publish_bar_messages(spark, sf001).limit(200).collect()
+    msgs = BR.publish_bar_messages(spark, sf001).collect()
+    assert len(msgs) == BR.normalized_broker_bars(spark, sf001).count()
     for m in msgs:
         o = json.loads(m.message)
         assert set(o) == {"date_time", "open", "high", "low", "close", "volume", "bar_count", "average", "ticker"}

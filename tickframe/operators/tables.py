@@ -145,14 +145,21 @@ def fold_partial_with_stamp(
 
 
 def classify_partial(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], values: Sequence[str]
+    target: DataFrame, source: DataFrame, keys: Sequence[str], values: Sequence[str], order: str
 ) -> DataFrame:
     """Dry run of a partial upsert: one row per distinct source key with
     ``action`` (``rejected``, ``insert``, ``update``, ``unchanged``) and the
-    old and new values.  Nothing is written."""
-    tagged = repeated_keys(source.select(*keys, *values), [], keys)
-    rejected = tagged.filter("_repeated").select(*keys).distinct().withColumn("action", F.lit("rejected"))
-    good = tagged.filter(~F.col("_repeated")).drop("_repeated")
+    old and new values.  Nothing is written.
+
+    A key is rejected when one batch (column ``order``) has it more than once.
+    A key of several batches gets their last non-null values.
+    """
+    per_batch = source.groupBy(order, *keys).agg(F.count(F.lit(1)).alias("_n"), *[F.max(v).alias(v) for v in values])
+    per_key = per_batch.groupBy(*keys).agg(
+        F.max("_n").alias("_n"), *[F.max_by(v, F.when(F.col(v).isNotNull(), F.col(order))).alias(v) for v in values]
+    )
+    rejected = per_key.filter("_n > 1").select(*keys).withColumn("action", F.lit("rejected"))
+    good = per_key.filter("_n = 1").drop("_n")
     old = target.select(*keys, *[F.col(v).alias(f"old_{v}") for v in values]).withColumn("_found", F.lit(True))
     j = good.join(old, list(keys), "left")
     new_cols = {f"new_{v}": F.when(F.col("_found"), F.coalesce(F.col(v), F.col(f"old_{v}"))).otherwise(F.col(v)) for v in values}

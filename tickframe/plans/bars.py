@@ -22,6 +22,7 @@ from ..session import fresh_path, use_utc
 from ..sources import bars as src
 from ..sources.messages import decode_bar_messages as decode
 from ..sources.tables import read_table
+from ..streaming.live import start_publish_bars
 
 
 def normalized_broker_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,18 +165,15 @@ SELECT date_time, ticker, ret FROM k WHERE date_time IN (SELECT date_time FROM c
 """
 
 
-def bar_messages(bars: DataFrame) -> DataFrame:
-    """One JSON message per bar, without the calendar date, time as text."""
-    body = F.struct(
-        F.date_format("date_time", "yyyy-MM-dd HH:mm:ss").alias("date_time"),
-        "open", "high", "low", "close", "volume", "bar_count", "average", "ticker",
-    )
-    return bars.select("ticker", "date_time", F.to_json(body, {"ignoreNullFields": "false"}).alias("message"))
-
-
 def publish_bar_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages for stored bars, one per bar (the stream job sends the same rows)."""
-    return bar_messages(normalized_broker_bars(spark, data_dir))
+    """Stored bars sent to a message sink, one JSON message per bar.
+
+    The bars are first written as a bar table, which the stream then reads.
+    """
+    root = fresh_path(spark, "published_bars")
+    src.write_bars(normalized_broker_bars(spark, data_dir), f"{root}/bars")
+    start_publish_bars(spark, f"{root}/bars", f"{root}/sink", f"{root}/checkpoint", files_per_batch=1000).awaitTermination()
+    return spark.read.schema("ticker string, date_time timestamp, message string").parquet(f"{root}/sink")
 
 
 def bar_file_catalog(spark: SparkSession, data_dir: str, tickers: list[str] | None = None) -> DataFrame:

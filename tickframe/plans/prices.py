@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators import tables as TB
 from ..session import fresh_path, use_utc
+from ..sources.bars import write_quarantine
 from ..sources.tables import read_table
 
 KEYS = ["date", "asset_id"]
@@ -37,7 +38,7 @@ def target_and_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 
 def _write_and_switch(df: DataFrame, name: str) -> DataFrame:
     """Write the new table to a fresh location and read it back from there."""
-    path = fresh_path(df.sparkSession, f"tables/{name}")
+    path = fresh_path(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -55,8 +56,8 @@ def upsert_prices(spark: SparkSession, data_dir: str, mode: str, write: bool = T
     out = TB.fold_upsert(target, sources, KEYS, VALUES, "load_id", mode, src_vals)
     if not write:
         return out
-    bad.write.mode("append").parquet(fresh_path(spark, "quarantine/price_loads"))
-    return _write_and_switch(out, f"prices_{mode}")
+    write_quarantine(bad, "price_loads")
+    return _write_and_switch(out, f"tables/prices_{mode}")
 
 
 def upsert_prices_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,10 +109,14 @@ FROM o GROUP BY date, asset_id
 
 
 def stamp_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Partial upsert that stamps each row with the load that last inserted or changed it."""
-    target, sources, _ = target_and_sources(spark, data_dir)
+    """Partial upsert that stamps each row with the load that last inserted or changed it.
+
+    Rows of repeated keys go to a quarantine table in the shared folder.
+    """
+    target, sources, bad = target_and_sources(spark, data_dir)
+    write_quarantine(bad, "price_loads")
     out = TB.fold_partial_with_stamp(target, sources, KEYS, VALUES, "load_id", "stamped_by")
-    return _write_and_switch(out, "prices_stamped")
+    return _write_and_switch(out, "tables/prices_stamped")
 
 
 STAMP_CHANGES_SQL = _CLEAN_SQL + """
@@ -132,11 +137,17 @@ FROM m GROUP BY date, asset_id
 
 def upsert_prices_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keys of the first change loads would be inserted, updated or left
-    unchanged by a partial upsert, with before and after values; writes nothing."""
+    unchanged by a partial upsert, with before and after values.
+
+    The price table is not touched.  The number of keys per action is written
+    as a small report in the shared folder.
+    """
     loads = _loads(spark, data_dir)
     target, _ = TB.split_repeated(loads.filter(is_snapshot()), [], KEYS)
     source = loads.filter((F.col("load_id") % SNAPSHOT_EVERY) == 1)
-    return TB.classify_partial(target, source, KEYS, VALUES)
+    report = _write_and_switch(TB.classify_partial(target, source, KEYS, VALUES, "load_id"), "reports/price_changes")
+    dry_run_counts(report).write.parquet(fresh_path(spark, "reports/price_change_counts"))
+    return report
 
 
 def dry_run_counts(report: DataFrame) -> DataFrame:
@@ -147,12 +158,16 @@ def dry_run_counts(report: DataFrame) -> DataFrame:
 UPSERT_PRICES_DRY_RUN_SQL = """
 WITH t0 AS (SELECT *, count(*) OVER (PARTITION BY date, asset_id) AS k FROM price_loads WHERE load_id % 1000000 = 0),
 t AS (SELECT date, asset_id, mid AS old_mid, nav AS old_nav FROM t0 WHERE k = 1),
-s0 AS (SELECT *, count(*) OVER (PARTITION BY date, asset_id) AS k FROM price_loads WHERE load_id % 1000000 = 1),
+s0 AS (SELECT *, count(*) OVER (PARTITION BY load_id, date, asset_id) AS k FROM price_loads WHERE load_id % 1000000 = 1),
+s1 AS (
+  SELECT date, asset_id, max(k) AS k, arg_max(mid, load_id) AS mid, arg_max(nav, load_id) AS nav
+  FROM s0 GROUP BY date, asset_id
+),
 good AS (
   SELECT s.date, s.asset_id, t.old_mid, t.old_nav, t.date IS NOT NULL AS found,
          CASE WHEN t.date IS NOT NULL THEN coalesce(s.mid, t.old_mid) ELSE s.mid END AS new_mid,
          CASE WHEN t.date IS NOT NULL THEN coalesce(s.nav, t.old_nav) ELSE s.nav END AS new_nav
-  FROM s0 s LEFT JOIN t USING (date, asset_id) WHERE s.k = 1
+  FROM s1 s LEFT JOIN t USING (date, asset_id) WHERE s.k = 1
 )
 SELECT date, asset_id,
        CASE WHEN NOT found THEN 'insert'
@@ -161,7 +176,7 @@ SELECT date, asset_id,
        old_mid, old_nav, new_mid, new_nav
 FROM good
 UNION ALL
-SELECT DISTINCT date, asset_id, 'rejected', NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE FROM s0 WHERE k > 1
+SELECT date, asset_id, 'rejected', NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE FROM s1 WHERE k > 1
 """
 
 

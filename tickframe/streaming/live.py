@@ -34,7 +34,7 @@ from ..operators import bars as B
 from ..operators import broker as BK
 from ..operators import signals as S
 from ..schemas import BARS, TABLES
-from ..sources.messages import decode_bar_messages
+from ..sources.messages import bar_messages, decode_bar_messages
 
 
 def read_stream(spark: SparkSession, table: str, path: str, files_per_batch: int = 1) -> DataFrame:
@@ -368,7 +368,7 @@ def pair_spread_batch_writer(table_root: str, every: int = 1, seconds: int = 3)
             )
         part.write.mode("errorifexists").parquet(_version_path(f"{table_root}/buckets", batch_id))
         if batch_id % every == 0:
-            recompute_pair_spread(spark, table_root, seconds, batch_id)
+            recompute_pair_spread(spark, table_root, seconds)
 
     return write
 
@@ -383,11 +383,16 @@ def spread_from_buckets(buckets: DataFrame, seconds: int = 3) -> DataFrame:
     return S.pair_spread(grid, S.pairs_from_counts(counts))
 
 
-def recompute_pair_spread(spark: SparkSession, table_root: str, seconds: int = 3, version: int = 1 << 40) -> None:
-    """Recompute the spread over all buckets so far into a new spread version."""
+def recompute_pair_spread(spark: SparkSession, table_root: str, seconds: int = 3) -> None:
+    """Recompute the spread over all buckets so far into a new spread version.
+
+    It has the number of the bucket version that it was computed from, so it
+    gives way to the spread of any later batch.
+    """
     latest = _latest_version(spark, f"{table_root}/buckets", 1 << 62)
     if latest is None:
         return
+    version = int(latest.rsplit("/v=", 1)[1][:12])
     out = spread_from_buckets(spark.read.parquet(latest), seconds)
     out.write.mode("errorifexists").parquet(_version_path(f"{table_root}/spread", version))
 
@@ -423,10 +428,5 @@ def start_publish_bars(
         .option("basePath", bar_table)
         .parquet(bar_table)
     )
-    body = F.struct(
-        F.date_format("date_time", "yyyy-MM-dd HH:mm:ss").alias("date_time"),
-        "open", "high", "low", "close", "volume", "bar_count", "average", "ticker",
-    )
-    out = bars.select("ticker", "date_time", F.to_json(body, {"ignoreNullFields": "false"}).alias("message"))
-    w = out.writeStream.outputMode("append").format("parquet").option("path", sink)
+    w = bar_messages(bars).writeStream.outputMode("append").format("parquet").option("path", sink)
     return _start(w, checkpoint, available_now)
