@@ -40,6 +40,20 @@ def test_near_vectors_count_every_link(vectors, monkeypatch):
     assert all(got[i]["n_links"] == 0 and got[i]["component_id"] == i for i in range(1000, 1101, 20))
 
 
+def test_near_vectors_find_isolated_pairs_in_large_tables(spark):
+    # Made-up pairs right above the threshold, each far from all others.
+    rng = np.random.default_rng(5)
+    x, y = rng.standard_normal((2, 10_000, 48))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    y /= np.linalg.norm(y, axis=1, keepdims=True)
+    cosine = rng.uniform(0.801, 0.81, (10_000, 1))
+    both = np.concatenate([x, cosine * x + np.sqrt(1 - cosine**2) * y])
+    df = spark.createDataFrame(list(enumerate(both.tolist())), "vec_id long, embedding array<float>")
+    found = near_vectors.near_vectors(df, least=0.8).where("n_links > 0").count()
+    assert found >= 0.98 * len(both)
+
+
 def test_vector_search_recalls_the_nearest(vectors):
     x, df = vectors
     found = collections.defaultdict(list)

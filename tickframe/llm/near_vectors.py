@@ -3,13 +3,15 @@
 Each pass hashes every vector to a string of random signs and sorts all vectors
 by it.  Vectors with a small angle between them often have a long common
 prefix, so each is compared with its next neighbours in the sorted order only.
-Verified pairs of all passes together connect the groups.  A group found this
+The more vectors there are, the longer that prefix has to be, so the passes grow
+with their number.  Verified pairs of all passes together connect the groups.  A group found this
 way is then compared within itself, so that a vector's number of links is exact
 however many there are.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,9 +23,10 @@ from .links import components, split_cells
 from .storage import stored
 from .text import sorted_groups
 
-#: Passes, and neighbours that each vector is compared with in a pass.
-PASSES = 24
+#: Neighbours that each vector is compared with in a pass.
 NEIGHBOURS = 16
+#: Share of the pairs right at the threshold that all passes together find.
+RECALL = 0.99
 #: Vectors of one group that a task compares at once.
 GROUP_ROWS = 2048
 
@@ -52,18 +55,32 @@ def sign_strings(x: np.ndarray, seed: int) -> np.ndarray:
     return (x @ planes > 0) @ (1 << np.arange(62, -1, -1, dtype=np.int64))
 
 
-def _passes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        size = batch.column("size").to_numpy()
-        for n in np.unique(size):
-            rows = batch.filter(pa.array(size == n))
-            x = unit_rows(matrix(rows.column("vector")))
-            for p in range(PASSES):
-                strings = pa.array(sign_strings(x, p))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(x), p, np.int32)), strings, *(rows.column(c) for c in ("size", "id", "vector"))],
-                    ["pass", "string", "size", "id", "vector"],
-                )
+def passes_needed(rows: int, least: float) -> int:
+    """Passes that find ``RECALL`` of the pairs with a cosine of ``least`` among evenly spread vectors.
+
+    Neighbours in the sorted order share the first log2(rows / NEIGHBOURS) signs,
+    and each sign of a pair is equal with a chance of 1 - angle / pi.
+    """
+    equal = 1 - math.acos(max(-1.0, min(1.0, least))) / math.pi
+    found = equal ** max(0.0, math.log2(max(rows, 1) / NEIGHBOURS))
+    return 1 if found >= RECALL else math.ceil(math.log(1 - RECALL) / math.log1p(-found))
+
+
+def _passes(count: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size = batch.column("size").to_numpy()
+            for n in np.unique(size):
+                rows = batch.filter(pa.array(size == n))
+                x = unit_rows(matrix(rows.column("vector")))
+                for p in range(count):
+                    strings = pa.array(sign_strings(x, p))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(x), p, np.int32)), strings, *(rows.column(c) for c in ("size", "id", "vector"))],
+                        ["pass", "string", "size", "id", "vector"],
+                    )
+
+    return run
 
 
 def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -151,8 +168,9 @@ def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     )
     distinct = classes.select(F.col("rep").alias("id"), "vector", F.size("vector").alias("size"), "copies")
     kind = vectors.schema[vector_column].dataType.simpleString()
+    count = passes_needed(classes.count(), least)
     passes = stored(
-        distinct.mapInArrow(_passes, f"pass int, string long, size int, id long, vector {kind}"), "vector-passes"
+        distinct.mapInArrow(_passes(count), f"pass int, string long, size int, id long, vector {kind}"), "vector-passes"
     )
     links = (
         passes.repartitionByRange("pass", "size", "string")
