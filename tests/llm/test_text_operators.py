@@ -119,6 +119,19 @@ def test_passages_are_removed_but_for_their_first_place(request):
         assert got == brute_passages(rows_of(df), 20)
 
 
+def test_null_ids_lose_no_links_or_passages(spark):
+    # Made-up texts: each comes a second time with one more word, and some have no id.
+    texts = [" ".join(f"t{i}w{j}" for j in range(40)) for i in range(60)]
+    rows = [(None if i % 10 == 3 else i, t) for i, t in enumerate(texts)] + [(100 + i, f"{t} end") for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = sorted((r["component_id"], r["n_shingles"]) for r in near_texts.near_texts(df).collect())
+    assert got == sorted((100 + i if i % 10 == 3 else i, n) for i in range(60) for n in (36, 37))
+    kept = passages.remove_repeated_passages(df).collect()
+    assert sorted((r["doc_id"] is None, r["n_words"], r["n_removed"]) for r in kept) == sorted(
+        [(False, 40, 0)] * 54 + [(False, 41, 40)] * 54 + [(True, 40, 40)] * 6 + [(False, 41, 0)] * 6
+    )
+
+
 def test_sketched_cells_survive_packing():
     for cells in ([], [0], [0, 255, 256, 1000], sorted(np.random.default_rng(1).integers(0, 10**6, 5000).tolist())):
         cells = np.unique(np.array(cells, np.int64))

@@ -304,10 +304,13 @@ def near_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     ``percent`` / 100.  ``component_id`` is the smallest id that links reach.
 
     A null or blank text has no shingles and is linked with nothing.  Ids are
-    whole numbers.  Rows that repeat an id stay, each judged by its own text.
+    whole numbers; a null id is never the smallest of a group that has others.
+    Rows that repeat an id stay, each judged by its own text.
     Other columns are not looked at.  An empty table gives an empty result.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    # Arrow turns whole numbers with a null among them into floats, which the filter of ids can't find.
+    known = F.coalesce("id", F.lit(0))
     ranks = np.zeros(BINS, np.uint8)
     counts = texts.select("text").mapInArrow(_count_bins(words), "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n"))
     for row in counts.toArrow().to_pylist():  # at most one row for each bin
@@ -344,10 +347,11 @@ def near_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs whose shingles are similar enough; only their texts are read again."""
         needed = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-        ids = some.join(needed, "set", "left_semi").groupBy("set").agg(F.min("id").alias("id"))
+        ids = some.join(needed, "set", "left_semi").groupBy("set").agg(F.min(known).alias("id"))
         flags = texts.sparkSession.sparkContext.broadcast(id_filter(ids))
         sets = stored(
-            texts.mapInArrow(_sets(words, flags), "n long, set_a long, set_b long, shingles binary")
+            texts.select(known.alias("id"), "text")
+            .mapInArrow(_sets(words, flags), "n long, set_a long, set_b long, shingles binary")
             .select(F.xxhash64(*SET_KEY).alias("set"), "shingles")
             .join(needed, "set", "left_semi")
             .dropDuplicates(["set"]),

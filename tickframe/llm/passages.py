@@ -21,6 +21,8 @@ from .sketch import id_filter, marked, maybe_in, repeated
 from .storage import stored
 from .text import Words, find_words, mix, text_slices, window_keys
 
+#: Stands for a null id, which comes after all others.
+LAST_ID = 2**63 - 1
 #: Windows that a task compares before it hands on the first of each.
 COMPARED = 1 << 18
 
@@ -136,7 +138,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             out["n_words"].append(n)
             out["n_removed"].append(n - len(kept))
             out["kept"].append(b" ".join(kept).decode())
-        yield pa.RecordBatch.from_arrays([batch.column("id"), *map(pa.array, out.values())], ["id", *out])
+        yield pa.RecordBatch.from_arrays([batch.column("own_id"), *map(pa.array, out.values())], ["id", *out])
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 20) -> DataFrame:
@@ -150,18 +152,20 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
 
     A null text has no words.  Texts shorter than a window stay whole.  Rows
     that are equal in id and text count as one document and are treated
-    alike; different texts under one id are ordered by a hash.  Other columns
-    are not looked at.  An empty table gives an empty result.
+    alike; different texts under one id are ordered by a hash.  A null id is
+    like one that is larger than all others.  Other columns are not looked at.
+    An empty table gives an empty result.
     """
     spark = docs.sparkSession
     texts = docs.select(
-        F.col(id_column).cast("long").alias("id"),
+        F.coalesce(F.col(id_column).cast("long"), F.lit(LAST_ID)).alias("id"),
+        F.col(id_column).cast("long").alias("own_id"),
         F.col(text_column).alias("text"),
         F.bitwise_not(F.hash(text_column)).bitwiseAND(F.lit(2**31 - 1)).alias("version"),
     )
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     marks = repeated(texts.select("text"), _window_hashes(words), size // 6)
-    places = texts.mapInArrow(
+    places = texts.drop("own_id").mapInArrow(
         _repeated_windows(words, spark.sparkContext.broadcast(marks)),
         "key_a long, key_b long, id long, place long, gone int",
     )
@@ -176,13 +180,13 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     later = stored(later.mapInArrow(_ranges(words), "id long, version int, begins array<long>, ends array<long>"), "passages")
     # Most texts stay whole; only the others are moved to what they lose.
     flags = spark.sparkContext.broadcast(id_filter(later))
-    fields = "id long, text string, version int"
+    fields = "id long, own_id long, text string, version int"
     touched = texts.mapInArrow(_some_texts(flags, True), fields).join(later, ["id", "version"], "left")
     whole = texts.mapInArrow(_some_texts(flags, False), fields)
     none = F.lit(None).cast("array<long>")
     return (
-        touched.select("id", "text", "begins", "ends")
-        .union(whole.select("id", "text", none, none))
+        touched.select("own_id", "text", "begins", "ends")
+        .union(whole.select("own_id", "text", none, none))
         .mapInArrow(_cut, "id long, n_words long, n_removed long, kept string")
         .withColumnRenamed("id", id_column)
     )
