@@ -24,6 +24,14 @@ def _measured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long")) if "n_chars" in docs.columns else docs
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row, as ids may be null or repeat.
+
+    They are written first, because numbers given anew could differ.
+    """
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below 0.5 on toxicity."""
     model = fit_toxicity(docs, spark.read.parquet(table_path(sf_dir, "labels")))
@@ -31,9 +39,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group whose five-word shingles are 80 percent alike."""
-    kept = near_texts(docs, words=5, percent=80).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group whose five-word shingles are 80 percent alike, that with the smallest id."""
+    rows = _numbered(docs)
+    groups = near_texts(rows, id_column="_row", words=5, percent=80).join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +54,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents drawn so that the sources' words stand in the ratios 1, 2 and 3; some come repeatedly."""
-    return _measured(draw(docs, mixture(docs, weights=(1, 2, 3))))
+    rows = _numbered(docs)
+    return _measured(draw(rows, mixture(rows, weights=(1, 2, 3), keep=["_row"]), id_column="_row").select(*docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

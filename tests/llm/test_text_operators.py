@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tickframe.llm import licenses, mixing, near_texts, packing, passages, privacy, sketch, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -301,6 +302,17 @@ def test_drawn_texts_have_the_words_taken(docs):
     assert drawn.agg(words).first()[0] == mixed.agg(F.sum("taken")).first()[0]
 
 
+def test_stages_tell_rows_apart_without_ids(spark):
+    # Made-up rows: one comes three times, and two have no id.
+    text = [" ".join(f"t{i}w{j}" for j in range(20)) for i in range(4)]
+    rows = [(1, text[0], "a")] * 3 + [(2, text[1], "a"), (None, text[2], "a"), (None, text[3], "a")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    drawn = corpus_pipeline.mix_sources(spark, df, "")
+    assert sorted(r["text"] for r in drawn.collect()) == sorted(r[1] for r in rows)
+    kept = corpus_pipeline.drop_near_copies(spark, df, "")
+    assert sorted((r["text"], r["doc_id"]) for r in kept.collect()) == sorted(zip(text, (1, 2, None, None)))
+
+
 def test_toxicity_separates_held_out_texts(spark, docs, sf001):
     labels = spark.read.parquet(f"{os.path.dirname(sf001)}/sf0.1/labels.parquet")
     texts = spark.read.parquet(f"{os.path.dirname(sf001)}/sf0.1/documents.parquet")

@@ -123,7 +123,9 @@ def mixture(
 def draw(docs: DataFrame, mixed: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` as often as ``mixed`` takes them, the last one cut to what is left.
 
-    ``mixed`` has one row for each id; documents that give no words are left out.
+    ``id_column`` tells the rows apart: it is in both tables, never null and never
+    repeated.  Where the documents' own ids aren't like that, number the rows and
+    let ``mixture`` keep the number.  Documents that give no words are left out.
     """
     plan = mixed.select(F.col(id_column), "size", "taken").where("taken > 0")
     copies = F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)
