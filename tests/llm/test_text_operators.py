@@ -261,6 +261,14 @@ def test_best_fit_keeps_every_capacity(by):
         assert sorted(offset[sequence == s]) == [0, *np.cumsum(own[np.argsort(offset[sequence == s])])[:-1]]
 
 
+def test_copies_do_not_clear_a_revealing_term(spark):
+    # Made up: a name stands only beside one address, in three texts that are copied often.
+    texts = [f"{a} {b} quentin wrote from q.smith@example.com about {c}" for a, b, c in itertools.batched((f"word{i}" for i in range(9)), 3)]
+    rows = [(i, texts[i % 3]) for i in range(900)]
+    hidden = privacy.hide_private(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(hidden) == 900 and not any("quentin" in r["text"] for r in hidden)
+
+
 def brute_targets(sizes):
     names = sorted((n for n in sizes if n is not None)) + [None] * (None in sizes)
     weight = {n: i % 3 + 1 for i, n in enumerate(names)}

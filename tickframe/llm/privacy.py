@@ -8,8 +8,8 @@ It is 1 when the term occurs with that entity only, and near 0 for a word that
 occurs everywhere.  Terms above a first threshold are generalised,
 above a second one removed.
 
-A passage that is copied many times counts as one observation, so copies don't
-make their words suspicious.
+A passage that is copied many times counts as one observation, with the entity
+and elsewhere, so copies neither make their words suspicious nor clear them.
 """
 
 from __future__ import annotations
@@ -23,11 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .storage import stored
-from .text import NOT_ALPHANUMERIC, find_words, text_slices
+from .text import NOT_ALPHANUMERIC, find_words, text_slices, window_keys
 
 KINDS = ("email", "ip", "card", "phone")
 #: Characters on either side of an entity whose whole words are its context.
 CONTEXT = 60
+#: Words on either side of a term that make its context; about as far as ``CONTEXT`` reaches.
+CONTEXT_WORDS = 10
 #: Different contexts that a term must share with an entity to be judged.
 LEAST_CONTEXTS = 3
 #: Share of an entity's information at which a term is generalised, and removed.
@@ -138,13 +140,19 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _count_terms(judged: np.ndarray) -> Callable:
+def _term_contexts(judged: np.ndarray) -> Callable:
+    """The different contexts of each judged term."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_slices(batches):
-            keys = find_words(texts, NOT_ALPHANUMERIC, lower=True).keys()
-            keys = keys[judged[(keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]]
-            terms, n = np.unique(keys, return_counts=True)
-            yield pa.RecordBatch.from_pydict({"term": terms.view(np.int64), "n": n})
+            found = find_words(texts, NOT_ALPHANUMERIC, lower=True)
+            keys = found.keys()
+            at = np.flatnonzero(judged[(keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
+            of = np.searchsorted(found.first, at, "right") - 1
+            low = np.maximum(at - CONTEXT_WORDS, found.first[of])
+            high = np.minimum(at + CONTEXT_WORDS + 1, found.first[of + 1])
+            pairs = np.unique(np.column_stack([keys[at], window_keys(keys, low, high)]), axis=0).view(np.int64)
+            yield pa.RecordBatch.from_pydict({"term": pairs[:, 0], "context": pairs[:, 1]})
 
     return run
 
@@ -176,7 +184,13 @@ def private_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     judged = np.zeros(1 << FILTER_BITS, bool)
     cells = pairs.select(F.shiftrightunsigned("term", 64 - FILTER_BITS).alias("cell")).distinct()
     judged[cells.toArrow().column("cell").to_numpy()] = True  # at most 2**FILTER_BITS rows
-    terms = texts.select("text").mapInArrow(_count_terms(judged), "term long, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
+    terms = (
+        texts.select("text")
+        .mapInArrow(_term_contexts(judged), "term long, context long")
+        .distinct()
+        .groupBy("term")
+        .agg(F.count("*").alias("n_term"))
+    )
     total = found.agg(F.sum("n_words")).first()[0] or 0
     information = -F.log(F.col("n_entity") / F.lit(float(max(total, 2))))
     revealing = (
