@@ -12,6 +12,9 @@ Each module holds one operation as functions from DataFrame to DataFrame:
 * ``credentials``     - leaked credentials, sifted by a random forest
 * ``near_vectors``    - groups of vectors that point almost the same way
 * ``mixing``          - source mixtures cut to exact word budgets
+* ``divergence``      - how differently the sources of a collection use words
+* ``url_rules``       - addresses allowed or blocked by indexed rules
+* ``periodic_runs``   - words that repeat with a fixed period, collapsed
 
 ``text``, ``sketch``, ``storage`` and ``links`` are the helpers that they share, and
 ``queries`` applies each operation to the tables of a data folder.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
 from .credentials import leaked_credentials
+from .divergence import source_divergence
 from .licenses import license_labels
 from .mixing import mixture
 from .near_texts import near_texts
@@ -17,6 +18,7 @@ from .packing import pack_pieces, token_pieces
 from .passages import remove_repeated_passages
 from .privacy import KINDS, private_spans
 from .toxicity import fit_toxicity, toxicity_scores
+from .url_rules import UrlRule, url_verdicts
 from .vector_search import nearest_vectors
 
 
@@ -93,3 +95,22 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mixture of the sources by 1, 2 and 3 parts takes."""
     return mixture(_read(spark, data_dir, "documents"), weights=(1, 2, 3))
+
+
+def document_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How differently the sources of the documents use words, and the words that stand out in each."""
+    return source_divergence(_read(spark, data_dir, "documents"))
+
+
+#: Sites of which only some languages are wanted.
+PAGE_SITES = (
+    UrlRule("block", "net/", site=True),
+    UrlRule("allow", "example.net/en/", site=True),
+    UrlRule("block", "example.com/de/", site=True),
+    UrlRule("allow", "org/fr/", site=True),
+)
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, by the site rules and the patterns of unwanted addresses."""
+    return url_verdicts(_read(spark, data_dir, "pages"), PAGE_SITES)
