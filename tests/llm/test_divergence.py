@@ -14,12 +14,11 @@ def test_documents(spark, request, folder):
     assert_matches_sql(queries.document_source_divergence(spark, path), path, divergence.SOURCE_DIVERGENCE_SQL)
 
 
-@pytest.mark.parametrize("blocks", ["one block", "many blocks"])
-def test_odd_rows(spark, tmp_path, monkeypatch, blocks):
+@pytest.mark.parametrize("gathered", [1 << 20, 20])
+def test_odd_rows(spark, tmp_path, monkeypatch, gathered):
     """Made-up rows: nulls, repeated rows, a source without terms, a language of one source, a long text."""
-    if blocks == "many blocks":
-        monkeypatch.setattr(divergence, "BLOCK_BYTES", 200)
-        monkeypatch.setattr(divergence, "TERMS_TOGETHER", 3)
+    monkeypatch.setattr(divergence, "GATHERED", gathered)
+    monkeypatch.setattr(divergence, "TERMS_TOGETHER", 3 if gathered == 20 else 4096)
     random.seed(2)
     words = ["The", "the,", "THE-the", "Éa", "éa", "x1y", "don't", "日本", "42", "--", "Zed"]
     rows = [

@@ -9,103 +9,144 @@ arithmetic, so results don't depend on the order of additions.
 Terms come from factored text.  A collection has far fewer different chunks between
 white space than words, so each different chunk is cut into terms once:
 
-1. Consecutive documents form blocks of some megabytes, and each block lists its chunks.
-2. The chunks of all blocks are made distinct and cut into terms.
-3. The terms go back to the blocks that have the chunk, where they are joined to the
-   chunk counts of each document.  A block hands on one row for each term and source.
+1. Every task counts the chunks of its documents by source.
+2. The counts of all tasks meet by chunk.  The chunk is cut, and its terms get its counts.
+3. The counts of all chunks meet by term.
+
+Whether enough documents have a term is decided without a list of all of them: counts stay
+apart by document only until enough different ones are known.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .storage import stored
-from .text import find_words, text_slices
+from .text import find_words, text_slices, whole_groups
 
-#: Text bytes in a block, about.
-BLOCK_BYTES = 8 << 20
+#: Rows of chunk counts that a task gathers before it hands them on.
+GATHERED = 1 << 20
+#: Stands for the documents of a chunk or term that enough documents have.
+ENOUGH = -1
 #: Kept terms that a task compares between all sources at once.
 TERMS_TOGETHER = 4096
 #: Smoothed frequencies are parts of this whole.
 WHOLE = 1_000_000_000
 #: Letters: A to Z and a to z, and every character that isn't ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
+
+
+def merge_counts(rows: pa.Table, least_docs: int) -> pa.Table:
+    """Counts ``n`` summed by ``lang``, ``source``, ``word`` and ``doc``.
+
+    A word of a language that ``least_docs`` or more of the documents have no longer tells them apart.
+    """
+    lang, source, word = (rows.column(c).combine_chunks().dictionary_encode() for c in ("lang", "source", "word"))
+    own = lang.indices.to_numpy().astype(np.int64) * len(word.dictionary) + word.indices.to_numpy()
+    doc = rows.column("doc").to_numpy()
+    order = np.lexsort((doc, own))
+    new_word = np.diff(own[order], prepend=-1) != 0
+    new_doc = new_word | (np.diff(doc[order], prepend=ENOUGH) != 0)
+    at = np.flatnonzero(new_word)
+    enough = (np.add.reduceat(new_doc.astype(np.int64), at) >= least_docs) | (doc[order][at] == ENOUGH)
+    size = np.diff(np.append(at, len(order)))
+    doc = np.where(np.repeat(enough, size), ENOUGH, doc[order])
+    own, origin = own[order], source.indices.to_numpy()[order]
+    again = np.lexsort((doc, origin, own))
+    own, origin, doc, order = own[again], origin[again], doc[again], order[again]
+    first = np.flatnonzero((np.diff(own, prepend=-1) != 0) | (np.diff(origin, prepend=-1) != 0) | (np.diff(doc, prepend=-2) != 0))
+    kept = rows.select(["lang", "source", "word"]).take(pa.array(order[first]))
+    n = np.add.reduceat(rows.column("n").to_numpy()[order], first)
+    return kept.append_column("doc", pa.array(doc[first])).append_column("n", pa.array(n))
+
 
+def _chunk_counts(least_docs: int) -> Callable:
+    """How often each source has each chunk, over many documents of a task."""
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The different chunks of each block that a slice of the texts meets."""
-    for rows, texts in text_slices(batches):
+    def counted(rows: pa.RecordBatch, texts: pa.Array) -> pa.Table:
         found = find_words(texts)
-        block = np.repeat(rows.column("block").to_numpy(), np.diff(found.first))
-        order = np.lexsort((found.keys(), block))
-        keys, block = found.keys()[order], block[order]
-        first = np.flatnonzero(np.concatenate([[True], (np.diff(block) != 0) | (keys[1:] != keys[:-1])])[: len(keys)])
-        raw = found.raw.tobytes()
-        of = order[first]
+        doc, keys = np.repeat(np.arange(len(rows)), np.diff(found.first)), found.keys()
+        order = np.lexsort((keys, doc))
+        first = np.flatnonzero((np.diff(doc[order], prepend=-1) != 0) | (np.diff(keys[order], prepend=keys[order[:1]]) != 0))
+        of, raw = order[first], found.raw.tobytes()
         chunks = [raw[a:b] for a, b in zip(found.start[of].tolist(), found.end[of].tolist())]
-        yield pa.RecordBatch.from_arrays([pa.array(block[first]), pa.array(chunks, pa.binary()).cast(pa.string())], ["block", "chunk"])
-
-
-def _count_terms(docs: pa.Table, chunks: pa.Table) -> pa.Table:
-    """Occurrences and documents of each term and source in one block."""
-    out = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()), ("docs", pa.int64()), ("n", pa.int64())])
-    if not len(docs) or not len(chunks):
-        return out.empty_table()
-    known = find_words(chunks.column("chunk").combine_chunks()).keys()
-    order = np.argsort(known)
-    terms = chunks.column("terms").combine_chunks()
-    terms = terms.take(pa.array(order))
-    cut = terms.flatten().dictionary_encode()
-    code, names = cut.indices.to_numpy(), cut.dictionary
-    size = np.diff(terms.offsets.to_numpy())
-    begin = np.cumsum(size) - size
-    group = docs.select(["lang", "source"]).to_pandas().groupby(["lang", "source"], sort=False).ngroup().to_numpy()
-    parts = []
-    at = 0
-    for rows, texts in text_slices(iter(docs.select(["text"]).combine_chunks().to_batches())):
-        found = find_words(texts)
-        doc = np.repeat(np.arange(len(rows)), np.diff(found.first))
-        chunk = np.searchsorted(known[order], found.keys())
-        pairs, count = np.unique(doc * len(known) + chunk, return_counts=True)
-        doc, chunk = np.divmod(pairs, len(known))
-        # One row for each term of each chunk of a document, then one for each term of a document.
-        times = size[chunk]
-        place = np.repeat(begin[chunk] - np.cumsum(times) + times, times) + np.arange(times.sum())
-        pairs, which = np.unique(np.repeat(doc, times) * max(len(names), 1) + code[place], return_inverse=True)
-        n = np.bincount(which, np.repeat(count, times), len(pairs)).astype(np.int64)
-        doc, term = np.divmod(pairs, max(len(names), 1))
-        parts.append((group[at + doc] * max(len(names), 1) + term, n))
-        at += len(rows)
-    cells, which = np.unique(np.concatenate([p for p, _ in parts]), return_inverse=True)
-    n = np.bincount(which, np.concatenate([n for _, n in parts]), len(cells)).astype(np.int64)
-    group_of, term = np.divmod(cells, max(len(names), 1))
-    _, example = np.unique(group, return_index=True)
-    own = docs.select(["lang", "source"]).take(pa.array(example[group_of]))
-    return pa.Table.from_arrays(
-        [*own.columns, names.take(pa.array(term)), pa.array(np.bincount(which, minlength=len(cells))), pa.array(n)], schema=out
-    )
+        return pa.Table.from_batches([rows.select(["lang", "source", "doc"]).take(pa.array(doc[of]))]).append_column(
+            "word", pa.array(chunks, pa.binary()).cast(pa.string())
+        ).append_column("n", pa.array(np.diff(np.append(first, len(order)))))
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
+        for rows, texts in text_slices(batches):
+            found = counted(rows, texts)
+            if len(found):
+                held.append(merge_counts(found, least_docs))
+            if sum(map(len, held)) >= GATHERED:
+                merged = merge_counts(pa.concat_tables(held), least_docs)
+                held = [merged]
+                if len(merged) >= GATHERED // 2:
+                    yield from merged.sort_by("doc").to_batches()
+                    held = []
+        if held:
+            yield from merge_counts(pa.concat_tables(held), least_docs).sort_by("doc").to_batches()
 
-def term_counts(docs: DataFrame) -> DataFrame:
-    """``docs`` and occurrences ``n`` of every ``lang``, ``source`` and ``term`` of a table of texts."""
-    mean = docs.agg(F.avg(F.octet_length("text"))).first()[0] or 0
-    # Row numbers of different tasks lie far apart, so a block is a run of one task's rows.
-    block = F.floor(F.monotonically_increasing_id() / F.lit(int(BLOCK_BYTES // (mean + 1)) + 1))
-    dealt = stored(docs.withColumn("block", block), "text-blocks")
-    used = stored(dealt.select("block", "text").mapInArrow(_chunks, "block long, chunk string").distinct(), "text-chunks")
-    lower = F.translate("chunk", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    terms = used.select("chunk").distinct().select("chunk", F.regexp_extract_all(lower, F.lit(TERM), F.lit(0)).alias("terms"))
-    counted = (
-        dealt.groupBy("block")
-        .cogroup(used.join(terms, "chunk").select("block", "chunk", "terms").groupBy("block"))
-        .applyInArrow(_count_terms, "lang string, source string, term string, docs long, n long")
-    )
-    return counted.groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
+    return run
+
+
+def _cut_chunks(least_docs: int) -> Callable:
+    """Chunk counts, sorted by chunk, as counts of the terms in them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, terms = None, []
+        for batch in batches:
+            chunks = batch.column("word").dictionary_encode()
+            cut = []
+            for chunk in chunks.dictionary.to_pylist():
+                if chunk != last:
+                    last, terms = chunk, TERM.findall(chunk.encode().lower().decode())
+                cut.append(terms)
+            size = np.array([len(t) for t in cut], np.int64)
+            of = chunks.indices.to_numpy()
+            if not size[of].sum():
+                continue
+            row = np.repeat(np.arange(len(of)), size[of])
+            begin = np.cumsum(size) - size
+            which = np.repeat(begin[of] - np.cumsum(size[of]) + size[of], size[of]) + np.arange(len(row))
+            words = pa.array([t for terms_of in cut for t in terms_of], pa.string()).take(pa.array(which))
+            rows = pa.Table.from_batches([batch.select(["lang", "source", "doc", "n"]).take(pa.array(row))])
+            yield from merge_counts(rows.append_column("word", words), least_docs).to_batches()
+
+    return run
+
+
+def _common_terms(least_docs: int) -> Callable:
+    """Of term counts sorted by language and term, those of terms that enough documents have."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, _ in whole_groups(batches, ["lang", "word"]):
+            merged = merge_counts(table, least_docs)
+            yield from merged.filter(pc.equal(merged.column("doc"), ENOUGH)).drop(["doc"]).to_batches()
+
+    return run
+
+
+def term_counts(docs: DataFrame, least_docs: int) -> DataFrame:
+    """How often (``n``) each ``lang`` and ``source`` has each ``term`` that enough documents of the language have.
+
+    ``docs`` has the text columns ``text``, ``lang`` and ``source`` without nulls.
+    """
+    fields = "lang string, source string, word string, doc long, n long"
+    numbered = docs.withColumn("doc", F.monotonically_increasing_id())
+    chunks = numbered.mapInArrow(_chunk_counts(least_docs), fields)
+    terms = chunks.repartition("word").sortWithinPartitions("word").mapInArrow(_cut_chunks(least_docs), fields)
+    common = terms.repartition("lang", "word").sortWithinPartitions("lang", "word")
+    return common.mapInArrow(_common_terms(least_docs), "lang string, source string, word string, n long").withColumnRenamed("word", "term")
 
 
 def _share(n: Column, total: Column, terms: Column) -> Column:
@@ -162,9 +203,8 @@ def source_divergence(docs: DataFrame, least_docs: int = 10, top: int = 10) -> D
     """
     columns = [F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")]
     texts = docs.select(*columns)
-    counts = stored(term_counts(texts), "term-counts")
-    kept = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("lang_n")).where(F.col("docs") >= least_docs)
-    kept = stored(kept.drop("docs"), "kept-terms")
+    counts = stored(term_counts(texts, least_docs), "term-counts")
+    kept = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"))
     langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
     used = counts.join(kept, ["lang", "term"])
     totals = used.groupBy("lang", "source").agg(F.sum("n").alias("total"))
