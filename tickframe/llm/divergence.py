@@ -50,21 +50,24 @@ def merge_counts(rows: pa.Table, least_docs: int) -> pa.Table:
     """
     lang, source, word = (rows.column(c).combine_chunks().dictionary_encode() for c in ("lang", "source", "word"))
     own = lang.indices.to_numpy().astype(np.int64) * len(word.dictionary) + word.indices.to_numpy()
-    doc = rows.column("doc").to_numpy()
+    doc, n = rows.column("doc").to_numpy(), rows.column("n").to_numpy()
     order = np.lexsort((doc, own))
     new_word = np.diff(own[order], prepend=-1) != 0
     new_doc = new_word | (np.diff(doc[order], prepend=ENOUGH) != 0)
     at = np.flatnonzero(new_word)
-    enough = (np.add.reduceat(new_doc.astype(np.int64), at) >= least_docs) | (doc[order][at] == ENOUGH)
-    size = np.diff(np.append(at, len(order)))
-    doc = np.where(np.repeat(enough, size), ENOUGH, doc[order])
-    own, origin = own[order], source.indices.to_numpy()[order]
-    again = np.lexsort((doc, origin, own))
-    own, origin, doc, order = own[again], origin[again], doc[again], order[again]
-    first = np.flatnonzero((np.diff(own, prepend=-1) != 0) | (np.diff(origin, prepend=-1) != 0) | (np.diff(doc, prepend=-2) != 0))
-    kept = rows.select(["lang", "source", "word"]).take(pa.array(order[first]))
-    n = np.add.reduceat(rows.column("n").to_numpy()[order], first)
-    return kept.append_column("doc", pa.array(doc[first])).append_column("n", pa.array(n))
+    enough = (np.add.reduceat(new_doc, at, dtype=np.int64) >= least_docs) | (doc[order[at]] == ENOUGH)
+    enough = np.repeat(enough, np.diff(np.append(at, len(order))))
+    # A document has one source, so only the words of many documents are summed by source.
+    rare, new_doc = order[~enough], new_doc[~enough]
+    first = np.flatnonzero(new_doc)
+    sums = [np.add.reduceat(n[rare], first) if len(first) else n[:0]]
+    often = order[enough]
+    _, example, which = np.unique(own[often] * len(source.dictionary) + source.indices.to_numpy()[often], return_index=True, return_inverse=True)
+    totals = np.zeros(len(example), np.int64)
+    np.add.at(totals, which, n[often])
+    kept = rows.select(["lang", "source", "word"]).take(pa.array(np.concatenate([rare[first], often[example]])))
+    doc = np.concatenate([doc[rare[first]], np.full(len(example), ENOUGH)])
+    return kept.append_column("doc", pa.array(doc)).append_column("n", pa.array(np.concatenate([*sums, totals])))
 
 
 def _chunk_counts(least_docs: int) -> Callable:
@@ -86,7 +89,7 @@ def _chunk_counts(least_docs: int) -> Callable:
         for rows, texts in text_slices(batches):
             found = counted(rows, texts)
             if len(found):
-                held.append(merge_counts(found, least_docs))
+                held.append(found)
             if sum(map(len, held)) >= GATHERED:
                 merged = merge_counts(pa.concat_tables(held), least_docs)
                 held = [merged]
@@ -100,7 +103,7 @@ def _chunk_counts(least_docs: int) -> Callable:
 
 
 def _cut_chunks(least_docs: int) -> Callable:
-    """Chunk counts, sorted by chunk, as counts of the terms in them."""
+    """Chunk counts, with equal chunks in a row, as counts of the terms in them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, terms = None, []
@@ -126,7 +129,7 @@ def _cut_chunks(least_docs: int) -> Callable:
 
 
 def _common_terms(least_docs: int) -> Callable:
-    """Of term counts sorted by language and term, those of terms that enough documents have."""
+    """Of term counts, with equal terms of a language in a row, those of terms that enough documents have."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, _ in whole_groups(batches, ["lang", "word"]):
@@ -144,8 +147,9 @@ def term_counts(docs: DataFrame, least_docs: int) -> DataFrame:
     fields = "lang string, source string, word string, doc long, n long"
     numbered = docs.withColumn("doc", F.monotonically_increasing_id())
     chunks = numbered.mapInArrow(_chunk_counts(least_docs), fields)
-    terms = chunks.repartition("word").sortWithinPartitions("word").mapInArrow(_cut_chunks(least_docs), fields)
-    common = terms.repartition("lang", "word").sortWithinPartitions("lang", "word")
+    # Sorting by a hash first spares most comparisons of text.
+    terms = chunks.repartition("word").sortWithinPartitions(F.xxhash64("word")).mapInArrow(_cut_chunks(least_docs), fields)
+    common = terms.repartition("lang", "word").sortWithinPartitions(F.xxhash64("lang", "word"), "lang", "word")
     return common.mapInArrow(_common_terms(least_docs), "lang string, source string, word string, n long").withColumnRenamed("word", "term")
 
 
