@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tickframe.llm import licenses, mixing, near_texts, packing, passages, privacy, sketch, toxicity
+from tickframe.llm import licenses, mixing, near_texts, packing, passages, privacy, sketch, text, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -261,6 +261,24 @@ def test_best_fit_keeps_every_capacity(by):
         assert sorted(offset[sequence == s]) == [0, *np.cumsum(own[np.argsort(offset[sequence == s])])[:-1]]
 
 
+def test_texts_without_an_id_are_hidden_too(spark):
+    # Made up: as above, but no text has an id.
+    words = [f"word{i}" for i in range(60)]
+    rows = [(None, f"{words[3 * i]} {words[3 * i + 1]} quentin wrote from q.smith@example.com about {words[3 * i + 2]}") for i in range(20)]
+    texts = [r["text"] for r in privacy.hide_private(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert len(texts) == 20 and all("[email]" in t and "quentin" not in t and "smith" not in t for t in texts)
+
+
+@pytest.mark.parametrize("slices", [1 << 20, 2000])
+def test_frequent_terms_are_counted_far_enough(spark, monkeypatch, slices):
+    """Made up: one term is as frequent beside the address as elsewhere, another only stands there."""
+    monkeypatch.setattr(text, "SLICE_BYTES", slices)
+    rows = [(i, f"word{i} quentin and common wrote from q.smith@example.com about item{i}") for i in range(5)]
+    rows += [(100 + i, " ".join(f"x{i}y{j} common" for j in range(200))) for i in range(30)]
+    hidden = privacy.hide_private(spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)).collect()
+    assert all("common" in r["text"] and "quentin" not in r["text"] for r in hidden)
+
+
 def test_copies_do_not_clear_a_revealing_term(spark):
     # Made up: a name stands only beside one address, in three texts that are copied often.
     texts = [f"{a} {b} quentin wrote from q.smith@example.com about {c}" for a, b, c in itertools.batched((f"word{i}" for i in range(9)), 3)]

@@ -14,6 +14,7 @@ import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ from .text import sorted_groups, text_slices
 #: Pieces that one task packs together.  Each such group wastes part of a
 #: sequence at most.
 PACKED_TOGETHER = 32768
-#: Words whose ids a worker remembers.
-KNOWN_WORDS = 2_500_000
+#: Bytes of the words and ids that a worker remembers, and what each entry takes besides.
+KNOWN_BYTES, ENTRY_BYTES = 320 << 20, 110
 #: Lower-case letters that no normalization changes, then punctuation other than an apostrophe.
 COMMON_WORD = re.compile(r"([a-zß-öø-ÿа-яё]+)([!-&(-/:-@\[-`{-~]*)")
 
@@ -55,6 +56,7 @@ class WordEncoder(dict):
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
 
+        self.held = 0
         self.tokenizer = Tokenizer.from_str(definition)
         self.by_word = self._ids("One two.\n") == self._ids("One") + self._ids("two.")
         self.plain = False
@@ -71,8 +73,9 @@ class WordEncoder(dict):
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= KNOWN_WORDS:
+        if self.held >= KNOWN_BYTES:
             self.clear()
+            self.held = 0
         text = word.decode()
         found = self.plain and COMMON_WORD.fullmatch(text.lower())
         if not found:
@@ -84,6 +87,7 @@ class WordEncoder(dict):
             if found[2]:
                 ids += self[found[2].encode()]
         self[word] = ids
+        self.held += getsizeof(word) + getsizeof(ids) + ENTRY_BYTES
         return ids
 
     def encode(self, text: bytes) -> bytes:
@@ -207,15 +211,19 @@ def pack_pieces(pieces: DataFrame, tokens: int = 2048, documents: int | None = N
     0 on.  The last two default to values that any full sequence keeps to.
     An empty table gives an empty result.
     """
-    pieces = stored(pieces, "pieces")
+    number = "_piece_number"  # rows may be equal, so each gets a number of its own
+    pieces = stored(pieces.withColumn(number, F.monotonically_increasing_id()), "pieces")
     groups = max(1, -(-pieces.count() // PACKED_TOGETHER))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return (
-        pieces.withColumn("packed_with", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
+    placed = (
+        pieces.select(number, "length", F.pmod(F.xxhash64(number), F.lit(groups)).alias("packed_with"))
         .repartition(groups, "packed_with")
         .sortWithinPartitions("packed_with", "length")
-        .mapInArrow(_pack(tokens, documents or tokens, attention or tokens * tokens), f"{fields}, sequence_id long, offset long")
+        .mapInArrow(
+            _pack(tokens, documents or tokens, attention or tokens * tokens),
+            f"{number} long, length long, sequence_id long, offset long",
+        )
     )
+    return pieces.join(placed.drop("length"), number).drop(number)
 
 
 def sequences(packed: DataFrame) -> DataFrame:

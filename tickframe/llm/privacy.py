@@ -140,18 +140,34 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _term_contexts(judged: np.ndarray) -> Callable:
-    """The different contexts of each judged term."""
+def _term_contexts(most: np.ndarray) -> Callable:
+    """The different contexts of each judged term.
+
+    ``most`` says, by the first bits of a term's hash, beyond how many contexts it can't reveal
+    anything.  Once some texts show more, the exact number no longer matters, so a task goes on
+    with one more than that and then leaves the term out.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = np.zeros(0, np.uint64)
         for _, texts in text_slices(batches):
             found = find_words(texts, NOT_ALPHANUMERIC, lower=True)
             keys = found.keys()
-            at = np.flatnonzero(judged[(keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
+            at = np.flatnonzero(most[(keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
+            at = at[~np.isin(keys[at], common)]
             of = np.searchsorted(found.first, at, "right") - 1
             low = np.maximum(at - CONTEXT_WORDS, found.first[of])
             high = np.minimum(at + CONTEXT_WORDS + 1, found.first[of + 1])
-            pairs = np.unique(np.column_stack([keys[at], window_keys(keys, low, high)]), axis=0).view(np.int64)
+            terms, contexts = keys[at], window_keys(keys, low, high)
+            order = np.lexsort((contexts, terms))
+            terms, contexts = terms[order], contexts[order]
+            new = np.append(True, (terms[1:] != terms[:-1]) | (contexts[1:] != contexts[:-1]))[: len(terms)]
+            terms, contexts = terms[new], contexts[new]
+            first = np.append(True, terms[1:] != terms[:-1])[: len(terms)]
+            rank = np.arange(len(terms)) - np.maximum.accumulate(np.where(first, np.arange(len(terms)), 0))
+            limit = most[(terms >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
+            common = np.union1d(common, terms[rank == limit])
+            pairs = np.column_stack([terms, contexts])[rank <= limit].view(np.int64)
             yield pa.RecordBatch.from_pydict({"term": pairs[:, 0], "context": pairs[:, 1]})
 
     return run
@@ -181,18 +197,25 @@ def private_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         contexts.groupBy("entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= LEAST_CONTEXTS),
         "entity-terms",
     )
-    judged = np.zeros(1 << FILTER_BITS, bool)
-    cells = pairs.select(F.shiftrightunsigned("term", 64 - FILTER_BITS).alias("cell")).distinct()
-    judged[cells.toArrow().column("cell").to_numpy()] = True  # at most 2**FILTER_BITS rows
+    total = found.agg(F.sum("n_words")).first()[0] or 0
+    information = -F.log(F.col("n_entity") / F.lit(float(max(total, 2))))
+    # With more contexts than this, a term's disclosure stays below the threshold.
+    most = F.ceil(F.col("n_both") * F.exp((1 - GENERALISE) * information)) + 1
+    cells = (
+        pairs.join(entities, "entity")
+        .groupBy(F.shiftrightunsigned("term", 64 - FILTER_BITS).alias("cell"))
+        .agg(F.max(F.least(most, F.lit(2**62))).cast("long").alias("most"))
+        .toArrow()  # at most 2**FILTER_BITS rows
+    )
+    limits = np.zeros(1 << FILTER_BITS, np.int64)
+    limits[cells.column("cell").to_numpy()] = cells.column("most").to_numpy()
     terms = (
         texts.select("text")
-        .mapInArrow(_term_contexts(judged), "term long, context long")
+        .mapInArrow(_term_contexts(limits), "term long, context long")
         .distinct()
         .groupBy("term")
         .agg(F.count("*").alias("n_term"))
     )
-    total = found.agg(F.sum("n_words")).first()[0] or 0
-    information = -F.log(F.col("n_entity") / F.lit(float(max(total, 2))))
     revealing = (
         pairs.join(terms, "term")
         .join(entities, "entity")
@@ -210,7 +233,10 @@ def private_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         .agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind"))).alias("terms"))
         .withColumn("terms", F.transform("terms", lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end"))))
     )
-    return found.join(hidden, ["id", "version"], "left").select(
+    # A null id is as good as any other to tell texts apart.
+    hidden = hidden.withColumnsRenamed({"id": "hidden_id", "version": "hidden_version"})
+    same = F.col("id").eqNullSafe(F.col("hidden_id")) & (F.col("version") == F.col("hidden_version"))
+    return found.join(hidden, same, "left").select(
         F.col("id").alias(id_column),
         "version",
         F.concat("spans", F.coalesce("terms", F.array().cast(SPAN_SQL))).alias("spans"),
@@ -235,7 +261,7 @@ def _hide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def hide_private(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with personal data replaced by its kind, and revealing terms generalised or removed.
 
-    All columns and rows stay; a null text stays null.
+    All columns and rows stay; a null text stays null.  Rows with a null id are treated like others.
     """
     spans = (
         private_spans(docs, id_column, text_column)
@@ -245,7 +271,7 @@ def hide_private(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     )
     named = [F.col(c).alias(f"c{i}") for i, c in enumerate(docs.columns) if c != text_column]
     joined = docs.join(
-        spans, (docs[id_column] == spans["_id"]) & (F.xxhash64(docs[text_column]) == spans["_version"]), "left"
+        spans, docs[id_column].eqNullSafe(spans["_id"]) & (F.xxhash64(docs[text_column]) == spans["_version"]), "left"
     ).select(*named, F.col(text_column).alias("text"), F.col("_spans").alias("spans"))
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in joined.schema if f.name != "spans")
     back = {c: "text" if c == text_column else f"c{i}" for i, c in enumerate(docs.columns)}
