@@ -6,12 +6,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def flatten_paths(df: DataFrame, paths: Sequence[str], sep: str = ".") -> DataFrame:
     """One column per dotted path of any depth, named by the full path.
 
-    A path that does not exist in the schema is an error (Spark reports the
-    unresolved field when the projection is analysed).
+    Names are matched exactly, also in case.  A path that the schema lacks is an error that names it.
+    A null on the way gives null.
     """
+    for path in paths:
+        kind = df.schema
+        for part in path.split(sep):
+            if not isinstance(kind, StructType) or part not in kind.names:
+                raise ValueError(f"the records have no field {path!r}")
+            kind = kind[part].dataType
     return df.select(*[F.col(".".join(f"`{p}`" for p in path.split(sep))).alias(path) for path in paths])

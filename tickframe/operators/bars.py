@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .ordering import previous_value
@@ -151,3 +151,27 @@ def fill_bucket_grid(
     return grid.join(means, [*keys, "_bucket_s"], "left").select(
         *keys, F.timestamp_seconds("_bucket_s").alias("bucket_start"), out_col
     )
+
+
+def missing_ranges(bars: DataFrame, tickers: list[str], seconds: int = 5) -> DataFrame:
+    """Longest runs of absent bars per ticker and day, each as one row.
+
+    A bar fills the slot of ``seconds`` it lies in.  A day's slots run from the first to the last that any
+    ticker fills, and all ``tickers`` are expected to fill them.  Only neighbouring bars are
+    compared; a marker just outside the day stands for its edges, so the slots themselves are never listed.
+    """
+    width = F.lit(seconds)
+    slot = (F.floor(F.unix_seconds("date_time") / width) * width).alias("slot")
+    filled = bars.select("ticker", "date", slot).distinct()
+    days = filled.groupBy("date").agg(F.min("slot").alias("first"), F.max("slot").alias("last"))
+    outside = days.select("date", F.explode(F.array(F.col("first") - width, F.col("last") + width)).alias("slot"))
+    edges = outside.select(F.explode(F.array(*map(F.lit, tickers))).alias("ticker"), "date", "slot")
+    following = F.lead("slot").over(Window.partitionBy("ticker", "date").orderBy("slot"))
+    gaps = filled.union(edges).withColumn("next", following).filter(F.col("next") - F.col("slot") > width)
+    return gaps.select(
+        "ticker",
+        "date",
+        F.timestamp_seconds(F.col("slot") + width).alias("gap_start"),
+        F.timestamp_seconds("next").alias("gap_end"),
+        F.floor((F.col("next") - F.col("slot") - width) / width).alias("missing_bars"),
+    )

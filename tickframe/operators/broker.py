@@ -359,3 +359,27 @@ def request_status(requests: DataFrame, responses: list[DataFrame]) -> DataFrame
         "n_status",
         F.coalesce("n_responses", F.lit(0)).cast("long").alias("n_responses"),
     )
+
+
+def reconcile_positions(positions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Reported positions beside the net quantity of filled orders, per account and instrument.
+
+    ``positions`` holds completed position lists, of which the latest row counts.  An order is described
+    by its latest ``open`` row and its quantity by its latest ``status`` row; orders that lack either,
+    have no usable quantity or neither buy nor sell are left out.  A side without anything
+    is null, and counts as 0 in ``difference``.
+    """
+    keys = ["account", "con_id"]
+    reported = positions.groupBy(*keys).agg(finite(F.max_by("position", "seq")).alias("reported"))
+    latest = orders.filter(F.col("kind").isin("open", "status") & (F.col("perm_id") != 0)).groupBy("perm_id").agg(
+        F.max_by(F.struct(*keys, "action"), F.when(F.col("kind") == "open", F.col("seq"))).alias("o"),
+        finite(F.max_by("filled", F.when(F.col("kind") == "status", F.col("seq")))).alias("filled"),
+    )
+    side = F.when(F.col("o.action") == "BUY", 1).when(F.col("o.action") == "SELL", -1)
+    traded = latest.select("o.account", "o.con_id", (side * F.col("filled")).alias("q")).dropna().groupBy(*keys).agg(F.sum("q").alias("traded"))
+    zero = F.lit(0.0)
+    return (
+        reported.dropna(subset=keys)
+        .join(traded, keys, "full")
+        .withColumn("difference", F.coalesce("traded", zero) - F.coalesce("reported", zero))
+    )

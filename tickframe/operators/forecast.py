@@ -76,15 +76,14 @@ def fit_with_history(
     """Boosted trees on one label value, with loss per iteration and early stopping.
 
     Returns the model, ``(iteration, train_loss, val_loss)`` rows and the best
-    iteration.  With validation windows, training ends as soon as their loss
-    stops improving; without them it runs for ``max_iter`` iterations.
+    iteration.  Training ends as soon as the loss on the validation windows
+    stops improving, or that on the training windows if there are no others.
     """
-    gbt = GBTRegressor(featuresCol="features", labelCol="_y", maxIter=max_iter, maxDepth=depth, seed=seed, stepSize=0.1)
-    rows = train.withColumn("_val", F.lit(False))
-    if val is not None:
-        gbt = gbt.setValidationIndicatorCol("_val")
-        rows = rows.unionByName(val.withColumn("_val", F.lit(True)))
-    model = gbt.fit(rows)
+    gbt = GBTRegressor(
+        featuresCol="features", labelCol="_y", maxIter=max_iter, maxDepth=depth, seed=seed, stepSize=0.1, validationIndicatorCol="_val"
+    )
+    monitored = train if val is None else val
+    model = gbt.fit(train.withColumn("_val", F.lit(False)).unionByName(monitored.withColumn("_val", F.lit(True))))
     tr = model.evaluateEachIteration(train, "squared")
     va = model.evaluateEachIteration(val, "squared") if val is not None else [None] * len(tr)
     monitor = va if val is not None else tr

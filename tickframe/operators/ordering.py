@@ -229,3 +229,19 @@ def trailing_range(
 ) -> DataFrame:
     """Aggregates over rows of the same key with ``order_value`` in ``[v - width, v]``."""
     return range_frame(df, keys, order_value, -width, 0, block_width, aggregates)
+
+
+def as_of(
+    probes: DataFrame, rows: DataFrame, keys: Sequence[str], time: str, value: str, block_seconds: int = 3600
+) -> DataFrame:
+    """Each probe with the ``value`` in force at its time: that of the latest row of the same key at or before it.
+
+    ``time`` holds epoch seconds on both sides, and a row has a non-null value.  Probes and rows
+    are sorted together in blocks of time, and only a block's last value is carried to later
+    ones, so a busy key is spread over many tasks.  A probe before all rows gets null.
+    """
+    marked = rows.select(*keys, time, value, F.lit(0).alias("_probe")).unionByName(
+        probes.withColumn("_probe", F.lit(1)), allowMissingColumns=True
+    )
+    filled = forward_fill(marked, keys, [time, "_probe"], F.floor(F.col(time) / F.lit(block_seconds)), [value])
+    return filled.filter(F.col("_probe") == 1).select(*probes.columns, value)

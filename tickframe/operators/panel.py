@@ -7,8 +7,10 @@ its bars are not).  Ordered steps per ticker are blocked by calendar day.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -166,3 +168,37 @@ def wide_to_long(wide: DataFrame, tickers: Sequence[str], arrays: Sequence[str])
     return wide.select("date_time", F.explode(zipped).alias("_x")).select(
         "date_time", F.col("_x.ticker").alias("ticker"), *[F.col(f"_x.{a}").alias(a) for a in arrays]
     )
+
+
+def co_moments(wide: DataFrame, tickers: Sequence[str]) -> DataFrame:
+    """For each pair of tickers, sums over the times of a wide return panel that have no nulls.
+
+    ``sxy``, ``sxx`` and ``syy`` are sums of products of the deviations from the means, ``sdd`` of the
+    squared deviations of the difference.  Each task adds up its own times, so the panel isn't
+    joined with itself and only sums are moved.  Also ``n`` and, for each ticker of the pair, whether
+    its returns ever change (``varies_a``, ``varies_b``).
+    """
+    cells = wide.select(F.posexplode("rets").alias("i", "ret")).groupBy("i")
+    stats = {r["i"]: r for r in cells.agg(F.avg("ret").alias("mean"), (F.min("ret") < F.max("ret")).alias("varies")).collect()}
+    means = np.array([stats[i]["mean"] for i in range(len(tickers))]) if stats else np.zeros(len(tickers))
+    a, b = np.triu_indices(len(tickers), 1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, products, gaps = 0, np.zeros((len(means), len(means))), np.zeros(len(a))
+        for batch in batches:
+            x = batch.column("rets").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1) - means
+            n += len(x)
+            products += x.T @ x
+            for i in range(len(means) - 1):
+                gaps[a == i] += ((x[:, [i]] - x[:, i + 1 :]) ** 2).sum(axis=0)
+        squares = np.diag(products)
+        yield pa.RecordBatch.from_pydict(
+            {"a": a, "b": b, "n": np.full(len(a), n), "sxy": products[a, b], "sxx": squares[a], "syy": squares[b], "sdd": gaps}
+        )
+
+    sums = wide.select("rets").mapInArrow(run, "a long, b long, n long, sxy double, sxx double, syy double, sdd double")
+    names, varies = F.array(*map(F.lit, tickers)), F.array(*[F.lit(bool(stats and stats[i]["varies"])) for i in range(len(tickers))])
+    return sums.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "sxy", "sxx", "syy", "sdd")]).select(
+        F.get(names, F.col("a")).alias("ticker_a"), F.get(names, F.col("b")).alias("ticker_b"),
+        "n", "sxy", "sxx", "syy", "sdd", F.get(varies, F.col("a")).alias("varies_a"), F.get(varies, F.col("b")).alias("varies_b"),
+    )

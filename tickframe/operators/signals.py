@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .bars import bucket_means, fill_bucket_grid, finite
-from .ordering import trailing_range
+from .ordering import as_of, trailing_range
 
 HOUR = 3600
 
@@ -31,6 +31,47 @@ def trailing_extrema(
     )
 
 
+def tick_extrema(
+    df: DataFrame, keys: list[str], epoch_col: str, price_col: str, seconds: int = 300
+) -> DataFrame:
+    """``trailing_extrema`` for rows of which many share a second.
+
+    The extrema of each second are found first and the trailing ones over seconds, so the
+    cost of a row doesn't grow with the number of rows in its trailing window.
+    """
+    by_second = df.groupBy(*keys, epoch_col).agg(F.min(price_col).alias("_low"), F.max(price_col).alias("_high"))
+    trailed = trailing_range(
+        by_second, keys, epoch_col, seconds, max(HOUR, seconds), {"trail_min": F.min("_low"), "trail_max": F.max("_high")}
+    )
+    return df.join(trailed.drop("_low", "_high"), [*keys, epoch_col])
+
+
+def signal_outcomes(signals: DataFrame, per_second: DataFrame, horizons: tuple[int, ...] = (60, 300)) -> DataFrame:
+    """Each signal with the price in force some seconds later and the return in its direction.
+
+    ``price_<h>`` is the request's latest price at or before the signal's second plus ``h``; null if
+    its prices end before that.  ``ret_<h>`` is positive for a gain: a rise after ``BUY``, a fall
+    after ``SELL``.  Every signal is judged on its own; costs are ignored.
+    """
+    prices = per_second.filter(F.col("price").isNotNull()).select(
+        "req_id", F.unix_seconds("second").alias("_at"), F.col("price").alias("_later")
+    )
+    ends = prices.groupBy("req_id").agg(F.max("_at").alias("_end"))
+    probes = signals.select("req_id", "second", "signal", "price", F.explode(F.array(*map(F.lit, horizons))).alias("_h")).withColumn(
+        "_at", F.unix_seconds("second") + F.col("_h")
+    )
+    found = as_of(probes, prices, ["req_id"], "_at", "_later").join(ends, "req_id")
+    later = F.when(F.col("_at") <= F.col("_end"), F.col("_later"))
+    by_signal = found.groupBy("req_id", "second", "signal", "price").agg(
+        *[F.max(F.when(F.col("_h") == h, later)).alias(f"price_{h}") for h in horizons]
+    )
+    side = F.when(F.col("signal") == "BUY", 1.0).otherwise(-1.0)
+    columns = [c for h in horizons for c in (
+        F.col(f"price_{h}"), (side * (F.try_divide(F.col(f"price_{h}"), F.col("price")) - 1)).alias(f"ret_{h}")
+    )]
+    return by_signal.select("req_id", "second", "signal", "price", *columns)
+
+
 def breakout_signals(
     per_second: DataFrame,
     lookback: int = 300,

@@ -15,6 +15,8 @@ batches costs one shuffle by key instead of one job per batch.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -228,6 +230,60 @@ def single_value_report(df: DataFrame, column: Column, value: Any, criteria: Map
     )
 
 
+@dataclass(frozen=True)
+class Edit:
+    """New ``values`` for the rows that match all ``criteria``; with ``single`` only if exactly one row does."""
+
+    criteria: Mapping[str, Any]
+    values: Mapping[str, Any]
+    single: bool = False
+
+
+def apply_edits(df: DataFrame, edits: Sequence[Edit]) -> tuple[DataFrame, list[tuple[int, bool]]]:
+    """Apply ``edits`` in order, each to the result of the one before.
+
+    Returns the table with all its rows, and for each edit how many rows matched and whether it was
+    refused.  Criteria compare exactly and never match a null.  New values are cast to the type of
+    their column, NaN is stored as null.
+
+    The table is read once to count the matches of all edits.  Only a single-row edit that sets
+    a column which a later edit looks at needs its count first, and starts another reading.
+    """
+
+    def typed(name: str, value: Any) -> Column:
+        value = None if isinstance(value, float) and value != value else value
+        return F.lit(value).cast(df.schema[name].dataType)
+
+    def matches(edit: Edit) -> Column:
+        hits = [F.coalesce(F.col(c) == typed(c, v), F.lit(False)) for c, v in edit.criteria.items()]
+        return reduce(Column.__and__, hits, F.lit(True))
+
+    def changed(rows: DataFrame, hit: Column, edit: Edit) -> DataFrame:
+        return rows.withColumns({c: F.when(hit, typed(c, v)).otherwise(F.col(c)) for c, v in edit.values.items()})
+
+    report: list[tuple[int, bool]] = []
+    done = df
+    while len(report) < len(edits):
+        counted, unsure, marks = done, set(), []
+        for i, edit in enumerate(edits[len(report) :]):
+            if unsure & edit.criteria.keys():
+                break
+            marks.append(f"_edit_{i}")
+            counted = counted.withColumn(marks[-1], matches(edit))
+            if edit.single:
+                unsure |= edit.values.keys()
+            else:
+                counted = changed(counted, F.col(marks[-1]), edit)
+        found = counted.agg(*[F.count_if(m).alias(m) for m in marks]).first()
+        for mark in marks:
+            edit = edits[len(report)]
+            refused = edit.single and found[mark] != 1
+            report.append((found[mark], refused))
+            if not refused:
+                done = changed(done.withColumn("_hit", matches(edit)), F.col("_hit"), edit).drop("_hit")
+    return done, report
+
+
 SQL_TYPES = {
     DoubleType: "DOUBLE",
     FloatType: "DOUBLE",

@@ -8,8 +8,9 @@ one typed bar per ticker and time.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.identifiers import compact_ticker
@@ -22,6 +23,7 @@ from ..session import fresh_path, use_utc
 from ..sources import bars as src
 from ..sources.messages import decode_bar_messages as decode
 from ..sources.tables import read_table
+from ..streaming.bar_messages import published_counts, start_counted_publishing
 from ..streaming.live import start_publish_bars
 
 
@@ -273,6 +275,108 @@ FROM c
 """
 
 
+def backfill_gaps(spark: SparkSession, data_dir: str, seconds: int = 5) -> DataFrame:
+    """Ranges of missing bars per ticker and day, to fetch again.
+
+    A day is expected from the first to the last bar that any ticker has on it.
+    """
+    bars = normalized_broker_bars(spark, data_dir)
+    return B.missing_ranges(bars, [t for t, _ in P.ticker_bar_counts(bars)], seconds)
+
+
+BACKFILL_GAPS_SQL = f"""
+WITH b AS (SELECT DISTINCT ticker, date, CAST(epoch(date_time) AS BIGINT) // 5 * 5 AS s FROM ({BROKER_BARS_SQL})),
+d AS (SELECT date, unnest(range(min(s), max(s) + 5, 5)) AS s FROM b GROUP BY date),
+e AS (SELECT t.ticker, d.date, d.s FROM d CROSS JOIN (SELECT DISTINCT ticker FROM b) t),
+m AS (SELECT ticker, date, s FROM e ANTI JOIN b USING (ticker, date, s)),
+g AS (SELECT *, s - 5 * row_number() OVER (PARTITION BY ticker, date ORDER BY s) AS run FROM m)
+SELECT ticker, date, to_timestamp(min(s)) AS gap_start, to_timestamp(max(s) + 5) AS gap_end, count(*) AS missing_bars
+FROM g GROUP BY ticker, date, run
+"""
+
+
+def candle_pages_source(pages: DataFrame, interval_s: int = 60) -> Callable[[DataFrame], DataFrame]:
+    """A fetch function that answers planned chunks from recorded candle pages."""
+    candles = pages.filter(F.col("granularity") == interval_s).select(
+        "page_id", "product", "granularity", "fetched_at", F.explode("candles").alias("_c")
+    )
+
+    def fetch(plan: DataFrame) -> DataFrame:
+        chunks = plan.select("product", "day", F.unix_seconds("chunk_start").alias("start_s"), F.unix_seconds("chunk_end").alias("end_s"))
+        at = F.get("_c", F.lit(0))
+        found = candles.withColumn("day", F.timestamp_seconds(at.cast("long")).cast("date")).join(chunks, ["product", "day"])
+        return found.filter((at >= F.col("start_s")) & (at < F.col("end_s"))).select(
+            "page_id", "product", "granularity", "start_s", "end_s", "fetched_at", F.array("_c").alias("candles")
+        )
+
+    return fetch
+
+
+def load_fetched_candles(plan: DataFrame, fetch: Callable[[DataFrame], DataFrame], table_path: str) -> DataFrame:
+    """Fetch the planned chunks, load their bars and return the bar table.
+
+    ``fetch`` turns the plan into candle pages.  For a remote service,
+    ``lambda plan: sources.bars.fetch_chunks(plan, request, schema, n_tasks, pause_s)`` calls
+    ``request`` for every chunk on the executors.  Candles without six numbers
+    are quarantined.  Loading the same chunks again leaves the table unchanged.
+    """
+    spark = plan.sparkSession
+    fetched = fresh_path(spark, "fetched_candles")
+    fetch(plan).write.parquet(fetched)  # a chunk is fetched once, however often its candles are read
+    pages = spark.read.parquet(fetched)
+
+    def whole(candle: Column) -> Column:
+        return (F.size(candle) >= 6) & F.forall(F.slice(candle, 1, 6), lambda v: v.isNotNull() & ~F.isnan(v))
+
+    usable = pages.withColumn("candles", F.filter("candles", whole))
+    rest = pages.withColumn("candles", F.filter("candles", lambda c: ~F.coalesce(whole(c), F.lit(False))))
+    src.write_quarantine(rest.filter(F.size("candles") > 0), "fetched_candles")
+    bars, _ = src.normalize_candles(usable)
+    src.write_bars(bars, table_path)
+    return src.read_bar_table(spark, table_path)
+
+
+def backfill_fetch(
+    spark: SparkSession, data_dir: str, fetch: Callable[[DataFrame], DataFrame] | None = None, table_path: str | None = None
+) -> DataFrame:
+    """Bars of all crypto products on all days that candle pages start on, fetched chunk by chunk.
+
+    Without a ``fetch`` function of the caller, the recorded pages answer.
+    """
+    use_utc(spark)
+    pages = read_table(spark, data_dir, "candle_pages")
+    path = table_path or fresh_path(spark, "bar_table")
+    first, last = pages.select(F.timestamp_seconds("start_s").cast("date").alias("d")).agg(F.min("d"), F.max("d")).first()
+    if first is None:
+        return spark.createDataFrame([], BARS).select(*BAR_COLUMNS)
+    plan = backfill_plan(spark, data_dir, first, last + dt.timedelta(days=1))
+    return load_fetched_candles(plan, fetch or candle_pages_source(pages), path)
+
+
+BACKFILL_FETCH_SQL = """
+WITH e AS (
+  SELECT page_id, product, fetched_at, unnest(candles) AS c FROM candle_pages
+  WHERE granularity = 60 AND product IN (SELECT contract.symbol FROM instruments WHERE contract.secType = 'CRYPTO')
+), ok AS (
+  SELECT *, lower(replace(product, '-', '')) AS ticker, CAST(c[1] AS BIGINT) AS s FROM e
+  WHERE len(c) >= 6 AND len(list_filter(c[1:6], lambda v: v IS NOT NULL)) = 6
+    AND CAST(to_timestamp(c[1]) AS DATE) BETWEEN (SELECT CAST(to_timestamp(min(start_s)) AS DATE) FROM candle_pages)
+                                             AND (SELECT CAST(to_timestamp(max(start_s)) AS DATE) FROM candle_pages)
+), r AS (SELECT *, row_number() OVER (PARTITION BY ticker, s ORDER BY fetched_at DESC, page_id DESC, c[5] DESC) AS rn FROM ok)
+SELECT to_timestamp(s) AS date_time, c[4] AS open, c[3] AS high, c[2] AS low, c[5] AS close, c[6] AS volume,
+       CAST(NULL AS BIGINT) AS bar_count, CAST(NULL AS DOUBLE) AS average, ticker, CAST(to_timestamp(s) AS DATE) AS date
+FROM r WHERE rn = 1
+"""
+
+
+def publish_bar_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored bar table replayed as a stream of messages, counted per ticker, day and micro-batch."""
+    root = fresh_path(spark, "bar_stream")
+    src.write_bars(normalized_broker_bars(spark, data_dir), f"{root}/bars")
+    start_counted_publishing(spark, f"{root}/bars", f"{root}/sink", f"{root}/checkpoint").awaitTermination()
+    return published_counts(spark, f"{root}/sink")
+
+
 def realtime_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real-time 5-second bars in the bar schema with ticker and bar kind."""
     use_utc(spark)

@@ -77,6 +77,29 @@ WHERE kind = 'position' AND snapshot <= (SELECT count(*) FROM account_events WHE
 """
 
 
+def reconcile_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported position, net filled quantity and their difference per account and instrument."""
+    orders = _read(spark, data_dir, "order_events", ["seq", "kind", "perm_id", "account", "con_id", "action", "filled"])
+    return BK.reconcile_positions(position_snapshots(spark, data_dir), orders)
+
+
+RECONCILE_POSITIONS_SQL = f"""
+WITH r AS (
+  SELECT account, con_id, arg_max_null(CASE WHEN isnan(position) THEN NULL ELSE position END, seq) AS reported
+  FROM ({POSITION_SNAPSHOTS_SQL}) WHERE account IS NOT NULL AND con_id IS NOT NULL GROUP BY ALL),
+v AS (SELECT * FROM order_events WHERE perm_id IS NOT NULL AND perm_id <> 0),
+o AS (SELECT perm_id, arg_max(struct_pack(account, con_id, action), seq) AS o FROM v WHERE kind = 'open' GROUP BY perm_id),
+s AS (SELECT perm_id, arg_max_null(filled, seq) AS filled FROM v WHERE kind = 'status' GROUP BY perm_id),
+t AS (
+  SELECT o.account AS account, o.con_id AS con_id, sum(CASE o.action WHEN 'BUY' THEN filled ELSE -filled END) AS traded
+  FROM o JOIN s USING (perm_id)
+  WHERE o.action IN ('BUY', 'SELL') AND filled IS NOT NULL AND NOT isnan(filled) AND o.account IS NOT NULL AND o.con_id IS NOT NULL
+  GROUP BY ALL)
+SELECT account, con_id, reported, traded, coalesce(traded, 0) - coalesce(reported, 0) AS difference
+FROM r FULL JOIN t USING (account, con_id)
+"""
+
+
 def account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary rows of account-summary requests that completed."""
     return BK.account_summary(_read(spark, data_dir, "account_events"))

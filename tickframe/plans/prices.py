@@ -8,6 +8,8 @@ key that occurs more than once is quarantined.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -223,3 +225,32 @@ def append_prices_checked(spark: SparkSession, data_dir: str, table_path: str |
             batch.write.mode("append").parquet(path)
         results.append((r["load_id"], r["n"] if ok else -1))
     return spark.createDataFrame(results, "load_id bigint, result bigint")
+
+
+#: A load without usable prices, and a corrected quote.
+PRICE_EDITS = (
+    TB.Edit({"load_id": 3}, {"mid": float("nan"), "nav": float("nan")}),
+    TB.Edit({"load_id": 0, "date": "2030-01-07", "asset_id": "ast0000000003"}, {"mid": "101.25", "nav": "101.5"}, single=True),
+)
+
+
+def correct_prices(spark: SparkSession, data_dir: str, edits: Sequence[TB.Edit] = PRICE_EDITS) -> DataFrame:
+    """All stored prices after a list of edits.
+
+    How many rows each edit matched and whether it was refused is kept in the shared folder.
+    """
+    table, report = TB.apply_edits(_loads(spark, data_dir), edits)
+    rows = [(i, n, refused) for i, (n, refused) in enumerate(report, 1)]
+    spark.createDataFrame(rows, "edit int, matches long, refused boolean").write.parquet(fresh_path(spark, "price_edits"))
+    return table
+
+
+CORRECT_PRICES_SQL = """
+WITH a AS (
+  SELECT load_id, date, asset_id, CASE WHEN load_id = 3 THEN NULL ELSE mid END AS mid, CASE WHEN load_id = 3 THEN NULL ELSE nav END AS nav
+  FROM price_loads
+), b AS (
+  SELECT *, coalesce(load_id = 0 AND date = DATE '2030-01-07' AND asset_id = 'ast0000000003', false) AS hit FROM a
+), c AS (SELECT *, hit AND count(*) FILTER (hit) OVER () = 1 AS set FROM b)
+SELECT load_id, date, asset_id, CASE WHEN set THEN 101.25 ELSE mid END AS mid, CASE WHEN set THEN 101.5 ELSE nav END AS nav FROM c
+"""

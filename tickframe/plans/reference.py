@@ -8,6 +8,8 @@ are reduced by key before they meet it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -260,3 +262,27 @@ SELECT DISTINCT con_id, contract.symbol AS "contract.symbol", contract.secType A
        underSecType, realExpirationDate
 FROM (SELECT DISTINCT * FROM instruments) WHERE contract.secType IN ('FUT', 'CONTFUT')
 """
+
+
+DETAIL_PATHS = (
+    "marketName", "minTick", "contract.conId", "contract.symbol", "contract.secType", "contract.localSymbol",
+    "contract.deltaNeutralContract.conId", "contract.deltaNeutralContract.delta", "contract.deltaNeutralContract.price",
+)
+
+
+def flatten_details(spark: SparkSession, data_dir: str, paths: Sequence[str] = DETAIL_PATHS) -> DataFrame:
+    """Nested contract records with one column for each dotted path, named with ``_`` for each dot."""
+    records = read_table(spark, data_dir, "contract_details")
+    flat = flatten_paths(records, ["record_id", *(f"details.{p}" for p in paths)])
+    return flat.toDF("record_id", *(p.replace(".", "_") for p in paths))
+
+
+FLATTEN_DETAILS_SQL = """
+SELECT record_id, details.marketName AS marketName, details.minTick AS minTick, details.contract.conId AS contract_conId,
+       details.contract.symbol AS contract_symbol, details.contract.secType AS contract_secType,
+       details.contract.localSymbol AS contract_localSymbol,
+       details.contract.deltaNeutralContract.conId AS contract_deltaNeutralContract_conId,
+       details.contract.deltaNeutralContract.delta AS contract_deltaNeutralContract_delta,
+       details.contract.deltaNeutralContract.price AS contract_deltaNeutralContract_price
+FROM contract_details
+"""

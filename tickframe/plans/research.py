@@ -92,6 +92,32 @@ SELECT date_time, ticker, close, ret FROM r WHERE date_time IN (SELECT date_time
 """
 
 
+def screen_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pairs of tickers with the correlation of their returns and the spread of the difference."""
+    panel = research_panel(spark, data_dir)
+    sums = P.co_moments(panel.wide, panel.tickers)
+    correlation = F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))
+    return sums.select(
+        "ticker_a",
+        "ticker_b",
+        "n",
+        F.when((F.col("n") >= 2) & F.col("varies_a") & F.col("varies_b"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation))).alias("correlation"),
+        F.when(F.col("n") >= 2, F.sqrt(F.col("sdd") / (F.col("n") - 1))).alias("spread_std"),
+    )
+
+
+SCREEN_PAIRS_SQL = f"""
+WITH p AS ({PRICE_RETURN_PANEL_SQL}),
+t AS (SELECT DISTINCT ticker FROM ({BROKER_BARS_SQL})),
+k AS (SELECT a.ticker AS ticker_a, b.ticker AS ticker_b FROM t a JOIN t b ON a.ticker < b.ticker)
+SELECT ticker_a, ticker_b, count(x.ret) AS n,
+       CASE WHEN count(x.ret) >= 2 AND min(x.ret) < max(x.ret) AND min(y.ret) < max(y.ret) THEN corr(x.ret, y.ret) END AS correlation,
+       stddev_samp(x.ret - y.ret) AS spread_std
+FROM k LEFT JOIN p x ON x.ticker = ticker_a LEFT JOIN p y ON y.ticker = ticker_b AND y.date_time = x.date_time
+GROUP BY ALL
+"""
+
+
 def pivot_close_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per time with the closes of the tickers that have a bar then."""
     return P.pivot_closes(normalized_broker_bars(spark, data_dir)).select("date_time", "closes", "n_tickers")

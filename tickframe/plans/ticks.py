@@ -165,7 +165,7 @@ WHERE pos < 100
 def trailing_extrema(spark: SparkSession, data_dir: str, seconds: int = 300) -> DataFrame:
     """Least and greatest trade price over the trailing five minutes at every trade."""
     trades = B.trade_ticks(_ticks(spark, data_dir, TICK_COLUMNS_FOR_TRADES))
-    out = S.trailing_extrema(trades, ["req_id"], "in_time", "price", seconds)
+    out = S.tick_extrema(trades, ["req_id"], "in_time", "price", seconds)
     return out.select("seq", "req_id", "event_time", "price", "trail_min", "trail_max")
 
 
@@ -214,6 +214,29 @@ WHERE epoch(second) >= epoch(first_second) + 300
 """
 
 
+def breakout_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every breakout signal with the return in its direction one and five minutes later."""
+    per_second = last_tick_per_second(spark, data_dir)
+    return S.signal_outcomes(S.breakout_signals(per_second), per_second)
+
+
+_OUTCOME = """(SELECT p.price FROM p WHERE p.req_id = s.req_id AND epoch(p.second) <= epoch(s.second) + {h}
+         AND epoch(s.second) + {h} <= (SELECT max(epoch(second)) FROM p WHERE p.req_id = s.req_id)
+        ORDER BY p.second DESC LIMIT 1)"""
+
+BREAKOUT_OUTCOMES_SQL = f"""
+WITH p AS (SELECT * FROM ({LAST_TICK_PER_SECOND_SQL}) WHERE price IS NOT NULL),
+o AS (
+  SELECT req_id, second, signal, price, {_OUTCOME.format(h=60)} AS price_60, {_OUTCOME.format(h=300)} AS price_300
+  FROM ({BREAKOUT_SIGNALS_SQL}) s
+)
+SELECT req_id, second, signal, price,
+       price_60, CASE signal WHEN 'BUY' THEN 1 ELSE -1 END * (price_60 / nullif(price, 0) - 1) AS ret_60,
+       price_300, CASE signal WHEN 'BUY' THEN 1 ELSE -1 END * (price_300 / nullif(price, 0) - 1) AS ret_300
+FROM o
+"""
+
+
 def attach_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tick with the symbol of its own request."""
     ticks = _ticks(spark, data_dir, ["seq", "req_id"])

@@ -9,6 +9,8 @@ they touch and leaves the table unchanged.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,7 +98,7 @@ def normalize_candles(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Each candle is ``[epoch_s, low, high, open, close, volume]``.  Adjacent
     pages share a boundary candle and a page may be fetched twice; per ticker
-    and time the candle of the latest fetch (then the greatest page id) wins.
+    and time the candle of the latest fetch (then the greatest page id and close) wins.
     Candles with fewer than six numbers go to quarantine.
     """
     exploded = pages.select(
@@ -111,7 +113,7 @@ def normalize_candles(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = good.select(
         compact_ticker("product").alias("ticker"),
         F.timestamp_seconds(c[0].cast("long")).alias("date_time"),
-        F.struct("fetched_at", "page_id").alias("_rank"),
+        F.struct("fetched_at", "page_id", c[4].alias("close")).alias("_rank"),
         F.struct(c[3].alias("open"), c[2].alias("high"), c[1].alias("low"), c[4].alias("close"), c[5].alias("volume")).alias(
             "_v"
         ),
@@ -185,24 +187,28 @@ def write_quarantine(rows: DataFrame, name: str) -> str:
     return path
 
 
-def fetch_chunks(plan: DataFrame, fetch, schema: str, n_tasks: int | None = None) -> DataFrame:
+def fetch_chunks(plan: DataFrame, fetch, schema: str, n_tasks: int | None = None, pause_s: float = 0) -> DataFrame:
     """Run ``fetch`` for every planned request on the executors.
 
     ``fetch(row: dict) -> pandas.DataFrame`` returns the rows of one request
     (for candles: ``page_id, product, granularity, start_s, end_s,
     fetched_at, candles``), matching ``schema``.  The plan is spread over
     ``n_tasks`` tasks, which caps how many requests run at once against the
-    remote service; the rows then go through the same normalizer as stored
+    remote service, and a task waits ``pause_s`` seconds between two of them; the rows then go through the same normalizer as stored
     pages, so a repeated backfill of the same chunks gives the same bars.
     """
-    import pandas as pd
+
 
     def run(batches):
+        first = True
         for pdf in batches:
-            parts = [fetch(r) for r in pdf.to_dict("records")]
-            parts = [p for p in parts if p is not None and len(p)]
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
+            for request in pdf.to_dict("records"):
+                if not first:
+                    time.sleep(pause_s)
+                first = False
+                rows = fetch(request)
+                if rows is not None and len(rows):
+                    yield rows
 
     spread = plan.repartition(n_tasks) if n_tasks else plan
     return spread.mapInPandas(run, schema)

@@ -19,6 +19,7 @@ PAYLOAD = StructType(
     + [StructField(n, DoubleType()) for n in ["open", "high", "low", "close", "volume"]]
     + [StructField("bar_count", DoubleType()), StructField("average", DoubleType()), StructField("ticker", StringType())]
 )
+WRAPPED = StructType([StructField("bar", PAYLOAD)])
 STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 BAR_FIELDS = ["open", "high", "low", "close", "volume", "bar_count", "average"]
 
@@ -32,11 +33,12 @@ def decode_bar_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     ignored; text after the object is not.
     """
     text = F.col("data").cast("string")
-    # As the only item of an array, an object with anything after it does not parse or is not alone.
+    # Text after the object can close one of these wrappings, but not both.
     items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(PAYLOAD), STRICT)
-    parsed = messages.withColumn("_items", F.when(F.is_valid_utf8(text), items)).withColumn(
-        "_j", F.when(F.size("_items") == 1, F.col("_items")[0])
-    ).withColumn(
+    whole = F.from_json(F.concat(F.lit('{"bar":'), text, F.lit("}")), WRAPPED, STRICT)["bar"]
+    alone = F.is_valid_utf8(text) & (F.size(items) == 1) & whole["open"].isNotNull()
+    # Exploding a single item keeps the parsed message, where a plain column would be parsed again for every field.
+    parsed = messages.withColumn("_j", F.explode(F.array(F.when(alone, items[0])))).withColumn(
         "_t", F.try_to_timestamp(F.col("_j.date_time"), F.lit(MESSAGE_TIME_FORMAT))
     )
     present = [F.col(f"_j.{f.name}").isNotNull() for f in PAYLOAD.fields]
