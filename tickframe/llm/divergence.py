@@ -39,6 +39,7 @@ ENOUGH = -1
 TERMS_TOGETHER = 4096
 #: Smoothed frequencies are parts of this whole.
 WHOLE = 1_000_000_000
+#: Counts below this can be multiplied by ``WHOLE`` as long numbers.
 MOST_LONG = 9_000_000_000
 #: Letters: A to Z and a to z, and every character that isn't ASCII.
 TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
@@ -71,27 +72,6 @@ def merge_counts(rows: pa.Table, least_docs: int) -> pa.Table:
     return kept.append_column("doc", pa.array(doc)).append_column("n", pa.array(np.concatenate([*sums, totals])))
 
 
-def packed(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-    """Counts with one row for each word of a language, as lists."""
-    lang, word = (rows.column(c).combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64) for c in ("lang", "word"))
-    own = (lang << 32) + word
-    order = np.argsort(own, kind="stable")
-    first = np.flatnonzero(np.diff(own[order], prepend=-1) != 0)
-    offsets = pa.array(np.append(first, len(order)), pa.int32())
-    rows = rows.take(pa.array(order)).combine_chunks()
-    names = rows.select(["lang", "word"]).take(pa.array(first)).combine_chunks()
-    lists = [pa.ListArray.from_arrays(offsets, rows.column(c).combine_chunks()) for c in ("source", "doc", "n")]
-    yield from pa.Table.from_arrays([*names.columns, *lists], ["lang", "word", "source", "doc", "n"]).to_batches(max_chunksize=10_000)
-
-
-def unpacked(rows: pa.Table | pa.RecordBatch) -> pa.Table:
-    """Counts with one row for each element of the lists."""
-    lists = [pa.chunked_array([rows.column(c)]) if isinstance(rows, pa.RecordBatch) else rows.column(c) for c in ("source", "doc", "n")]
-    row = np.repeat(np.arange(len(rows)), pc.list_value_length(lists[0]).to_numpy().astype(np.int64))
-    names = rows.select(["lang", "word"]).take(pa.array(row))
-    return pa.Table.from_arrays([*names.columns, *(pc.list_flatten(c) for c in lists)], ["lang", "word", "source", "doc", "n"])
-
-
 def _chunk_counts(least_docs: int) -> Callable:
     """How often each source has each chunk, over many documents of a task."""
 
@@ -116,10 +96,10 @@ def _chunk_counts(least_docs: int) -> Callable:
                 merged = merge_counts(pa.concat_tables(held), least_docs)
                 held = [merged]
                 if len(merged) >= GATHERED // 2:
-                    yield from packed(merged)
+                    yield from merged.sort_by("doc").to_batches()
                     held = []
         if held:
-            yield from packed(merge_counts(pa.concat_tables(held), least_docs))
+            yield from merge_counts(pa.concat_tables(held), least_docs).sort_by("doc").to_batches()
 
     return run
 
@@ -144,8 +124,8 @@ def _cut_chunks(least_docs: int) -> Callable:
             begin = np.cumsum(size) - size
             which = np.repeat(begin[of] - np.cumsum(size[of]) + size[of], size[of]) + np.arange(len(row))
             words = pa.array([t for terms_of in cut for t in terms_of], pa.string()).take(pa.array(which))
-            rows = pa.Table.from_batches([batch.drop_columns(["word"]).take(pa.array(row))]).append_column("word", words)
-            yield from packed(merge_counts(unpacked(rows.combine_chunks()), least_docs))
+            rows = pa.Table.from_batches([batch.select(["lang", "source", "doc", "n"]).take(pa.array(row))])
+            yield from merge_counts(rows.append_column("word", words), least_docs).to_batches()
 
     return run
 
@@ -155,8 +135,8 @@ def _common_terms(least_docs: int) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, _ in whole_groups(batches, ["lang", "word"]):
-            merged = merge_counts(unpacked(table), least_docs)
-            yield from merged.select(["lang", "source", "word", "n", "doc"]).filter(pc.equal(merged.column("doc"), ENOUGH)).drop(["doc"]).to_batches()
+            merged = merge_counts(table, least_docs)
+            yield from merged.filter(pc.equal(merged.column("doc"), ENOUGH)).drop(["doc"]).to_batches()
 
     return run
 
@@ -166,7 +146,7 @@ def term_counts(docs: DataFrame, least_docs: int) -> DataFrame:
 
     ``docs`` has the text columns ``text``, ``lang`` and ``source`` without nulls.
     """
-    fields = "lang string, word string, source array<string>, doc array<long>, n array<long>"
+    fields = "lang string, source string, word string, doc long, n long"
     numbered = docs.withColumn("doc", F.monotonically_increasing_id())
     chunks = numbered.mapInArrow(_chunk_counts(least_docs), fields)
     # Sorting by a hash first spares most comparisons of text.

@@ -28,7 +28,7 @@ from .text import sorted_groups, text_slices
 #: sequence at most.
 PACKED_TOGETHER = 32768
 #: Bytes of the words and ids that a worker remembers, and what each entry takes besides.
-KNOWN_BYTES, ENTRY_BYTES = 320 << 20, 110
+KNOWN_BYTES, ENTRY_BYTES = 640 << 20, 110
 #: Lower-case letters that no normalization changes, then punctuation other than an apostrophe.
 COMMON_WORD = re.compile(r"([a-zß-öø-ÿа-яё]+)([!-&(-/:-@\[-`{-~]*)")
 
@@ -53,10 +53,10 @@ class WordEncoder(dict):
     merges, which takes a third of the time.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, most: int = KNOWN_BYTES) -> None:
         from tokenizers import Tokenizer
 
-        self.held = 0
+        self.held, self.most = 0, most
         self.tokenizer = Tokenizer.from_str(definition)
         self.by_word = self._ids("One two.\n") == self._ids("One") + self._ids("two.")
         self.plain = False
@@ -73,7 +73,7 @@ class WordEncoder(dict):
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: bytes) -> bytes:
-        if self.held >= KNOWN_BYTES:
+        if self.held >= self.most:
             self.clear()
             self.held = 0
         text = word.decode()
@@ -99,10 +99,10 @@ class WordEncoder(dict):
 _encoders: dict[int, WordEncoder] = {}
 
 
-def _tokenize(definition, length: int, end_id: int) -> Callable:
+def _tokenize(definition, length: int, end_id: int, known_bytes: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = zlib.crc32(definition.value.encode())
-        encoder = _encoders.get(key) or _encoders.setdefault(key, WordEncoder(definition.value))
+        encoder = _encoders.get(key) or _encoders.setdefault(key, WordEncoder(definition.value, known_bytes))
         end = np.array([end_id], "<u4").tobytes()
         for rows, texts in text_slices(batches):
             of, piece, ids = [], [], []
@@ -128,7 +128,8 @@ def _tokenize(definition, length: int, end_id: int) -> Callable:
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text", length: int = 2048, end_id: int = 0
+    docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text", length: int = 2048, end_id: int = 0,
+    known_bytes: int = KNOWN_BYTES,
 ) -> DataFrame:
     """The token ids of every text in pieces: id, ``piece``, ``start``, ``length`` and ``ids``.
 
@@ -136,12 +137,13 @@ def token_pieces(
     A text's ids end with ``end_id``.  Only texts of more than ``length`` ids
     are cut.  ``ids`` holds little-endian unsigned 32-bit numbers.  A null or
     empty text is its end id alone; repeated rows give repeated pieces.
+    A worker remembers words in up to ``known_bytes`` of memory, which saves time.
     """
     with open(tokenizer, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
     return (
         docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-        .mapInArrow(_tokenize(definition, length, end_id), "id long, piece int, start long, length long, ids binary")
+        .mapInArrow(_tokenize(definition, length, end_id, known_bytes), "id long, piece int, start long, length long, ids binary")
         .withColumnRenamed("id", id_column)
     )
 

@@ -34,6 +34,8 @@ CONTEXT_WORDS = 10
 LEAST_CONTEXTS = 3
 #: Share of an entity's information at which a term is generalised, and removed.
 GENERALISE, REMOVE = 0.8, 0.9
+#: Most entities that can lie within ``CONTEXT`` of one term, as the shortest takes five characters.
+CROWD = 2 * CONTEXT // 5
 #: Bits of the filter that finds judged terms in all texts.
 FILTER_BITS = 20
 
@@ -201,10 +203,13 @@ def private_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     information = -F.log(F.col("n_entity") / F.lit(float(max(total, 2))))
     # With more contexts than this, a term's disclosure stays below the threshold.
     most = F.ceil(F.col("n_both") * F.exp((1 - GENERALISE) * information)) + 1
+    # Words that entities everywhere have around them show too many contexts already and need no search.
+    around = contexts.groupBy("term").agg((F.count_distinct("context") / CROWD).alias("n_around"))
+    pairs = pairs.join(entities, "entity").withColumn("most", most).join(around, "term").where("n_around <= most")
+    pairs = stored(pairs.drop("n_around"), "judged-terms")
     cells = (
-        pairs.join(entities, "entity")
-        .groupBy(F.shiftrightunsigned("term", 64 - FILTER_BITS).alias("cell"))
-        .agg(F.max(F.least(most, F.lit(2**62))).cast("long").alias("most"))
+        pairs.groupBy(F.shiftrightunsigned("term", 64 - FILTER_BITS).alias("cell"))
+        .agg(F.max(F.least("most", F.lit(2**62))).cast("long").alias("most"))
         .toArrow()  # at most 2**FILTER_BITS rows
     )
     limits = np.zeros(1 << FILTER_BITS, np.int64)
@@ -218,7 +223,6 @@ def private_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     )
     revealing = (
         pairs.join(terms, "term")
-        .join(entities, "entity")
         .withColumn("given", F.log(F.least(F.lit(1.0), F.col("n_both") / F.col("n_term"))))
         .withColumn("disclosure", 1 + F.col("given") / information)
         .where(F.col("disclosure") >= GENERALISE)
