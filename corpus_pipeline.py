@@ -60,7 +60,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces of all documents with their places in sequences of 2048 tokens."""
-    return pack_pieces(token_pieces(docs, tokenizer_path(), length=2048), tokens=2048)
+    # The stages before leave their own memory in the workers, so fewer words are remembered here.
+    return pack_pieces(token_pieces(docs, tokenizer_path(), length=2048, known_bytes=256 << 20), tokens=2048)
 
 
 STAGES = [
