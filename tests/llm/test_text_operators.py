@@ -273,6 +273,7 @@ def test_texts_without_an_id_are_hidden_too(spark):
 def test_frequent_terms_are_counted_far_enough(spark, monkeypatch, slices):
     """Made up: one term is as frequent beside the address as elsewhere, another only stands there."""
     monkeypatch.setattr(text, "SLICE_BYTES", slices)
+    monkeypatch.setattr(privacy, "GATHERED", slices // 100)
     rows = [(i, f"word{i} quentin and common wrote from q.smith@example.com about item{i}") for i in range(5)]
     rows += [(100 + i, " ".join(f"x{i}y{j} common" for j in range(200))) for i in range(30)]
     hidden = privacy.hide_private(spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)).collect()

@@ -36,6 +36,8 @@ LEAST_CONTEXTS = 3
 GENERALISE, REMOVE = 0.8, 0.9
 #: Most entities that can lie within ``CONTEXT`` of one term, as the shortest takes five characters.
 CROWD = 2 * CONTEXT // 5
+#: Contexts that a task gathers before it looks for equal ones.
+GATHERED = 1 << 16
 #: Bits of the filter that finds judged terms in all texts.
 FILTER_BITS = 20
 
@@ -143,34 +145,47 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _term_contexts(most: np.ndarray) -> Callable:
-    """The different contexts of each judged term.
+    """The different contexts of each judged term in the texts of a task.
 
     ``most`` says, by the first bits of a term's hash, beyond how many contexts it can't reveal
-    anything.  Once some texts show more, the exact number no longer matters, so a task goes on
-    with one more than that and then leaves the term out.
+    anything.  Past that the exact number no longer matters, so a task goes up to one more and
+    then leaves the term out.
     """
 
+    def limits(terms: np.ndarray) -> np.ndarray:
+        return most[(terms >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
+
+    def merged(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Different pairs of term and context, as far as they matter, and the terms that need no more."""
+        pairs = np.concatenate(parts)
+        pairs = pairs[np.lexsort(pairs.T[::-1])]
+        pairs = pairs[np.append(True, (pairs[1:] != pairs[:-1]).any(axis=1))[: len(pairs)]]
+        first = np.append(True, pairs[1:, 0] != pairs[:-1, 0])[: len(pairs)]
+        at = np.arange(len(pairs))
+        rank, limit = at - np.maximum.accumulate(np.where(first, at, 0)), limits(pairs[:, 0])
+        return pairs[rank <= limit], pairs[rank == limit, 0]
+
+    def batch(pairs: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"term": pairs[:, 0].view(np.int64), "context": pairs[:, 1].view(np.int64)})
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = np.zeros(0, np.uint64)
+        common, held, new = np.zeros(0, np.uint64), np.zeros((0, 2), np.uint64), []
         for _, texts in text_slices(batches):
             found = find_words(texts, NOT_ALPHANUMERIC, lower=True)
             keys = found.keys()
-            at = np.flatnonzero(most[(keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
+            at = np.flatnonzero(limits(keys))
             at = at[~np.isin(keys[at], common)]
             of = np.searchsorted(found.first, at, "right") - 1
             low = np.maximum(at - CONTEXT_WORDS, found.first[of])
             high = np.minimum(at + CONTEXT_WORDS + 1, found.first[of + 1])
-            terms, contexts = keys[at], window_keys(keys, low, high)
-            order = np.lexsort((contexts, terms))
-            terms, contexts = terms[order], contexts[order]
-            new = np.append(True, (terms[1:] != terms[:-1]) | (contexts[1:] != contexts[:-1]))[: len(terms)]
-            terms, contexts = terms[new], contexts[new]
-            first = np.append(True, terms[1:] != terms[:-1])[: len(terms)]
-            rank = np.arange(len(terms)) - np.maximum.accumulate(np.where(first, np.arange(len(terms)), 0))
-            limit = most[(terms >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
-            common = np.union1d(common, terms[rank == limit])
-            pairs = np.column_stack([terms, contexts])[rank <= limit].view(np.int64)
-            yield pa.RecordBatch.from_pydict({"term": pairs[:, 0], "context": pairs[:, 1]})
+            new.append(np.column_stack([keys[at], window_keys(keys, low, high)]))
+            if sum(map(len, new)) >= GATHERED:
+                held, enough = merged([held, *new])
+                common, new = np.union1d(common, enough), []
+                if len(held) >= 8 * GATHERED:
+                    yield batch(held)
+                    held = held[:0]
+        yield batch(merged([held, *new])[0])
 
     return run
 
