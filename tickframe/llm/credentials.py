@@ -20,21 +20,30 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .arrays import earlier_sums, let
 from .storage import stored
 
-#: A candidate: 12 or more characters of keys and encodings, a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}"
 #: Characters before a candidate whose words are its neighbours.
 NEIGHBOURS = 48
 #: Names that credentials are assigned to.
 NAMES = "pass(?:word|wd|phrase)?|pwd|secret|token|api_?key|access_?key|auth|credentials?|bearer|private_?key"
+#: A name that a value is assigned to, up to the value.
+ASSIGNED = rf"(?<![A-Za-z])(?i:{NAMES})[\"']?\s*+[=:]\s*+[\"']?"
+#: A candidate is any value assigned to such a name, up to the closing quote if it has an opening one, ...
+VALUE = r"""(?:(?<=")[^"\r\n]+|(?<=')[^'\r\n]+|[^\s"'<>,;]+)"""
+#: ... or 12 or more characters of keys and encodings, a digit among them, unless they end in the name of a value.
+KEY = (
+    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+"
+    rf"(?<!(?<![A-Za-z])(?i:{NAMES})(?=[\"']?\s{{0,9}}[=:]))"
+)
+CANDIDATE = f"{ASSIGNED}{VALUE}|{KEY}"
 #: Words that name harmless strings.
 HARMLESS = "sha\\d*|md5|hash|commit|checksum|digest|uuid|guid|id|version|build|card|phone|tel|isbn|order|example|sample|dummy"
 #: Fixed beginnings of issued keys.
 ISSUED = "(?:AKIA|ASIA)[A-Z0-9]{16}$|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-|sk_live_|AIza[A-Za-z0-9_-]{35}$"
 
-#: Most frequent words of the collection that make the dictionary.
-DICTIONARY = 500
+#: Words in the dictionary make up at least one in this many of the collection, so there are no more than that.
+DICTIONARY = 5_000
 #: Most findings that the forest learns from.
 LEARNED_FINDINGS = 20_000
 FEATURES = [
@@ -47,42 +56,56 @@ def candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
 
     ``start`` counts characters from 0.  Null and empty texts have none.
     """
-    hits = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
     rows = docs.select(
         F.col(id_column).alias("id"), F.col(path_column).cast("string").alias("path"), F.col(text_column).alias("text")
     )
-    parts = rows.where(F.col("text").rlike(CANDIDATE)).select(
-        "id", "path", hits.alias("hits"), F.split("text", CANDIDATE, -1).alias("gaps")
-    )
-    found = F.arrays_zip(F.slice("gaps", F.lit(1), F.size("hits")).alias("gap"), F.col("hits").alias("hit"))
+    hits = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
+    parts = let(hits, lambda hits: F.zip_with(
+        F.slice(F.split("text", CANDIDATE, -1), F.lit(1), F.size(hits)),
+        hits,
+        lambda gap, hit: F.struct(F.length(gap).alias("skip"), F.right(gap, F.lit(NEIGHBOURS)).alias("before"), hit.alias("hit")),
+    ))
+    placed = let(parts, lambda parts: F.zip_with(
+        parts,
+        earlier_sums(F.transform(parts, lambda x: x["skip"] + F.length(x["hit"]))),
+        lambda x, sum: F.struct((sum + x["skip"]).alias("at"), x["before"].alias("before"), x["hit"].alias("hit")),
+    ))
+    name = F.regexp_extract("hit", f"^{ASSIGNED}(?={VALUE})", 0)
     return (
-        parts.select("id", "path", F.posexplode(found).alias("n", "x"), F.transform("gaps", F.length).alias("g"), F.transform("hits", F.length).alias("h"))
+        rows.where(F.col("text").rlike(CANDIDATE))
+        .select("id", "path", F.explode(placed).alias("x"))
+        .select("id", "path", "x.*")
+        .withColumn("name", name)
         .select(
             "id",
             "path",
-            (_sum(F.slice("g", F.lit(1), F.col("n") + 1)) + _sum(F.slice("h", F.lit(1), F.col("n")))).cast("long").alias("start"),
-            F.col("x.hit").alias("secret"),
-            F.lower(F.right(F.col("x.gap"), F.lit(NEIGHBOURS))).alias("before"),
+            (F.col("at") + F.length("name")).alias("start"),
+            F.substring("hit", F.length("name") + 1, F.length("hit")).alias("secret"),
+            F.lower(F.right(F.concat("before", "name"), F.lit(NEIGHBOURS))).alias("before"),
         )
     )
 
 
-def _sum(lengths: Column) -> Column:
-    return F.aggregate(lengths, F.lit(0), lambda a, b: a + b)
-
-
 def dictionary(docs: DataFrame, text_column: str = "text") -> list[str]:
-    """The most frequent words of four or more letters in all texts."""
+    """The frequent words of four or more letters in all texts."""
     words = docs.select(F.explode(F.regexp_extract_all(text_column, F.lit("(?<![A-Za-z])[a-z]{4,12}(?![A-Za-z0-9])"), F.lit(0))).alias("word"))
-    rows = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY).collect()
-    return [row["word"] for row in rows]
+    counts = stored(words.groupBy("word").count(), "word-counts")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    rows = counts.where(F.col("count") * DICTIONARY >= total).select("word").collect()  # at most DICTIONARY rows
+    return sorted(row["word"] for row in rows)
+
+
+def _any_of(words: list[str]) -> str:
+    """A pattern of all words, the longer first, that looks at those with the same first letter only."""
+    by_letter = {letter: [w[1:] for w in words if w[0] == letter] for letter in sorted({w[0] for w in words})}
+    return "|".join(f"{x}(?:{'|'.join(sorted(rest, key=lambda w: (-len(w), w)))})" for x, rest in by_letter.items()) or "(?!)"
 
 
 def features(found: DataFrame, words: list[str]) -> DataFrame:
     """``found`` with the numbers that the forest looks at."""
     secret, before = F.col("secret"), F.coalesce("before", F.lit(""))
     changes = "(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])|(?<=[a-z])(?=[A-Z])"
-    known = "|".join(sorted(words, key=lambda w: (-len(w), w))) or "(?!)"
+    known = _any_of(words)
 
     def flag(pattern: str) -> Column:
         return before.rlike(pattern).cast("double")
@@ -106,10 +129,10 @@ def settled(found: DataFrame) -> DataFrame:
     """Findings that their form settles, with ``label`` 1 (credential) or 0, for want of reviewed ones.
 
     Issued keys with a fixed beginning, and strings assigned to the name of
-    a credential, are credentials.  Digits alone and strings named as something
-    harmless are not.  Others have no label and are left out.
+    a credential, are credentials, unless they are dictionary words and nothing else
+    ("password: required").  Digits alone and strings named as something harmless are not.  Others have no label and are left out.
     """
-    leak = F.col("secret").rlike(f"^(?:{ISSUED})") | ((F.col("named") > 0) & (F.col("assigned") > 0))
+    leak = F.col("secret").rlike(f"^(?:{ISSUED})") | ((F.col("named") > 0) & (F.col("assigned") > 0) & (F.col("coverage") < 1))
     harmless = (F.col("digits") == 1) | (F.col("harmless") > 0) | (F.col("coverage") > 0.6)
     return found.withColumn("label", F.when(leak, 1.0).when(harmless, 0.0)).where("label is not null")
 
@@ -143,7 +166,8 @@ def leaked_credentials(
     there is nothing to learn from, the settled ones keep their label and
     all others score 0.5.
 
-    Null and empty texts have no findings; repeated rows repeat theirs.
+    Null and empty texts have no findings; repeated rows repeat theirs.  A very
+    long text is searched whole, in time about proportional to its length and findings.
     Other columns are not looked at.  An empty table gives an empty result.
     """
     words = dictionary(docs, text_column)

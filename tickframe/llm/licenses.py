@@ -1,11 +1,12 @@
 """License statements found by ordered signature rules.
 
 A rule is a pattern over a text's words, a keyword that the text must hold for
-the pattern to be tried, and a priority.  Every license name is combined with
-every way to state a license, from a full grant down to a bare mention; fixed
-phrases come before them all.  A detection is dropped when one of a higher
-priority, or a longer one of the same, covers its words, so "licensed under the GNU General Public License
-version 3" isn't also reported as a mention of an unversioned one.
+the pattern to be tried, and a priority.  Fixed phrases come first, then
+sentences of the license texts themselves.  After them every license name is
+combined with every way to state a license, from a full grant down to a bare
+mention.  A detection is dropped when one of a higher priority, or a longer one
+of the same, covers its words, so "licensed under the GNU Lesser General Public
+License version 3" isn't also reported as a mention of the General Public License.
 
 Everything runs as SQL expressions on each row.  Only texts with a keyword get
 past a first search.
@@ -16,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .arrays import earlier_sums, let
+
 #: Fixed phrases and their labels.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
@@ -30,6 +33,12 @@ LICENSES = [
     ("gpl", "general public", "(?:gnu )?general public license"),
     ("gpl-2", "gpl", "(?:gnu )?gpl ?(?:version )?v?2(?: 0)?"),
     ("gpl-3", "gpl", "(?:gnu )?gpl ?(?:version )?v?3(?: 0)?"),
+    ("gpl", "gpl", "(?:gnu )?gpl"),
+    ("lgpl-2.1", "lgpl", "(?:gnu )?lgpl ?(?:version )?v?2 1"),
+    ("lgpl-3", "lgpl", "(?:gnu )?lgpl ?(?:version )?v?3(?: 0)?"),
+    ("lgpl", "lgpl", "(?:gnu )?lgpl"),
+    ("agpl-3", "agpl", "(?:gnu )?agpl ?(?:version )?(?:v?3(?: 0)?)?"),
+    ("gfdl", "gfdl", "(?:gnu )?gfdl(?: v?1 [1-3])?"),
     ("gfdl", "free documentation", "(?:gnu )?free documentation license(?: version)?(?: 1 [1-3])?"),
     ("apache-2", "apache", "apache(?: software)?(?: license)?(?: version)? v?2(?: 0)?"),
     ("apache-1.1", "apache", "apache(?: software)?(?: license)?(?: version)? 1 1"),
@@ -39,6 +48,17 @@ LICENSES = [
     ("bsd-3", "bsd", "(?:3|three) clause bsd|(?:new|modified|revised) bsd|bsd (?:3|three) clause"),
     ("bsd-4", "bsd", "(?:4|four) clause bsd|original bsd|bsd (?:4|four) clause"),
     ("bsd-0", "bsd", "(?:0|zero) clause bsd|bsd (?:0|zero) clause"),
+    ("bsd-0", "0bsd", "0bsd"),
+    ("mpl-2", "mpl", "mpl ?(?:version )?v?2(?: 0)?"),
+    ("mpl-1.1", "mpl", "mpl ?(?:version )?v?1 1"),
+    ("epl-2", "epl", "epl ?(?:version )?v?2(?: 0)?"),
+    ("epl-1", "epl", "epl ?(?:version )?v?1(?: 0)?"),
+    ("cddl-1", "cddl", "cddl(?: v?1 [01])?"),
+    ("eupl-1.2", "eupl", "eupl(?: v?1 2)?"),
+    ("ofl-1.1", "ofl", "ofl(?: v?1 1)?"),
+    ("odbl-1", "odbl", "odbl(?: v?1 0)?"),
+    ("boost-1", "bsl", "bsl 1 0"),
+    ("artistic-2", "artistic", "artistic 2 0"),
     ("mpl-2", "mozilla", "mozilla public license(?: version)?(?: v?2(?: 0)?)?"),
     ("mpl-1.1", "mozilla", "mozilla public license(?: version)? 1 1"),
     ("epl-2", "eclipse", "eclipse public license(?: version)? v?2(?: 0)?"),
@@ -81,6 +101,26 @@ LICENSES = [
     ("cc-by-nc", "creative commons", "creative commons attribution non ?commercial(?: [1-4] [05])?"),
 ]
 
+_BSD = "redistribution and use in source and binary forms with or without modification are permitted"
+_PUBLISHED = "general public license as published by the free software foundation (?:either )?version"
+#: Label, keyword and pattern of sentences that stand in the texts of licenses.
+SENTENCES = [
+    ("mit", "hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("boost-1", "hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("isc", "hereby granted", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd-2", "redistribution", _BSD),
+    ("bsd-3", "redistribution", _BSD + "(?: [^ ]++){0,160}? neither the name of"),
+    ("bsd-4", "all advertising materials", _BSD + "(?: [^ ]++){0,120}? all advertising materials(?: [^ ]++){0,80}? neither the name of [^ ]++"),
+    ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("cc0-1", "waived all copyright", "waived all copyright and related or neighboring rights"),
+    ("gpl-2", "free software foundation", f"gnu {_PUBLISHED} 2"),
+    ("gpl-3", "free software foundation", f"gnu {_PUBLISHED} 3"),
+    ("lgpl-2.1", "free software foundation", f"gnu lesser {_PUBLISHED} 2 1"),
+    ("lgpl-3", "free software foundation", f"gnu lesser {_PUBLISHED} 3"),
+    ("agpl-3", "free software foundation", f"gnu affero {_PUBLISHED} 3"),
+]
+
 #: Ways to state a license, from the highest priority on: how sure a detection
 #: is, and its words around the name.
 STATEMENTS = [
@@ -100,10 +140,11 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 def signature_rules() -> list[tuple[int, float, str, str, str]]:
     """Priority (0 is highest), score, keyword, pattern and label of every rule."""
     rules = [(0, 1.0, phrase, f" {phrase}(?= )", label) for phrase, label in PHRASES.items()]
+    rules += [(1, 0.98, keyword, f" {sentence}(?= )", label) for label, keyword, sentence in SENTENCES]
     for label, keyword, name in LICENSES:
         forms = STATEMENTS + [MENTION] * (" " in keyword or "public" in name)
         rules += [
-            (i, score, keyword, form.format(name) + "(?= )", label) for i, (score, form) in enumerate(forms, start=1)
+            (i, score, keyword, form.format(name) + "(?= )", label) for i, (score, form) in enumerate(forms, start=2)
         ]
     return rules
 
@@ -115,42 +156,48 @@ def _spaces(text: Column) -> Column:
 def _places(text: Column, pattern: Column) -> Column:
     """First and next-after-last word of every match, in a text whose words each follow one space."""
     hits = F.regexp_extract_all(text, pattern, F.lit(0))
-    gaps = F.slice(F.split(text, pattern, -1), 1, F.size(hits))
-    steps = F.zip_with(gaps, hits, lambda gap, hit: F.struct(_spaces(gap).alias("gap"), _spaces(hit).alias("words")))
-    none = F.lit(None).cast("array<struct<start:int,end:int>>")
+    steps = let(hits, lambda hits: F.zip_with(
+        F.slice(F.split(text, pattern, -1), F.lit(1), F.size(hits)),
+        hits,
+        lambda gap, hit: F.struct(_spaces(gap).alias("gap"), _spaces(hit).alias("words")),
+    ))
 
-    def add(state: Column, step: Column) -> Column:
-        start = state["at"] + step["gap"]
-        end = start + step["words"]
-        place = F.array(F.struct(start.alias("start"), end.alias("end")))
-        return F.struct(end.alias("at"), F.concat(F.coalesce(state["places"], F.array().cast("array<struct<start:int,end:int>>")), place).alias("places"))
+    def place(step: Column, before: Column) -> Column:
+        start = (before + step["gap"]).cast("int")
+        return F.struct(start.alias("start"), (start + step["words"]).alias("end"))
 
-    state = F.struct(F.lit(0).alias("at"), none.alias("places"))
-    return F.aggregate(steps, state, add, lambda state: state["places"])
+    return let(steps, lambda steps: F.zip_with(
+        steps, earlier_sums(F.transform(steps, lambda step: step["gap"] + step["words"])), place
+    ))
 
 
 def _uncovered(found: Column, tiers: int) -> Column:
     """Labels and best score of the detections that no other covers.
 
-    An equal or longer one of a higher priority covers a detection, or one of
-    the same priority that goes on after its end.
+    A detection is covered by one of a higher priority that is equal or
+    longer, or by a longer one of the same priority.
 
     In order of start, the longer first, only an earlier detection can cover
-    a later one, so the farthest end of each priority is all there is to
-    remember.
+    a later one, so the first with the farthest end is all there is to
+    remember of each priority.
     """
     ordered = F.array_sort(F.transform(found, lambda x: F.struct(x["start"].alias("start"), (-x["end"]).alias("back"), x["priority"].alias("priority"), x["label"].alias("label"), x["score"].alias("score"))))
+    far = F.struct(F.lit(0).alias("end"), F.lit(0).alias("start"))
     start = F.struct(
-        F.array_repeat(F.lit(0), tiers).alias("ends"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score")
+        F.array_repeat(far, tiers).alias("far"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score")
     )
 
     def add(state: Column, x: Column) -> Column:
         end = -x["back"]
-        covered = F.exists(F.slice(state["ends"], F.lit(1), x["priority"]), lambda e: e >= end) | (
-            F.element_at(state["ends"], x["priority"] + 1) > end
+        same = F.element_at(state["far"], x["priority"] + 1)
+        covered = (
+            F.exists(F.slice(state["far"], F.lit(1), x["priority"]), lambda e: e["end"] >= end)
+            | (same["end"] > end)
+            | ((same["end"] == end) & (same["start"] < x["start"]))
         )
+        own = F.struct(end.alias("end"), x["start"].alias("start"))
         return F.struct(
-            F.transform(state["ends"], lambda e, i: F.when(i == x["priority"], F.greatest(e, end)).otherwise(e)).alias("ends"),
+            F.transform(state["far"], lambda e, i: F.when((i == x["priority"]) & (end > e["end"]), own).otherwise(e)).alias("far"),
             F.when(covered, state["labels"]).otherwise(F.array_union(state["labels"], F.array(x["label"]))).alias("labels"),
             F.when(covered, state["score"]).otherwise(F.greatest(state["score"], x["score"])).alias("score"),
         )
@@ -170,7 +217,8 @@ def license_labels(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     Words are runs of ASCII letters and digits and of all other characters;
     A-Z count as lower case.  A null text is an empty one: it has no words and
-    no labels.  Rows are judged one by one, so repeated rows give repeated
+    no labels.  Very long texts are searched whole, in time about proportional
+    to their length and number of detections.  Rows are judged one by one, so repeated rows give repeated
     results.  Other columns are not looked at.
     """
     rules = signature_rules()
@@ -178,7 +226,7 @@ def license_labels(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.struct(F.lit(p).alias("priority"), F.lit(s).alias("score"), F.lit(k).alias("keyword"), F.lit(r).alias("pattern"), F.lit(l).alias("label"))
         for p, s, k, r, l in rules
     ))
-    keywords = sorted({keyword.split()[0] for _, keyword, _ in LICENSES})
+    keywords = sorted({keyword.split()[0] for _, keyword, _ in LICENSES + SENTENCES})
     text = F.coalesce(F.col(text_column), F.lit(""))
     lines = docs.select(
         F.col(id_column),
@@ -203,7 +251,7 @@ def license_labels(docs: DataFrame, id_column: str = "doc_id", text_column: str
         lines.withColumn("words", words)
         .withColumn("found", found)
         .withColumn("base", base)
-        .withColumn("kept", _uncovered(F.col("found"), len(STATEMENTS) + 2))
+        .withColumn("kept", _uncovered(F.col("found"), len(STATEMENTS) + 3))
         .select(
             id_column,
             "n_words",
