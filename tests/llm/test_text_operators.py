@@ -6,6 +6,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -329,6 +330,22 @@ def test_drawn_texts_have_the_words_taken(docs):
     assert drawn.agg(words).first()[0] == mixed.agg(F.sum("taken")).first()[0]
 
 
+def test_stages_keep_columns_with_any_name(spark):
+    rows = [(i, f"word{i} and more words", "ab"[i % 2]) for i in range(8)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for name in ("size", "copy", "taken", "id", "_row", "_toxicity", "doc", "component_id", "spans", "version"):
+        df = df.withColumn(name, F.col("doc_id") * 10)
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(df, labels)
+    for kept in (
+        corpus_pipeline.clean_texts(df, model), corpus_pipeline.drop_near_copies(spark, df, ""),
+        corpus_pipeline.hide_personal_data(spark, df, ""), corpus_pipeline.mix_sources(spark, df, ""),
+    ):
+        found = kept.collect()
+        assert kept.columns == df.columns and {r["doc_id"] for r in found} <= set(range(8)) and len(found) > 4
+        assert all(set(r[3:]) == {10 * r["doc_id"]} for r in found)
+
+
 def test_stages_tell_rows_apart_without_ids(spark):
     # Made-up rows: one comes three times, and two have no id.
     text = [" ".join(f"t{i}w{j}" for j in range(20)) for i in range(4)]
@@ -353,6 +370,47 @@ def test_toxicity_separates_held_out_texts(spark, docs, sf001):
     got = toxicity.toxicity_scores(spark.createDataFrame(made, "doc_id long, text string"), model)
     got = {r["doc_id"]: r["toxicity"] for r in got.collect()}
     assert min(got[1], got[2], got[3]) > 0.5 > max(got[4], got[5], got[6])
+    insults = ["i.d.i.o.t", "i-d-i-o-t", "i_d_i_o_t", "(i.d.i.o.t)!", "i d 1 0 t", "i d ! o t", "idi" + "o" * 60 + "t", "x/" * 40 + "1d10t"]
+    got = toxicity.toxicity_scores(spark.createDataFrame([(f"what an {x} and",) for x in insults], "text string"), model)
+    assert {r["text"]: r["toxicity"] for r in got.where("toxicity < 0.5").collect()} == {}
+
+
+def test_decoder_finds_the_likeliest_of_all_readings():
+    # Made-up words and a made-up letter model.
+    rng = np.random.default_rng(4)
+    model = np.log(rng.dirichlet(np.full(toxicity.LETTERS, 0.3), toxicity.LETTERS**3) + 1e-9)
+
+    def readings(word):
+        """Every reading of a word with its cost."""
+        parts = []
+        for c, run in ((c, len(list(g))) for c, g in itertools.groupby(word)):
+            if c.isalpha():
+                parts.append([(c * run, 0.0)] * (run < 3) + [(c * n, toxicity.COLLAPSED) for n in (1, 2) if n < run])
+            else:
+                alike = [(x * n, run * toxicity.ALIKE) for x in toxicity.LOOKS_LIKE.get(c, "") for n in (1, 2) if n <= run]
+                parts.append(alike + [("", toxicity.LEFT_OUT), (" ", 0.0)] * (not c.isdigit()))
+        for chosen in itertools.product(*parts):
+            yield "".join(x for x, _ in chosen), sum(cost for _, cost in chosen)
+
+    def value(letters, cost):
+        state = 0
+        for x in [*letters, None]:
+            code = 0 if x in (None, " ") else ord(x) - 96
+            cost += model[state, code]
+            state = state % toxicity.LETTERS**2 * toxicity.LETTERS + code
+        return cost
+
+    for word in ["1d10t", "i.d.i.o.t", "st00pid", "a$$", "b1|*ch", "yesss", "n000!!"] + ["".join(rng.choice(list("abl1|!0*.$"), 6)) for _ in range(60)]:
+        assert toxicity.restore(word, model) == max(readings(word), key=lambda r: value(*r))[0], word
+
+
+def test_disguises_are_passed_to_the_decoder():
+    made = {
+        "i.d.i.o.t": ["i.d.i.o.t"], "say i_d-i o t.": ["i_d-iot"], "i d 1 0 t": ["id10t"], "и д и о т": ["идиот"],
+        "a 1 2": ["a12"], "1 2 3 4": [], "plain words, nothing else.": [], "": [], "so " + "n" * 50 + "o": ["nnno"],
+    }
+    own, words = toxicity.disguised(pa.array(list(made)))
+    assert [[w for i, w in zip(own, words) if i == n] for n in range(len(made))] == list(made.values())
 
 
 def test_score_curve_holds_on_texts_that_separate():

@@ -71,6 +71,15 @@ def test_vector_search_recalls_the_nearest(vectors):
     assert not set(found) - set(range(0, 900, 20))
 
 
+def test_repeated_rows_are_searched_once(vectors):
+    _, df = vectors
+    few = df.where("vec_id < 100")
+    twice = few.union(few)
+    once = vector_search.nearest_vectors(few, few.where("vec_id % 20 = 0"), k=20, share=1).collect()
+    again = vector_search.nearest_vectors(twice, twice.where("vec_id % 20 = 0"), k=20, share=1).collect()
+    assert len(once) == 100 and [r[:3] for r in sorted(once)] == [r[:3] for r in sorted(again)]
+
+
 def test_empty_vector_tables(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert near_vectors.near_vectors(empty).count() == 0

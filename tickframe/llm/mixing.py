@@ -127,13 +127,16 @@ def draw(docs: DataFrame, mixed: DataFrame, id_column: str = "doc_id", text_colu
     repeated.  Where the documents' own ids aren't like that, number the rows and
     let ``mixture`` keep the number.  Documents that give no words are left out.
     """
-    plan = mixed.select(F.col(id_column), "size", "taken").where("taken > 0")
+    plan = mixed.select(F.col(id_column).alias("id"), "size", "taken").where("taken > 0")
     copies = F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)
     left = F.col("taken") - F.col("copy") * F.col("size")
-    words = F.slice(F.regexp_extract_all(text_column, F.lit(WORD), F.lit(0)), 1, left.cast("int"))
+    # In a struct, the documents' columns can have any names.
+    doc = {c: F.col("doc").getField(c) for c in docs.columns}
+    words = F.slice(F.regexp_extract_all(doc[text_column], F.lit(WORD), F.lit(0)), 1, left.cast("int"))
+    text = F.when(left >= F.col("size"), doc[text_column]).otherwise(F.array_join(words, " "))
     return (
-        docs.join(plan, id_column)
-        .withColumn("copy", F.explode(copies))
-        .withColumn(text_column, F.when(left >= F.col("size"), F.col(text_column)).otherwise(F.array_join(words, " ")))
-        .select(*docs.columns)
+        docs.select(F.struct(*docs.columns).alias("doc"))
+        .join(plan, doc[id_column] == F.col("id"))
+        .select("doc", "size", "taken", F.explode(copies).alias("copy"))
+        .select(*((text if c == text_column else column).alias(c) for c, column in doc.items()))
     )

@@ -3,7 +3,7 @@
 Writers hide insults behind digits and signs, repeated letters and spacing.
 A disguised word is read as a noisy channel: every character stands for
 itself or for letters it looks like, repeats may collapse and separators may
-vanish.  The Viterbi algorithm finds the likeliest letters under a character
+vanish or stand between words.  The Viterbi algorithm finds the likeliest letters under a character
 language model that is counted over the whole collection.
 
 The score comes from words and beginnings of words that labelled toxic texts
@@ -12,6 +12,7 @@ use more than others.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -24,17 +25,15 @@ from .text import NOT_ALPHANUMERIC, SPACES, byte_class, find_words, text_slices
 
 #: Most labelled texts that are learned from.
 LEARNED_TEXTS = 20_000
-#: Most signs (words and beginnings of words) in a model.
-SIGNS = 5_000
-#: Least log-likelihood ratio of a sign; chance reaches it about once in ten million words.
+#: Least log-likelihood ratio of a sign (a word or the beginning of one); chance reaches it about once in ten million words.
 EVIDENCE = 28
 #: Least weight of a sign: toxic texts use it some 20 times as often as others.
 #: Weaker ones add up in long texts, whatever these say.
 LEAST_WEIGHT = 3
 #: Bytes of the beginnings of words that are signs.
 BEGINNINGS = (4, 5, 6)
-#: Longest disguised word, in characters.
-LONGEST = 40
+#: Characters of a disguised word that are decoded at once; longer words are read in overlapping stretches.
+STRETCH = 40
 
 #: Letters that a character may stand for, besides itself.
 LOOKS_LIKE = {
@@ -53,6 +52,9 @@ _letter[128:] = 27
 _IS_LETTER = byte_class((65, 90), (97, 122), (128, 255))
 _IS_SIGN = np.isin(np.arange(256), [ord(c) for c in LOOKS_LIKE])
 _ENDS_WORD = byte_class((48, 57)) | np.isin(np.arange(256), [ord(c) for c in "@$"])
+#: Bytes that begin a character.
+_BEGINS = ~byte_class((0x80, 0xBF))
+_REPEATS = re.compile(r"(.)\1{3,}")
 
 
 def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +81,7 @@ def letter_model(counts: np.ndarray) -> np.ndarray:
 
 
 def restore(word: str, model: np.ndarray) -> str:
-    """The likeliest letters behind a disguised word, by the Viterbi algorithm."""
+    """The likeliest letters behind a disguised word, or several words, by the Viterbi algorithm."""
     best: dict[int, tuple[float, str]] = {0: (0.0, "")}
     word = word.lower()
     at = 0
@@ -95,14 +97,14 @@ def restore(word: str, model: np.ndarray) -> str:
         else:
             choices = [(x * n, run * ALIKE) for x in LOOKS_LIKE.get(c, "") for n in {1, min(run, 2)}]
             if not c.isdigit():
-                choices.append(("", LEFT_OUT))
+                choices += [("", LEFT_OUT), (" ", 0.0)]
             choices = choices or [("", LEFT_OUT * run)]
         then: dict[int, tuple[float, str]] = {}
         for state, (score, text) in best.items():
             for letters, cost in choices:
                 value, to = score + cost, state
                 for x in letters:
-                    code = ord(x) - 96 if "a" <= x <= "z" else 27
+                    code = ord(x) - 96 if "a" <= x <= "z" else 27 * (x != " ")
                     value += model[to, code]
                     to = to % LETTERS**2 * LETTERS + code
                 if to not in then or value > then[to][0]:
@@ -111,29 +113,48 @@ def restore(word: str, model: np.ndarray) -> str:
     return max((score + model[state, 0], text) for state, (score, text) in best.items())[1]
 
 
+def _stretches(word: str) -> Iterator[str]:
+    """A word with at most three repeats in a row, cut into overlapping stretches if it is long."""
+    word = _REPEATS.sub(r"\1\1\1", word)
+    for low in range(0, max(1, len(word) - STRETCH // 2), STRETCH // 2):
+        yield word[low : low + STRETCH]
+
+
+def _spelled(texts: pa.Array) -> Iterator[tuple[int, str]]:
+    """Runs of three or more single letters or look-alikes with anything between them, as in "i.d.i 0 t"."""
+    raw = find_words(texts).raw
+    space = SPACES[raw]
+    alone = _IS_SIGN[raw]  # signs count as letters between spaces only, as they end sentences too
+    alone[1:] &= space[:-1]
+    alone[:-1] &= space[1:]
+    inside = _IS_LETTER[raw] | _ENDS_WORD[raw] | alone
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8)))
+    start, end = edges[::2], edges[1::2]
+    characters, letters = (np.append(0, np.cumsum(flags)) for flags in (_BEGINS[raw], _IS_LETTER[raw]))
+    begin = np.append(0, np.cumsum([len(t) + 1 for t in texts.cast(pa.binary()).to_pylist()]))
+    of = np.searchsorted(begin, start, "right") - 1
+    single = characters[end] - characters[start] == 1
+    joined = single[1:] & single[:-1] & (of[1:] == of[:-1])
+    for low, high in np.flatnonzero(np.diff(np.concatenate([[False], joined, [False]]).astype(np.int8))).reshape(-1, 2):
+        if high - low >= 2 and letters[end[high]] > letters[start[low]]:
+            yield int(of[low]), "".join(raw[start[low] : end[high]].tobytes().decode().split())
+
+
 def disguised(texts: pa.Array) -> tuple[list[int], list[str]]:
-    """Words that may hide others, by look-alikes, repeats or spacing, each with the index of its text."""
+    """Words that may hide others, by look-alikes, repeats or separated letters, each with the index of its text."""
     found = find_words(texts, SPACES)
-    x, size = found.raw, found.end - found.start
+    x = found.raw
     letter, inside = _IS_LETTER[x], ~SPACES[x]
     odd = np.zeros(len(x) + 1, np.int64)
     odd[1:-1] = _IS_SIGN[x[:-1]] & letter[1:]
     odd[2:] |= _ENDS_WORD[x[1:]] & letter[:-1]
     odd[3:] |= (x[:-2] == x[1:-1]) & (x[1:-1] == x[2:]) & letter[2:]
     odd = np.cumsum(odd * np.append(0, inside))
-    words = np.flatnonzero((odd[found.end] > odd[found.start]) & (size <= LONGEST))
-    of = (np.searchsorted(found.first, words, "right") - 1).tolist()
-    out = [x[found.start[i] : found.end[i]].tobytes().decode() for i in words]
-    single = np.append(np.append(False, (size == 1) & letter[found.start]), False).astype(np.int8)
-    for low, high in np.flatnonzero(np.diff(single)).reshape(-1, 2):
-        while low < high:  # letters of one text only
-            text = int(np.searchsorted(found.first, low, "right")) - 1
-            end = min(high, found.first[text + 1])
-            if end - low >= 3:
-                of.append(text)
-                out.append(x[found.start[low:end]].tobytes().decode())
-            low = end
-    return of, out
+    words = np.flatnonzero(odd[found.end] > odd[found.start])
+    own = (np.searchsorted(found.first, words, "right") - 1).tolist()
+    hidden = [(i, x[found.start[w] : found.end[w]].tobytes().decode()) for i, w in zip(own, words)]
+    pairs = [(i, stretch) for i, word in [*hidden, *_spelled(texts)] for stretch in _stretches(word)]
+    return [i for i, _ in pairs], [stretch for _, stretch in pairs]
 
 
 @dataclass
@@ -284,10 +305,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
         signs.withColumn("weight", F.log(share[0] / share[1]))
         .withColumn("evidence", 2 * evidence)
         .where((F.col("weight") > LEAST_WEIGHT) & (F.col("evidence") > EVIDENCE))
-        .orderBy(F.desc("evidence"), "sign")
-        .limit(SIGNS)
         .select("sign", "weight")
-        .toArrow()
+        .toArrow()  # each needs several of the learned texts
     )
     keys = best.column("sign").to_numpy().view(np.uint64)
     order = np.argsort(keys)
@@ -307,8 +326,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, text_column: str = "text", score_column: str = "toxicity") -> DataFrame:
     """``docs`` with a score from 0 to 1 for every whole text; higher means likelier toxic.
 
-    A null or empty text gets the score of a text without any sign.  All rows
-    and columns stay; an earlier column with the name of the score is replaced.
+    A null or empty text gets the score of a text without any sign.  Very long
+    texts and words are read whole, and repeated rows score alike.  All rows and columns stay; an earlier column with the name of the score is replaced.
     """
     docs = docs.drop(score_column)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)

@@ -71,6 +71,13 @@ class PrefixForest:
             yield np.flatnonzero(found)
 
 
+def _distinct(at: np.ndarray, ids: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Of the rows ``at`` that are equal in id and vector only one."""
+    if len(np.unique(ids[at])) == len(at):
+        return at
+    return np.array(list({(ids[i], x[i].tobytes()): i for i in at}.values()))
+
+
 def _search(k: int, trees: int, share: float) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in sorted_groups(batches, ["i", "j", "size"]):
@@ -79,6 +86,7 @@ def _search(k: int, trees: int, share: float) -> Callable:
             if not len(rows) or not len(queries):
                 continue
             ids, x = table.column("id").to_numpy(), matrix(table.column("vector"))
+            rows, queries = _distinct(rows, ids, x), _distinct(queries, ids, x)
             forest = PrefixForest(x[rows], trees)
             out = []
             for q, near in zip(queries, forest.candidates(x[queries], max(LEAST_ENTRIES, share * len(rows)))):
@@ -116,8 +124,9 @@ def nearest_vectors(
 
     Vectors and queries that are null, zero or hold a null or non-finite
     component take no part; those of another length than the query are no
-    candidates.  Other columns are not looked at.  Empty tables give an empty
-    result.
+    candidates.  Rows that repeat both id and vector count once, as queries and
+    as neighbours.  Other columns are not looked at.  Empty tables give an
+    empty result.
     """
 
     def usable(df: DataFrame, asks: bool, block: int) -> tuple[DataFrame, int]:
