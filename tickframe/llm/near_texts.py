@@ -47,6 +47,10 @@ BINS = 1 << 20
 CELL_ROWS = 4096
 #: Different pivots that the cells of a group of similar sets have, about.
 PIVOTS = 8
+#: Pivots that a cell gets at once when its sets are still in several groups.
+MORE_PIVOTS = 16
+#: Cells get new pivots as long as more than one in this many pairs with the last ones are links.
+FRUITFUL = 10
 #: Points in a leaf of the R-tree.
 LEAF = 32
 SET_KEY = ["n", "set_a", "set_b"]
@@ -366,22 +370,48 @@ def near_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
         .select(F.least("pivot.set", "set").alias("a"), F.greatest("pivot.set", "set").alias("b"))
         .distinct()
     )
-    stars = possible(stars)
-    links = verified(stars)
-    groups = components(links).withColumnsRenamed({"node": "set"})
+    tried = possible(stars)
+    links = verified(tried)
     # Cells with the same pivot are searched as one, or similar sets would meet in each of them.
     merged = cells.select(F.col("pivot.set").alias("cell"), "set", "n").distinct()
-    grouped = merged.join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
-    open_cells = (
-        grouped.groupBy("cell")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("rows"))
-        .where("low < high")
-        .select("cell", "rows")
-    )
+    turn, fruitful = 0, True
+    while True:
+        groups = components(links).withColumnsRenamed({"node": "set"})
+        grouped = merged.join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
+        turn += 1
+        open_cells = stored(
+            grouped.groupBy("cell")
+            .agg(
+                F.min("component").alias("low"),
+                F.max("component").alias("high"),
+                F.count("*").alias("rows"),
+                F.array_distinct(F.array(*(
+                    F.min(F.struct(F.xxhash64("set", F.lit(turn * MORE_PIVOTS + i)), "set", "n", "component"))
+                    for i in range(MORE_PIVOTS)
+                ))).alias("pivots"),
+            )
+            .where("low < high"),
+            "open-cells",
+        )
+        if not fruitful:
+            break
+        # Sets that missed their cell's pivot by little meet others before all are searched for each other.
+        stars = (
+            grouped.join(open_cells.select("cell", "pivots"), "cell")
+            .withColumn("pivot", F.explode("pivots"))
+            .where(f"component != pivot.component and 100 * least(n, pivot.n) >= {percent} * greatest(n, pivot.n)")
+            .select(F.least("pivot.set", "set").alias("a"), F.greatest("pivot.set", "set").alias("b"))
+            .distinct()
+            .join(tried, ["a", "b"], "left_anti")
+        )
+        stars = possible(stars)
+        found = verified(stars)
+        fruitful = found.count() * FRUITFUL > stars.count()
+        tried, links = tried.union(stars), links.union(found)
     parts = split_cells(
-        grouped.join(open_cells, "cell").join(points.select("set", "counts"), "set").withColumnRenamed("set", "id"), "cell", "id", "rows", CELL_ROWS
+        grouped.join(open_cells.select("cell", "rows"), "cell").join(points.select("set", "counts"), "set").withColumnRenamed("set", "id"), "cell", "id", "rows", CELL_ROWS
     )
-    rest = parts.mapInArrow(_search(percent), "a long, b long").distinct().join(stars, ["a", "b"], "left_anti")
+    rest = parts.mapInArrow(_search(percent), "a long, b long").distinct().join(tried, ["a", "b"], "left_anti")
     links = links.union(verified(possible(rest)))
     groups = components(links)
     members = (
