@@ -113,7 +113,7 @@ SENTENCES = [
     ("bsd-4", "all advertising materials", _BSD + "(?: [^ ]++){0,120}? all advertising materials(?: [^ ]++){0,80}? neither the name of [^ ]++"),
     ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
     ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
-    ("cc0-1", "waived all copyright", "waived all copyright and related or neighboring rights"),
+    ("cc0-1", "neighboring rights", "waived all copyright and related or neighboring rights"),
     ("gpl-2", "free software foundation", f"gnu {_PUBLISHED} 2"),
     ("gpl-3", "free software foundation", f"gnu {_PUBLISHED} 3"),
     ("lgpl-2.1", "free software foundation", f"gnu lesser {_PUBLISHED} 2 1"),
@@ -226,7 +226,8 @@ def license_labels(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.struct(F.lit(p).alias("priority"), F.lit(s).alias("score"), F.lit(k).alias("keyword"), F.lit(r).alias("pattern"), F.lit(l).alias("label"))
         for p, s, k, r, l in rules
     ))
-    keywords = sorted({keyword.split()[0] for _, keyword, _ in LICENSES + SENTENCES})
+    # The longest word of each keyword is the rarest, more or less.
+    keywords = sorted({max(keyword.split(), key=len) for _, keyword, _ in LICENSES + SENTENCES})
     text = F.coalesce(F.col(text_column), F.lit(""))
     lines = docs.select(
         F.col(id_column),
