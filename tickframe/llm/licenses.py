@@ -155,20 +155,20 @@ def _spaces(text: Column) -> Column:
 
 def _places(text: Column, pattern: Column) -> Column:
     """First and next-after-last word of every match, in a text whose words each follow one space."""
-    hits = F.regexp_extract_all(text, pattern, F.lit(0))
-    steps = let(hits, lambda hits: F.zip_with(
-        F.slice(F.split(text, pattern, -1), F.lit(1), F.size(hits)),
-        hits,
-        lambda gap, hit: F.struct(_spaces(gap).alias("gap"), _spaces(hit).alias("words")),
-    ))
 
     def place(step: Column, before: Column) -> Column:
         start = (before + step["gap"]).cast("int")
         return F.struct(start.alias("start"), (start + step["words"]).alias("end"))
 
-    return let(steps, lambda steps: F.zip_with(
-        steps, earlier_sums(F.transform(steps, lambda step: step["gap"] + step["words"])), place
-    ))
+    def places(hits: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(hits))
+        steps = F.zip_with(gaps, hits, lambda gap, hit: F.struct(_spaces(gap).alias("gap"), _spaces(hit).alias("words")))
+        return let(steps, lambda steps: F.zip_with(
+            steps, earlier_sums(F.transform(steps, lambda step: step["gap"] + step["words"])), place
+        ))
+
+    # Most rules match nothing; null stands for no places.
+    return let(F.regexp_extract_all(text, pattern, F.lit(0)), lambda hits: F.when(F.size(hits) > 0, places(hits)))
 
 
 def _uncovered(found: Column, tiers: int) -> Column:
