@@ -60,6 +60,12 @@ def test_forecaster_beats_persistence_out_of_sample(spark, sf001):
         assert out[s].mse < out[s].baseline_mse
 
 
+def test_dataset_is_kept_without_repeating_rows(spark, sf001):
+    rows, _, _ = RS.kept_rows(spark, sf001)
+    assert rows.count() == RS.chronological_split(spark, sf001).count()
+    assert RS.build_dataset(spark, sf001, **SMALL).count() == RS.split_windows(rows, **SMALL).count() > 0
+
+
 def test_metrics_and_predictions_agree(spark, sf001):
     preds = RS.prediction_table(spark, sf001, **SMALL).toPandas()
     metrics = {r.split: r for r in RS.forecast_metrics(spark, sf001, **SMALL).collect()}
