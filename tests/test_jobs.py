@@ -104,6 +104,16 @@ def test_window_model_is_the_least_squares_solution(spark, shift, label_width, s
         assert got[s].baseline == [values[s + 6, 1]] * label_width
 
 
+def test_history_gives_the_losses_and_the_best_model(spark):
+    rows, _, _ = _panel_of_noise(spark, 500)
+    cut = FC.Cut(40)
+    blocks = FC.window_blocks(rows, cut)
+    model, history, best = FC.fit_with_history(blocks, cut)
+    errors = {r.split: r.mse for r in model.predict(blocks, 0).groupBy("split").agg(F.avg(FC.squared_errors("predictions")).alias("mse")).collect()}
+    assert history[best - 1][1:] == pytest.approx((errors["train"], errors["val"]))
+    assert min(h[2] for h in history) == history[best - 1][2]
+
+
 def test_metrics_and_predictions_agree(spark, sf001):
     preds = RS.prediction_table(spark, sf001, **SMALL).toPandas()
     metrics = {r.split: r for r in RS.forecast_metrics(spark, sf001, **SMALL).collect()}
