@@ -114,6 +114,12 @@ def test_history_gives_the_losses_and_the_best_model(spark):
     assert min(h[2] for h in history) == history[best - 1][2]
 
 
+def test_research_run_scores_every_split(spark, sf001):
+    out = {(r.model, r.split): r for r in RS.research_forecast_run(spark, sf001, input_width=20).collect()}
+    assert set(out) == {(m, s) for m in ("linear", "persistence") for s in ("train", "val", "test")}
+    assert out["linear", "train"].mse < out["persistence", "train"].mse
+
+
 def test_metrics_and_predictions_agree(spark, sf001):
     preds = RS.prediction_table(spark, sf001, **SMALL).toPandas()
     metrics = {r.split: r for r in RS.forecast_metrics(spark, sf001, **SMALL).collect()}
