@@ -64,7 +64,7 @@ def bar_loader(table: str) -> Callable[[DataFrame, int], None]:
 
 
 def start_bar_loader(
-    spark: SparkSession, messages: str, table: str, checkpoint: str, files_per_batch: int = 1, available_now: bool = True
+    spark: SparkSession, messages: str, table: str, checkpoint: str, files_per_batch: int | None = 1, available_now: bool = True
 ) -> StreamingQuery:
     """Keep the bar table ``table`` current with the bar messages that arrive in the folder ``messages``."""
     stream = read_stream(spark, "bar_messages", messages, files_per_batch)

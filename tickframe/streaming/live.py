@@ -37,14 +37,15 @@ from ..schemas import BARS, TABLES
 from ..sources.messages import bar_messages, decode_bar_messages
 
 
-def read_stream(spark: SparkSession, table: str, path: str, files_per_batch: int = 1) -> DataFrame:
-    """A recorded table's files as a stream, with the table's declared schema."""
-    return (
-        spark.readStream.schema(TABLES[table])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", "true")
-        .parquet(path)
-    )
+def read_stream(spark: SparkSession, table: str, path: str, files_per_batch: int | None = 1) -> DataFrame:
+    """A recorded table's files as a stream, with the table's declared schema.
+
+    Without ``files_per_batch``, a micro-batch takes all files that have arrived.
+    """
+    reader = spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", "true")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -71,9 +72,10 @@ def start_tick_bars(
     checkpoint: str,
     lateness: str = "1 day",
     available_now: bool = True,
+    files_per_batch: int | None = 1,
 ) -> StreamingQuery:
     """Run ``tick_bars`` into an append-only Parquet sink."""
-    bars = tick_bars(read_stream(spark, "ticks", ticks_path), requests, lateness)
+    bars = tick_bars(read_stream(spark, "ticks", ticks_path, files_per_batch), requests, lateness)
     w = bars.writeStream.outputMode("append").format("parquet").option("path", sink)
     return _start(w, checkpoint, available_now)
 
@@ -116,10 +118,11 @@ def bar_message_quarantine(messages: DataFrame, lateness: str = "3 hours") -> Da
 def start_bar_message_ohlc(
     spark: SparkSession, messages_path: str, sink: str, checkpoint: str, lateness: str = "3 hours",
     available_now: bool = True,
+    files_per_batch: int | None = 1,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Run ``bar_message_ohlc`` to JSON lines (one per closed window) and the
     quarantine of malformed messages to a second sink."""
-    messages = read_stream(spark, "bar_messages", messages_path)
+    messages = read_stream(spark, "bar_messages", messages_path, files_per_batch)
     w = bar_message_ohlc(messages, lateness).writeStream.outputMode("append").format("json").option("path", sink)
     bars = _start(w, checkpoint, available_now)
     qw = bar_message_quarantine(messages, lateness).writeStream.outputMode("append").format("parquet").option(
@@ -141,9 +144,10 @@ def last_prices(ticks: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def start_last_prices(
-    spark: SparkSession, ticks_path: str, requests: DataFrame, sink: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, ticks_path: str, requests: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
+    files_per_batch: int | None = 1,
 ) -> StreamingQuery:
-    w = last_prices(read_stream(spark, "ticks", ticks_path), requests).writeStream.outputMode("append")
+    w = last_prices(read_stream(spark, "ticks", ticks_path, files_per_batch), requests).writeStream.outputMode("append")
     return _start(w.format("parquet").option("path", sink), checkpoint, available_now)
 
 
@@ -248,9 +252,10 @@ def read_order_table(spark: SparkSession, table_root: str) -> DataFrame:
 
 
 def start_order_state(
-    spark: SparkSession, events_path: str, table_root: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, events_path: str, table_root: str, checkpoint: str, available_now: bool = True,
+    files_per_batch: int | None = 1,
 ) -> StreamingQuery:
-    events = read_stream(spark, "order_events", events_path)
+    events = read_stream(spark, "order_events", events_path, files_per_batch)
     w = events.writeStream.foreachBatch(order_state_batch_writer(table_root))
     return _start(w, checkpoint, available_now)
 
@@ -343,9 +348,10 @@ def breakouts(ticks: DataFrame, lateness: str = "1 day", lookback: int = 300, dr
 
 
 def start_breakouts(
-    spark: SparkSession, ticks_path: str, sink: str, checkpoint: str, lateness: str = "1 day", available_now: bool = True
+    spark: SparkSession, ticks_path: str, sink: str, checkpoint: str, lateness: str = "1 day", available_now: bool = True,
+    files_per_batch: int | None = 1,
 ) -> StreamingQuery:
-    w = breakouts(read_stream(spark, "ticks", ticks_path), lateness).writeStream.outputMode("append")
+    w = breakouts(read_stream(spark, "ticks", ticks_path, files_per_batch), lateness).writeStream.outputMode("append")
     return _start(w.format("parquet").option("path", sink), checkpoint, available_now)
 
 
@@ -406,9 +412,10 @@ def read_pair_spread(spark: SparkSession, table_root: str) -> DataFrame:
 
 
 def start_pair_spread(
-    spark: SparkSession, ticks_path: str, table_root: str, checkpoint: str, every: int = 1, available_now: bool = True
+    spark: SparkSession, ticks_path: str, table_root: str, checkpoint: str, every: int = 1, available_now: bool = True,
+    files_per_batch: int | None = 1,
 ) -> StreamingQuery:
-    ticks = read_stream(spark, "ticks", ticks_path)
+    ticks = read_stream(spark, "ticks", ticks_path, files_per_batch)
     w = ticks.writeStream.foreachBatch(pair_spread_batch_writer(table_root, every))
     return _start(w, checkpoint, available_now)
 
