@@ -121,6 +121,35 @@ def test_passages_are_removed_but_for_their_first_place(request):
         assert got == brute_passages(rows_of(df), 20)
 
 
+def test_few_anchors_stand_for_all_windows():
+    rng = np.random.default_rng(5)
+    words = rng.integers(0, 5000, 20_000)
+    # Made-up texts: the second repeats a stretch of the first.
+    texts = [" ".join(map(str, words)), " ".join(map(str, [*range(9000, 9050), *words[300:400]]))]
+    found = text.find_words(pa.array(texts))
+    start, anchors, places = passages._windows(found, found.keys(), 20)
+    assert len(start) == 19_981 + 131
+    assert len(places) < 0.3 * len(start)
+    again, count = np.unique(places, return_counts=True)
+    assert set(anchors[300:381]) == set(anchors[-81:]) <= set(again[count > 1])
+
+
+def test_repeated_windows_travel_packed():
+    # Made-up texts: one comes 30 times, each time with an end of its own.
+    texts = [" ".join(f"t{j}" for j in range(2000)) + f" end{i}" for i in range(30)]
+    batch = pa.RecordBatch.from_pydict({"id": range(30), "text": texts, "version": pa.array([0] * 30, pa.int32())})
+
+    class All:
+        value = np.full((sketch.ROWS, 1 << 13), 255, np.uint8)
+
+    rows = list(passages._repeated_windows(20, All, 64)(iter([batch])))
+    assert sum(r.num_rows for r in rows) <= 64
+    by_bucket = pa.Table.from_batches(rows).sort_by("bucket").to_batches()
+    by_texts = pa.Table.from_batches(passages._repeats(iter(by_bucket))).sort_by("texts").to_batches()
+    gone = sorted(pa.Table.from_batches(passages._ranges(20)(iter(by_texts))).to_pylist(), key=lambda r: r["id"])
+    assert gone == [{"id": i, "version": 0, "begins": [0], "ends": [2000]} for i in range(1, 30)]
+
+
 def test_null_ids_lose_no_links_or_passages(spark):
     # Made-up texts: each comes a second time with one more word, and some have no id.
     texts = [" ".join(f"t{i}w{j}" for j in range(40)) for i in range(60)]
