@@ -87,6 +87,15 @@ def test_near_texts_connect_chains_and_split_cells(spark, monkeypatch):
     assert got == brute_groups(rows, 5, 80)
 
 
+def test_pivots_meet_only_sets_that_may_overlap():
+    same, other = (np.repeat(np.array(c, np.uint8), near_texts.GROUPS // 2).tobytes() for c in ((1, 0), (0, 1)))
+    pivots = [{"set": 9, "n": 64, "component": 1, "counts": same}, {"set": 8, "n": 64, "component": 2, "counts": other}]
+    rows = [(5, 64, 5, same), (6, 64, 1, same), (7, 30, 7, same), (10, 64, 10, other)]
+    batch = pa.RecordBatch.from_pylist([dict(zip(("set", "n", "component", "counts"), r), pivots=pivots) for r in rows])
+    found = pa.Table.from_batches(near_texts._pivot_pairs(80)(iter([batch]))).to_pylist()
+    assert found == [{"a": 5, "b": 9}, {"a": 8, "b": 10}]
+
+
 def test_count_tree_finds_every_large_overlap():
     rng = np.random.default_rng(3)
     counts = rng.poisson(1.5, (400, near_texts.GROUPS))

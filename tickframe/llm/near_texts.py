@@ -51,6 +51,8 @@ PIVOTS = 8
 MORE_PIVOTS = 16
 #: Cells get new pivots as long as more than one in this many pairs with the last ones are links.
 FRUITFUL = 10
+#: Sets that are compared with the pivots of their cells at once.
+PIVOT_ROWS = 1024
 #: Points in a leaf of the R-tree.
 LEAF = 32
 SET_KEY = ["n", "set_a", "set_b"]
@@ -198,6 +200,29 @@ def _bound(percent: int) -> Callable:
     return run
 
 
+def _pivot_pairs(percent: int) -> Callable:
+    """Each set with those pivots of its cell that are in other groups, where the group counts allow enough overlap."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, batch.num_rows, PIVOT_ROWS):
+                rows = batch.slice(low, PIVOT_ROWS)
+                pivots = rows.column("pivots")
+                x = np.repeat(np.arange(len(rows)), np.diff(pivots.offsets.to_numpy()))
+                pivots = pivots.flatten()
+                sets, n, group = (rows.column(c).to_numpy()[x] for c in ("set", "n", "component"))
+                other, m, their = (pivots.field(c).to_numpy() for c in ("set", "n", "component"))
+                y = np.flatnonzero((group != their) & (100 * np.minimum(n, m) >= percent * np.maximum(n, m)))
+                if not len(y):
+                    continue
+                overlap = np.minimum(_points(rows.column("counts"))[x[y]], _points(pivots.field("counts").take(pa.array(y)))).sum(axis=1)
+                y = y[(100 + percent) * overlap >= percent * (n[y] + m[y])]
+                pairs = np.unique(np.sort(np.column_stack([sets[y], other[y]]), axis=1), axis=0)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+    return run
+
+
 class CountTree:
     """An R-tree over points of group counts, searched by an overlap bound.
 
@@ -396,11 +421,21 @@ def near_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
         if not fruitful:
             break
         # Sets that missed their cell's pivot by little meet others before all are searched for each other.
+        # The bound comes before pairs are made, as sets with all pivots of their cells are many pairs.
+        counted = points.select("set", "counts")
+        pivots = (
+            open_cells.select("cell", F.explode("pivots").alias("pivot"))
+            .select("cell", "pivot.set", "pivot.n", "pivot.component")
+            .join(counted, "set")
+            .groupBy("cell")
+            .agg(F.collect_list(F.struct("set", "n", "component", "counts")).alias("pivots"))
+        )
         stars = (
-            grouped.join(open_cells.select("cell", "pivots"), "cell")
-            .withColumn("pivot", F.explode("pivots"))
-            .where(f"component != pivot.component and 100 * least(n, pivot.n) >= {percent} * greatest(n, pivot.n)")
-            .select(F.least("pivot.set", "set").alias("a"), F.greatest("pivot.set", "set").alias("b"))
+            grouped.join(open_cells.select("cell"), "cell", "left_semi")
+            .join(counted, "set")
+            .join(pivots, "cell")
+            .select("set", "n", "component", "counts", "pivots")
+            .mapInArrow(_pivot_pairs(percent), "a long, b long")
             .distinct()
             .join(tried, ["a", "b"], "left_anti")
         )
