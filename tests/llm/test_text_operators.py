@@ -87,6 +87,17 @@ def test_near_texts_connect_chains_and_split_cells(spark, monkeypatch):
     assert got == brute_groups(rows, 5, 80)
 
 
+def test_sets_with_enough_shingles_of_their_own_need_no_cell():
+    step = 2**64 // 100
+    shingles = np.arange(100, dtype=np.uint64) * np.uint64(step)
+    ranks = np.zeros(near_texts.BINS, np.uint8)
+    none, all_set = (np.full((sketch.ROWS, 1 << 13), b, np.uint8) for b in (0, 255))
+    assert not len(near_texts._cells(shingles, 80, ranks, none))
+    assert near_texts._cells(shingles, 80, ranks, all_set).tolist() == shingles[:21].tolist()
+    # The 26 that are looked up occur once; of the 31 that a link needs, 5 are left.
+    assert near_texts._cells(shingles, 70, ranks, none).tolist() == shingles[26:31].tolist()
+
+
 def test_pivots_meet_only_sets_that_may_overlap():
     same, other = (np.repeat(np.array(c, np.uint8), near_texts.GROUPS // 2).tobytes() for c in ((1, 0), (0, 1)))
     pivots = [{"set": 9, "n": 64, "component": 1, "counts": same}, {"set": 8, "n": 64, "component": 2, "counts": other}]

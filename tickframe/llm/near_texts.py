@@ -7,8 +7,10 @@ texts is lost:
 * Equal sets are collapsed to one representative first.
 * Linked sets share at least one of their rarest shingles (as many as could
   be missing from the other set, plus one).  Each of these shingles is a cell
-  that holds the sets to compare.  Rarity comes from hashed counts over all
-  texts; it only decides the order, so a collision costs time, never a link.
+  that holds the sets to compare.  Shingles that a sketch shows to occur once
+  come first; no other set has them, so they need no cell, and most sets have
+  enough of them to need no cell at all.  Hashed counts over all texts order the
+  others.  Both only decide the order, so a collision costs time, never a link.
 * Shingles are hashed into groups, and the counts of a set's groups make a
   point.  The sum of the smaller coordinates of two points is at least the
   overlap of their sets.  An R-tree over a cell's points finds those whose
@@ -41,6 +43,8 @@ from .text import SPACES, find_words, mix, text_slices, whole_groups, window_key
 GROUPS = 128
 #: A group count as stored that stands for this many or more.
 MANY = 255
+#: One in this many shingles is looked up in the sketch of those that occur once.
+SKETCH_SHARE = 4
 #: Bins of the hashed shingle counts that order shingles by rarity.
 BINS = 1 << 20
 #: Most sets that one search task holds of a cell; larger cells are split.
@@ -51,6 +55,8 @@ PIVOTS = 8
 MORE_PIVOTS = 16
 #: Cells get new pivots as long as more than one in this many pairs with the last ones are links.
 FRUITFUL = 10
+#: They also have to link one in this many sets, as a turn takes the time of many small steps.
+WORTHWHILE = 100
 #: Sets that are compared with the pivots of their cells at once.
 PIVOT_ROWS = 1024
 #: Points in a leaf of the R-tree.
@@ -92,13 +98,40 @@ def _count_bins(words: int) -> Callable:
     return run
 
 
+def _looked_up(shingles: np.ndarray) -> int:
+    """How many of the sorted shingles, from the first, the sketch has."""
+    return int(np.searchsorted(shingles, np.uint64(2**64 // SKETCH_SHARE)))
+
+
+def _some_shingles(words: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for _, texts in text_slices(batches):
+            yield np.concatenate([s[: _looked_up(s)] for s in shingle_sets(texts, words)])
+
+    return run
+
+
 def _group_counts(shingles: np.ndarray, groups: int) -> bytes:
     """Shingles in each group, a power of two; group g of fewer groups is the sum of those that are g modulo their number."""
     group = (shingles >> np.uint64(8)) & np.uint64(groups - 1)
     return np.bincount(group.astype(np.int64), minlength=groups).clip(max=MANY).astype(np.uint8).tobytes()
 
 
-def _profile(words: int, percent: int, ranks: np.ndarray) -> Callable:
+def _cells(shingles: np.ndarray, percent: int, ranks: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """The shingles of which a linked set has at least one, without those that no other text has."""
+    # A linked set shares at least ceil(n * percent / 100) of the n shingles.
+    n = len(shingles)
+    routes = n - -(-n * percent // 100) + 1 if n else 0
+    known = _looked_up(shingles)
+    shared = np.append(marked(marks, shingles[:known]), np.arange(known, n))
+    routes -= n - len(shared)
+    if routes <= 0:
+        return shingles[:0]
+    shared = shingles[shared]
+    return shared[np.argsort(ranks[_bins(shared)], kind="stable")[:routes]]
+
+
+def _profile(words: int, percent: int, ranks: np.ndarray, marks) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
             out: dict[str, list] = {name: [] for name in _PROFILE}
@@ -106,14 +139,11 @@ def _profile(words: int, percent: int, ranks: np.ndarray) -> Callable:
                 n = len(s)
                 for name, value in zip(SET_KEY, _set_key(s)):
                     out[name].append(value)
-                out["counts"].append(_group_counts(s, GROUPS))
+                cells = _cells(s, percent, ranks, marks.value)
                 more = 1 << (n // 2).bit_length()
-                out["fine"].append(_group_counts(s, more) if more > GROUPS else None)
-                # A linked set shares at least ceil(n * percent / 100) of the n shingles.
-                routes = n - -(-n * percent // 100) + 1 if n else 0
-                rank = ranks[_bins(s)]
-                order = np.argsort(rank, kind="stable")[:routes] if rank.any() else slice(routes)
-                out["cells"].append(s[order].view(np.int64))
+                out["counts"].append(_group_counts(s, GROUPS) if len(cells) else None)
+                out["fine"].append(_group_counts(s, more) if len(cells) and more > GROUPS else None)
+                out["cells"].append(cells.view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [rows.column("id"), *(pa.array(out[k], t) for k, t in _PROFILE.items())], ["id", *_PROFILE]
             )
@@ -344,18 +374,23 @@ def near_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     counts = texts.select("text").mapInArrow(_count_bins(words), "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n"))
     for row in counts.toArrow().to_pylist():  # at most one row for each bin
         ranks[row["bin"]] = row["n"].bit_length()
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # A word takes about six bytes.  Fewer cells than usual are enough, as a shingle taken for a repeated one costs little.
+    once = repeated(texts.select("text"), _some_shingles(words), size // 6 // SKETCH_SHARE // 2)
+    once = texts.sparkSession.sparkContext.broadcast(once)
     profile = stored(
         texts.mapInArrow(
-            _profile(words, percent, ranks), "id long, n long, set_a long, set_b long, counts binary, fine binary, cells array<long>"
+            _profile(words, percent, ranks, once), "id long, n long, set_a long, set_b long, counts binary, fine binary, cells array<long>"
         ),
         "text-profiles",
     )
-    some = profile.where("n > 0").withColumn("set", F.xxhash64(*SET_KEY))
-    points = some.groupBy("set").agg(*(F.first(c).alias(c) for c in ("n", "counts", "fine")))
-    # Most cells have a single set; the sketch takes them out before anything is moved.
-    routes = some.agg(F.sum(F.size("cells"))).first()[0] or 0
-    marks = texts.sparkSession.sparkContext.broadcast(repeated(some.select("cells"), _cell_hashes, routes))
-    cells = some.select("set", "n", "cells").mapInArrow(_repeated_cells(marks), "set long, n long, cell long")
+    # Sets without cells are linked with no other.
+    some = profile.where(F.size("cells") > 0).withColumn("set", F.xxhash64(*SET_KEY))
+    points = stored(some.select("set", "n", "counts", "fine", "cells").dropDuplicates(["set"]), "text-points")
+    # Many cells have a single set; the sketch takes them out before anything is moved.
+    n_sets, routes = points.agg(F.count("*"), F.coalesce(F.sum(F.size("cells")), F.lit(0))).first()
+    marks = texts.sparkSession.sparkContext.broadcast(repeated(points.select("cells"), _cell_hashes, routes))
+    points, cells = points.drop("cells"), points.select("set", "n", "cells").mapInArrow(_repeated_cells(marks), "set long, n long, cell long")
     shared = (
         cells.groupBy("cell")
         .agg(
@@ -441,7 +476,8 @@ def near_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
         )
         stars = possible(stars)
         found = verified(stars)
-        fruitful = found.count() * FRUITFUL > stars.count()
+        n_found = found.count()
+        fruitful = n_found * FRUITFUL > stars.count() and n_found * WORTHWHILE > n_sets
         tried, links = tried.union(stars), links.union(found)
     parts = split_cells(
         grouped.join(open_cells.select("cell", "rows"), "cell").join(points.select("set", "counts"), "set").withColumnRenamed("set", "id"), "cell", "id", "rows", CELL_ROWS
