@@ -170,6 +170,13 @@ def test_repeated_windows_travel_packed():
     assert gone == [{"id": i, "version": 0, "begins": [0], "ends": [2000]} for i in range(1, 30)]
 
 
+def test_packed_numbers_leave_little_to_compress():
+    values = np.arange(5_000_000, 5_004_096)
+    rows = passages._packed("bucket", np.zeros(4096, np.int64), {"ids": values})
+    assert next(passages._unpacked(pa.Table.from_batches([rows]), ["ids"])).tolist() == values.tolist()
+    assert pa.compress(rows.column("ids")[0].as_buffer(), "lz4").size < 4096
+
+
 def test_null_ids_lose_no_links_or_passages(spark):
     # Made-up texts: each comes a second time with one more word, and some have no id.
     texts = [" ".join(f"t{i}w{j}" for j in range(40)) for i in range(60)]

@@ -7,8 +7,9 @@ of bounded size.  Windows that overlap mostly share their anchor, the part of
 them with the smallest hash, and equal windows have equal anchors, so only these
 are sketched: one for about every five windows.  A sketch never counts too low, so a
 second pass over the texts loses no repeated window when it keeps only those
-whose anchor has all its cells set.  These are grouped exactly, by 128 bits of
-hash, to find each one's first place.  They travel packed, thousands to a row.
+whose anchor has all its cells set.  These are grouped exactly, by 96 bits of
+hash, to find each one's first place.  They travel packed, thousands to a row, with
+equal bytes of the numbers side by side, where compression finds them.
 """
 
 from __future__ import annotations
@@ -81,16 +82,21 @@ def _later(a: np.ndarray, b: np.ndarray, ids: np.ndarray, places: np.ndarray) ->
 
 
 def _packed(key: str, bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """One row for each bucket, with the bytes of its values."""
+    """One row for each bucket, with the bytes of its values: the lowest of all, then the next ones."""
     order = np.argsort(bucket, kind="stable")
     bucket = bucket[order]
     edges = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), len(bucket))
-    packed = {k: [x[low:high].tobytes() for low, high in zip(edges[:-1], edges[1:])] for k, x in ((k, x[order]) for k, x in columns.items())}
+    packed = {}
+    for name, values in columns.items():
+        parts = values[order].view(np.uint8).reshape(-1, 8)
+        packed[name] = [parts[low:high].T.tobytes() for low, high in zip(edges[:-1], edges[1:])]
     return pa.RecordBatch.from_pydict({key: bucket[edges[:-1]], **packed})
 
 
 def _unpacked(rows: pa.Table, columns: list[str]) -> Iterator[np.ndarray]:
-    return (np.frombuffer(b"".join(rows.column(c).to_pylist()), np.int64) for c in columns)
+    for name in columns:
+        parts = [np.frombuffer(p, np.uint8).reshape(8, -1) for p in rows.column(name).to_pylist()]
+        yield np.ascontiguousarray(np.concatenate(parts, axis=1).T).view(np.int64).ravel()
 
 
 def _repeated_windows(words: int, marks, buckets: int) -> Callable:
@@ -128,7 +134,7 @@ def _repeated_windows(words: int, marks, buckets: int) -> Callable:
                 continue
             keys = window_keys(keys, start, start + words)
             of = np.searchsorted(found.first, start, "right") - 1
-            second = window_keys(found.keys(1), start, start + words, 1)
+            second = window_keys(found.keys(1), start, start + words, 1) >> np.uint64(32)
             version = rows.column("version").to_numpy().astype(np.int64)[of]
             ids = rows.column("id").to_numpy(zero_copy_only=False)[of]
             places = (version << 32) + (start - found.first[of])
