@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_matches_sql
@@ -32,3 +33,16 @@ def test_odd_rows(spark, tmp_path, monkeypatch, gathered):
     result = divergence.source_divergence(spark.read.parquet(str(tmp_path / "documents.parquet")))
     assert_matches_sql(result, str(tmp_path), divergence.SOURCE_DIVERGENCE_SQL)
     assert divergence.source_divergence(docs.limit(0)).count() == 0
+
+
+def test_counts_travel_packed():
+    """Made-up counts: every word is in two tasks' rows and has a document in each."""
+    words = [f"w{i}" for i in range(5000)]
+    tasks = [
+        pa.table({"lang": ["en"] * 5000, "source": ["s"] * 5000, "word": words, "doc": [doc] * 5000, "n": [1] * 5000}) for doc in (3, 4)
+    ]
+    packed = [batch for rows in tasks for batch in divergence._packed(rows, 64)]
+    assert sum(batch.num_rows for batch in packed) == 128
+    together = pa.Table.from_batches(packed).sort_by("bucket").to_batches()
+    found = pa.concat_tables(divergence._merged(iter(together), 2)).to_pylist()
+    assert sorted(r["word"] for r in found) == sorted(words) and {(r["doc"], r["n"]) for r in found} == {(divergence.ENOUGH, 2)}

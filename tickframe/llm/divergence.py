@@ -13,6 +13,8 @@ white space than words, so each different chunk is cut into terms once:
 2. The counts of all tasks meet by chunk.  The chunk is cut, and its terms get its counts.
 3. The counts of all chunks meet by term.
 
+Counts travel packed, thousands to a row, by buckets of their chunks or terms.
+
 Whether enough documents have a term is decided without a list of all of them: counts stay
 apart by document only until enough different ones are known.
 """
@@ -21,6 +23,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +32,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .storage import stored
-from .text import find_words, text_slices, whole_groups
+from .text import find_words, sorted_groups, text_slices
 
 #: Rows of chunk counts that a task gathers before it hands them on.
 GATHERED = 1 << 20
+#: Words of the collection for each bucket of chunks or terms, about.
+BUCKET_WORDS = 1 << 22
 #: Stands for the documents of a chunk or term that enough documents have.
 ENOUGH = -1
 #: Kept terms that a task compares between all sources at once.
@@ -72,7 +77,30 @@ def merge_counts(rows: pa.Table, least_docs: int) -> pa.Table:
     return kept.append_column("doc", pa.array(doc)).append_column("n", pa.array(np.concatenate([*sums, totals])))
 
 
-def _chunk_counts(least_docs: int) -> Callable:
+def _packed(counts: pa.Table, buckets: int) -> Iterator[pa.RecordBatch]:
+    """A row for each bucket of words that has counts, with these as an Arrow stream."""
+    words = counts.column("word").cast(pa.binary()).to_pylist()
+    bucket = np.fromiter(map(crc32, words), np.int64, len(words)) % buckets
+    order = np.argsort(bucket, kind="stable")
+    counts, bucket = counts.take(pa.array(order)).combine_chunks(), bucket[order]
+    edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
+    rows = []
+    for low, high in zip(edges[:-1], edges[1:]):
+        out = pa.BufferOutputStream()
+        with pa.ipc.new_stream(out, counts.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_table(counts.slice(low, high - low))
+        rows.append(out.getvalue().to_pybytes())
+    yield pa.RecordBatch.from_arrays([pa.array(bucket[edges[:-1]]), pa.array(rows, pa.binary())], ["bucket", "counts"])
+
+
+def _merged(batches: Iterator[pa.RecordBatch], least_docs: int) -> Iterator[pa.Table]:
+    """All counts of each bucket, from packed rows that are sorted by it."""
+    for bucket in sorted_groups(batches, ["bucket"]):
+        parts = [pa.ipc.open_stream(part).read_all() for part in bucket.column("counts").to_pylist()]
+        yield merge_counts(pa.concat_tables(parts), least_docs)
+
+
+def _chunk_counts(least_docs: int, buckets: int) -> Callable:
     """How often each source has each chunk, over many documents of a task."""
 
     def counted(rows: pa.RecordBatch, texts: pa.Array) -> pa.Table:
@@ -96,26 +124,21 @@ def _chunk_counts(least_docs: int) -> Callable:
                 merged = merge_counts(pa.concat_tables(held), least_docs)
                 held = [merged]
                 if len(merged) >= GATHERED // 2:
-                    yield from merged.sort_by("doc").to_batches()
+                    yield from _packed(merged, buckets)
                     held = []
         if held:
-            yield from merge_counts(pa.concat_tables(held), least_docs).sort_by("doc").to_batches()
+            yield from _packed(merge_counts(pa.concat_tables(held), least_docs), buckets)
 
     return run
 
 
-def _cut_chunks(least_docs: int) -> Callable:
-    """Chunk counts, with equal chunks in a row, as counts of the terms in them."""
+def _cut_chunks(least_docs: int, buckets: int) -> Callable:
+    """Packed counts of chunks as packed counts of the terms in them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, terms = None, []
-        for batch in batches:
-            chunks = batch.column("word").dictionary_encode()
-            cut = []
-            for chunk in chunks.dictionary.to_pylist():
-                if chunk != last:
-                    last, terms = chunk, TERM.findall(chunk.encode().lower().decode())
-                cut.append(terms)
+        for counts in _merged(batches, least_docs):
+            chunks = counts.column("word").combine_chunks().dictionary_encode()
+            cut = [TERM.findall(chunk) for chunk in pc.ascii_lower(chunks.dictionary).to_pylist()]
             size = np.array([len(t) for t in cut], np.int64)
             of = chunks.indices.to_numpy()
             if not size[of].sum():
@@ -124,19 +147,18 @@ def _cut_chunks(least_docs: int) -> Callable:
             begin = np.cumsum(size) - size
             which = np.repeat(begin[of] - np.cumsum(size[of]) + size[of], size[of]) + np.arange(len(row))
             words = pa.array([t for terms_of in cut for t in terms_of], pa.string()).take(pa.array(which))
-            rows = pa.Table.from_batches([batch.select(["lang", "source", "doc", "n"]).take(pa.array(row))])
-            yield from merge_counts(rows.append_column("word", words), least_docs).to_batches()
+            rows = counts.select(["lang", "source", "doc", "n"]).take(pa.array(row))
+            yield from _packed(merge_counts(rows.append_column("word", words), least_docs), buckets)
 
     return run
 
 
 def _common_terms(least_docs: int) -> Callable:
-    """Of term counts, with equal terms of a language in a row, those of terms that enough documents have."""
+    """Of packed term counts, those of terms that enough documents have."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, _ in whole_groups(batches, ["lang", "word"]):
-            merged = merge_counts(table, least_docs)
-            yield from merged.filter(pc.equal(merged.column("doc"), ENOUGH)).drop(["doc"]).to_batches()
+        for counts in _merged(batches, least_docs):
+            yield from counts.filter(pc.equal(counts.column("doc"), ENOUGH)).drop(["doc"]).to_batches()
 
     return run
 
@@ -146,13 +168,17 @@ def term_counts(docs: DataFrame, least_docs: int) -> DataFrame:
 
     ``docs`` has the text columns ``text``, ``lang`` and ``source`` without nulls.
     """
-    fields = "lang string, source string, word string, doc long, n long"
+    packed = "bucket long, counts binary"
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # A word takes about six bytes.
+    buckets = 1 << max(6, (size // 6 // BUCKET_WORDS).bit_length())
     numbered = docs.withColumn("doc", F.monotonically_increasing_id())
-    chunks = numbered.mapInArrow(_chunk_counts(least_docs), fields)
-    # Sorting by a hash first spares most comparisons of text.
-    terms = chunks.repartition("word").sortWithinPartitions(F.xxhash64("word")).mapInArrow(_cut_chunks(least_docs), fields)
-    common = terms.repartition("lang", "word").sortWithinPartitions(F.xxhash64("lang", "word"), "lang", "word")
-    return common.mapInArrow(_common_terms(least_docs), "lang string, source string, word string, n long").withColumnRenamed("word", "term")
+    chunks = numbered.mapInArrow(_chunk_counts(least_docs, buckets), packed)
+    terms = chunks.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_cut_chunks(least_docs, buckets), packed)
+    common = terms.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        _common_terms(least_docs), "lang string, source string, word string, n long"
+    )
+    return common.withColumnRenamed("word", "term")
 
 
 def _share(n: Column, total: Column, terms: Column) -> Column:
