@@ -177,6 +177,16 @@ def test_packed_numbers_leave_little_to_compress():
     assert pa.compress(rows.column("ids")[0].as_buffer(), "lz4").size < 4096
 
 
+def test_packed_windows_take_no_more_bytes_than_their_numbers_need():
+    n = np.arange(1000, dtype=np.int64)
+    columns = {"key_a": n - 500, "ids": n * 60, "gone": 0 * n}
+    rows = passages._packed("bucket", n % 3, columns)
+    assert sum(len(part) for name in columns for part in rows.column(name).to_pylist()) == 1000 * (8 + 2 + 1)
+    order = np.argsort(n % 3, kind="stable")
+    for values, got in zip(columns.values(), passages._unpacked(rows, list(columns))):
+        assert got.tolist() == values[order].tolist()
+
+
 def test_null_ids_lose_no_links_or_passages(spark):
     # Made-up texts: each comes a second time with one more word, and some have no id.
     texts = [" ".join(f"t{i}w{j}" for j in range(40)) for i in range(60)]

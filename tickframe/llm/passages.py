@@ -82,21 +82,29 @@ def _later(a: np.ndarray, b: np.ndarray, ids: np.ndarray, places: np.ndarray) ->
 
 
 def _packed(key: str, bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """One row for each bucket, with the bytes of its values: the lowest of all, then the next ones."""
+    """One row for each bucket, with the bytes of its values: the lowest of all, then the next ones.
+
+    Only the first column keeps high bytes that are zero in all its values, so its length tells their number.
+    """
     order = np.argsort(bucket, kind="stable")
     bucket = bucket[order]
     edges = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), len(bucket))
     packed = {}
     for name, values in columns.items():
-        parts = values[order].view(np.uint8).reshape(-1, 8)
+        size = -(-int(values.view(np.uint64).max()).bit_length() // 8) if packed else 8
+        parts = values[order].view(np.uint8).reshape(-1, 8)[:, : max(size, 1)]
         packed[name] = [parts[low:high].T.tobytes() for low, high in zip(edges[:-1], edges[1:])]
     return pa.RecordBatch.from_pydict({key: bucket[edges[:-1]], **packed})
 
 
-def _unpacked(rows: pa.Table, columns: list[str]) -> Iterator[np.ndarray]:
+def _unpacked(rows: pa.Table | pa.RecordBatch, columns: list[str]) -> Iterator[np.ndarray]:
+    edges = np.cumsum([0, *(len(p) // 8 for p in rows.column(columns[0]).to_pylist())])
     for name in columns:
-        parts = [np.frombuffer(p, np.uint8).reshape(8, -1) for p in rows.column(name).to_pylist()]
-        yield np.ascontiguousarray(np.concatenate(parts, axis=1).T).view(np.int64).ravel()
+        values = np.zeros((edges[-1], 8), np.uint8)
+        for part, low, high in zip(rows.column(name).to_pylist(), edges[:-1], edges[1:]):
+            found = np.frombuffer(part, np.uint8).reshape(-1, high - low)
+            values[low:high, : len(found)] = found.T
+        yield values.view(np.int64).ravel()
 
 
 def _repeated_windows(words: int, marks, buckets: int) -> Callable:
@@ -242,7 +250,8 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
         "bucket long, key_a binary, key_b binary, ids binary, places binary, gone binary",
     )
     # A task hands on one entry of each window at most, so no window has many.
-    repeats = windows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+    # Buckets are dealt to as many tasks, whose memory then doesn't depend on the session's settings.
+    repeats = windows.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(
         _repeats, "texts long, ids binary, places binary, gone binary"
     )
     later = repeats.repartition("texts").sortWithinPartitions("texts").mapInArrow(
