@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tickframe.llm import licenses, mixing, near_texts, packing, passages, privacy, sketch, text, toxicity
+from tickframe.llm import licenses, links, mixing, near_texts, packing, passages, privacy, sketch, storage, text, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -187,6 +187,21 @@ def test_packed_windows_take_no_more_bytes_than_their_numbers_need():
         assert got.tolist() == values[order].tolist()
 
 
+@pytest.mark.parametrize("held, tables", [(links.HELD, 2), (20, None)])
+def test_few_links_are_grouped_in_two_steps(spark, monkeypatch, held, tables):
+    """Chains, a ring and a star, whose links come in any order."""
+    monkeypatch.setattr(links, "HELD", held)
+    written = []
+    monkeypatch.setattr(links, "stored", lambda df, name: written.append(name) or storage.stored(df, name))
+    chain = [(i, i + 1) for i in range(100, 160)]
+    ring = [(200 + i, 200 + (i + 7) % 30) for i in range(30)]
+    star = [(399, i) for i in range(300, 340)]
+    df = spark.createDataFrame([*chain, *ring, *star, (7, 7)], "a long, b long").orderBy(F.xxhash64("a", "b")).repartition(5)
+    want = {i: i // 100 * 100 for i in (*range(100, 161), *range(200, 230), *range(300, 340), 399)}
+    assert sorted(map(tuple, links.components(df).collect())) == sorted(want.items())
+    assert tables is None or len(written) == tables
+
+
 def test_null_ids_lose_no_links_or_passages(spark):
     # Made-up texts: each comes a second time with one more word, and some have no id.
     texts = [" ".join(f"t{i}w{j}" for j in range(40)) for i in range(60)]

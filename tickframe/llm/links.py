@@ -2,11 +2,51 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .storage import stored
 
+#: Links that a task puts together at once.
+HELD = 1 << 21
+
+
+def _roots(hi: np.ndarray, lo: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes that the links join to a smaller one, and the smallest node that each can reach."""
+    nodes, at = np.unique(np.concatenate([hi, lo]), return_inverse=True)
+    x, y = at[: len(hi)], at[len(hi) :]
+    root = np.arange(len(nodes))
+    while True:
+        a, b = root[x], root[y]
+        apart = a != b
+        if not apart.any():
+            joined = root != np.arange(len(nodes))
+            return nodes[joined], nodes[root[joined]]
+        x, y, a, b = x[apart], y[apart], a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root = root[root]
+
+
+def _shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The links of a task, with each node linked to the smallest one that it reaches by them."""
+    hi, lo = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    for batch in batches:
+        held.append(tuple(batch.column(c).to_numpy() for c in ("hi", "lo")))
+        if sum(len(x) for x, _ in held) >= HELD:
+            hi, lo = _roots(*map(np.concatenate, zip((hi, lo), *held)))
+            held = []
+            if len(hi) > HELD:
+                yield pa.RecordBatch.from_arrays([pa.array(hi), pa.array(lo)], ["hi", "lo"])
+                hi, lo = hi[:0], lo[:0]
+    hi, lo = _roots(*map(np.concatenate, zip((hi, lo), *held)))
+    yield pa.RecordBatch.from_arrays([pa.array(hi), pa.array(lo)], ["hi", "lo"])
+
 
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node that can be reached from it.
@@ -14,19 +54,24 @@ def components(links: DataFrame) -> DataFrame:
     ``links`` has columns ``a`` and ``b``.  Nodes without links, or linked
     with themselves only, are not in the result; an empty table gives none.
 
-    Each round links larger neighbours of every node, then its smaller ones,
-    to the smallest neighbour, until each group is a star around its smallest
-    node.  The rounds grow with the logarithm of the longest path, and a node
+    Every task first shortens the paths within its own links, once as they come and
+    once with as many links as it can hold, which settles small tables without a
+    shuffle.  Otherwise each round links larger neighbours of every node, then its
+    smaller ones, to the smallest neighbour, until each group is a star around
+    its smallest node.  The rounds grow with the logarithm of the longest path, and a node
     with very many links is only ever reduced to a minimum and joined.
     """
-    edges = stored(
-        links.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).where("hi > lo").distinct(),
-        "links",
-    )
+
+    def shortened(edges: DataFrame) -> DataFrame:
+        return stored(edges.mapInArrow(_shortened, "hi long, lo long"), "links")
+
+    edges = shortened(links.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).where("hi > lo"))
+    tasks = -(-edges.count() // HELD)
+    edges = shortened(edges.coalesce(max(tasks, 1)))
     before = None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo") % 2**31)).first()
-        if state == before or not state[0]:
+        if tasks <= 1 or state == before or not state[0]:
             return edges.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(
                 edges.select("lo", "lo").distinct()
             )

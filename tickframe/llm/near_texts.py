@@ -410,6 +410,8 @@ def near_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs whose shingles are similar enough; only their texts are read again."""
+        if pairs.isEmpty():
+            return pairs
         needed = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
         ids = some.join(needed, "set", "left_semi").groupBy("set").agg(F.min(known).alias("id"))
         flags = texts.sparkSession.sparkContext.broadcast(id_filter(ids))
@@ -453,7 +455,7 @@ def near_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
             .where("low < high"),
             "open-cells",
         )
-        if not fruitful:
+        if not fruitful or open_cells.isEmpty():
             break
         # Sets that missed their cell's pivot by little meet others before all are searched for each other.
         # The bound comes before pairs are made, as sets with all pivots of their cells are many pairs.
@@ -477,17 +479,22 @@ def near_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
         stars = possible(stars)
         found = verified(stars)
         n_found = found.count()
+        tried = tried.union(stars)
+        if not n_found:  # groups and open cells stay as they are
+            break
         fruitful = n_found * FRUITFUL > stars.count() and n_found * WORTHWHILE > n_sets
-        tried, links = tried.union(stars), links.union(found)
-    parts = split_cells(
-        grouped.join(open_cells.select("cell", "rows"), "cell").join(points.select("set", "counts"), "set").withColumnRenamed("set", "id"), "cell", "id", "rows", CELL_ROWS
-    )
-    rest = parts.mapInArrow(_search(percent), "a long, b long").distinct().join(tried, ["a", "b"], "left_anti")
-    links = links.union(verified(possible(rest)))
-    groups = components(links)
+        links = links.union(found)
+    if not open_cells.isEmpty():
+        parts = split_cells(
+            grouped.join(open_cells.select("cell", "rows"), "cell").join(points.select("set", "counts"), "set").withColumnRenamed("set", "id"), "cell", "id", "rows", CELL_ROWS
+        )
+        rest = parts.mapInArrow(_search(percent), "a long, b long").distinct().join(tried, ["a", "b"], "left_anti")
+        found = verified(possible(rest))
+        if not found.isEmpty():
+            groups = components(links.union(found)).withColumnsRenamed({"node": "set"})
     members = (
         profile.withColumn("set", F.when(F.col("n") > 0, F.xxhash64(*SET_KEY)))
-        .join(groups.withColumnRenamed("node", "set"), "set", "left")
+        .join(groups, "set", "left")
         .select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "set").alias("component"))
     )
     lowest = members.where("component is not null").groupBy("component").agg(F.min("id").alias("component_id"))
